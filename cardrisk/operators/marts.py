@@ -19,7 +19,10 @@ from cardrisk.functions import round_half_even as rnd
 from cardrisk.operators import measures as M
 from cardrisk.operators.ranking import global_row_number, small_row_number
 
-ALL = Window.partitionBy()
+
+def _whole():
+    """A window over all rows; used only on aggregated rows of fixed number."""
+    return Window.partitionBy()
 
 
 def daily_state_metrics(stg: DataFrame) -> DataFrame:
@@ -28,12 +31,12 @@ def daily_state_metrics(stg: DataFrame) -> DataFrame:
     merchants, mean distance."""
     g = stg.groupBy("transaction_date", "state").agg(
         M.n_rows().alias("n"),
-        M.n_where(M.IS_FRAUD).alias("f"),
-        M.n_where(M.IS_LARGE).alias("big"),
+        M.n_where(M.is_fraud()).alias("f"),
+        M.n_where(M.is_large()).alias("big"),
         M.amount_sum().alias("sum_all"),
-        M.amount_sum(M.IS_FRAUD).alias("sum_f"),
+        M.amount_sum(M.is_fraud()).alias("sum_f"),
         M.amount_mean().alias("avg_all"),
-        M.amount_mean(M.IS_FRAUD).alias("avg_f"),
+        M.amount_mean(M.is_fraud()).alias("avg_f"),
         M.amount_percentiles([0.5, 0.95, 0.99]).alias("pcts"),
         M.distinct("customer_id").alias("uc"),
         M.distinct("merchant_name").alias("um"),
@@ -65,20 +68,20 @@ def fraud_by_category(stg: DataFrame) -> DataFrame:
     against legitimate amounts; distinct customers and merchants; distances."""
     g = stg.groupBy("category").agg(
         M.n_rows().alias("n"),
-        M.n_where(M.IS_FRAUD).alias("f"),
-        M.n_where(M.IS_LEGIT).alias("l"),
+        M.n_where(M.is_fraud()).alias("f"),
+        M.n_where(M.is_legit()).alias("l"),
         M.amount_sum().alias("sum_all"),
-        M.amount_sum(M.IS_FRAUD).alias("sum_f"),
-        M.amount_sum(M.IS_LEGIT).alias("sum_l"),
+        M.amount_sum(M.is_fraud()).alias("sum_f"),
+        M.amount_sum(M.is_legit()).alias("sum_l"),
         M.amount_mean().alias("avg_all"),
-        M.amount_mean(M.IS_FRAUD).alias("avg_f"),
-        M.amount_mean(M.IS_LEGIT).alias("avg_l"),
+        M.amount_mean(M.is_fraud()).alias("avg_f"),
+        M.amount_mean(M.is_legit()).alias("avg_l"),
         M.amount_percentiles([0.5]).alias("p_all"),
-        M.amount_percentiles([0.5], M.IS_FRAUD).alias("p_f"),
+        M.amount_percentiles([0.5], M.is_fraud()).alias("p_f"),
         M.distinct("customer_id").alias("uc"),
         M.distinct("merchant_name").alias("um"),
         M.mean("distance_km").alias("dist"),
-        M.mean("distance_km", M.IS_FRAUD).alias("dist_f"),
+        M.mean("distance_km", M.is_fraud()).alias("dist_f"),
     )
     rate = ratio(F.col("f"), F.col("n"))
     out = g.select(
@@ -87,7 +90,7 @@ def fraud_by_category(stg: DataFrame) -> DataFrame:
         F.col("f").alias("fraud_transactions"),
         F.col("l").alias("legit_transactions"),
         rnd(pct(F.col("f"), F.col("n")), 4).alias("fraud_rate"),
-        rnd(pct(F.col("f"), F.sum("f").over(ALL)), 2).alias("fraud_share"),
+        rnd(pct(F.col("f"), F.sum("f").over(_whole())), 2).alias("fraud_share"),
         rnd("sum_all", 2).alias("total_amount"),
         rnd("sum_f", 2).alias("fraud_amount"),
         rnd("sum_l", 2).alias("legit_amount"),
@@ -114,24 +117,24 @@ def fraud_by_state(stg: DataFrame) -> DataFrame:
     female = F.col("gender") == "F"
     g = stg.groupBy("state").agg(
         M.n_rows().alias("n"),
-        M.n_where(M.IS_FRAUD).alias("f"),
-        M.n_where(M.IS_LEGIT).alias("l"),
+        M.n_where(M.is_fraud()).alias("f"),
+        M.n_where(M.is_legit()).alias("l"),
         M.amount_sum().alias("sum_all"),
-        M.amount_sum(M.IS_FRAUD).alias("sum_f"),
-        M.amount_sum(M.IS_LEGIT).alias("sum_l"),
+        M.amount_sum(M.is_fraud()).alias("sum_f"),
+        M.amount_sum(M.is_legit()).alias("sum_l"),
         M.amount_mean().alias("avg_all"),
-        M.amount_mean(M.IS_FRAUD).alias("avg_f"),
+        M.amount_mean(M.is_fraud()).alias("avg_f"),
         M.distinct("customer_id").alias("uc"),
-        M.distinct("customer_id", M.IS_FRAUD).alias("fc"),
+        M.distinct("customer_id", M.is_fraud()).alias("fc"),
         M.distinct("merchant_name").alias("um"),
-        M.distinct("merchant_name", M.IS_FRAUD).alias("fm"),
+        M.distinct("merchant_name", M.is_fraud()).alias("fm"),
         M.mean("distance_km").alias("dist"),
-        M.mean("distance_km", M.IS_FRAUD).alias("dist_f"),
-        M.distinct("category", M.IS_FRAUD).alias("fcat"),
+        M.mean("distance_km", M.is_fraud()).alias("dist_f"),
+        M.distinct("category", M.is_fraud()).alias("fcat"),
         M.n_where(male).alias("mt"),
         M.n_where(female).alias("ft"),
-        M.n_where(male & M.IS_FRAUD).alias("mf"),
-        M.n_where(female & M.IS_FRAUD).alias("ff"),
+        M.n_where(male & M.is_fraud()).alias("mf"),
+        M.n_where(female & M.is_fraud()).alias("ff"),
     )
     rate = ratio(F.col("f"), F.col("n"))
     out = g.select(
@@ -140,7 +143,7 @@ def fraud_by_state(stg: DataFrame) -> DataFrame:
         F.col("f").alias("fraud_transactions"),
         F.col("l").alias("legit_transactions"),
         rnd(pct(F.col("f"), F.col("n")), 4).alias("fraud_rate"),
-        rnd(pct(F.col("f"), F.sum("f").over(ALL)), 2).alias("fraud_share_pct"),
+        rnd(pct(F.col("f"), F.sum("f").over(_whole())), 2).alias("fraud_share_pct"),
         rnd("sum_all", 2).alias("total_amount"),
         rnd("sum_f", 2).alias("fraud_amount"),
         rnd("sum_l", 2).alias("legit_amount"),
@@ -197,26 +200,26 @@ def customer_risk_profile(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) -
     keys = ["customer_id", "customer_full_name"]
     g = stg.groupBy(*keys).agg(
         M.n_rows().alias("n"),
-        M.n_where(M.IS_FRAUD).alias("f"),
-        M.n_where(M.IS_LEGIT).alias("l"),
-        M.n_where(M.IS_LARGE).alias("big"),
+        M.n_where(M.is_fraud()).alias("f"),
+        M.n_where(M.is_legit()).alias("l"),
+        M.n_where(M.is_large()).alias("big"),
         M.amount_sum().alias("sum_all"),
-        M.amount_sum(M.IS_FRAUD).alias("sum_f"),
-        M.amount_sum(M.IS_LEGIT).alias("sum_l"),
+        M.amount_sum(M.is_fraud()).alias("sum_f"),
+        M.amount_sum(M.is_legit()).alias("sum_l"),
         M.amount_mean().alias("avg_all"),
-        M.amount_mean(M.IS_FRAUD).alias("avg_f"),
+        M.amount_mean(M.is_fraud()).alias("avg_f"),
         M.amount_percentiles([0.5]).alias("p_all"),
         F.max("amount").alias("max_amt"),
         F.min("amount").alias("min_amt"),
         M.distinct("category").alias("ucat"),
-        M.distinct("category", M.IS_FRAUD).alias("fcat"),
+        M.distinct("category", M.is_fraud()).alias("fcat"),
         M.distinct("merchant_name").alias("um"),
-        M.distinct("merchant_name", M.IS_FRAUD).alias("fm"),
+        M.distinct("merchant_name", M.is_fraud()).alias("fm"),
         M.mean("distance_km").alias("dist"),
         F.max("distance_km").alias("max_dist"),
         F.min("transaction_date").alias("first_d"),
         F.max("transaction_date").alias("last_d"),
-        M.mean("transaction_hour", M.IS_FRAUD).alias("fraud_hour"),
+        M.mean("transaction_hour", M.is_fraud()).alias("fraud_hour"),
     )
     g = _null_safe_join(g, first_row_pick(stg, keys), keys)
     rate = ratio(F.col("f"), F.col("n"))
@@ -265,20 +268,20 @@ def hourly_fraud_pattern(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) ->
     the day. The global rate is summed from the 168 groups, not rescanned."""
     g = stg.groupBy("day_of_week", "transaction_hour").agg(
         M.n_rows().alias("n"),
-        M.n_where(M.IS_FRAUD).alias("f"),
-        M.n_where(M.IS_LEGIT).alias("l"),
-        M.n_where(M.IS_LARGE).alias("big"),
+        M.n_where(M.is_fraud()).alias("f"),
+        M.n_where(M.is_legit()).alias("l"),
+        M.n_where(M.is_large()).alias("big"),
         M.amount_sum().alias("sum_all"),
-        M.amount_sum(M.IS_FRAUD).alias("sum_f"),
+        M.amount_sum(M.is_fraud()).alias("sum_f"),
         M.amount_mean().alias("avg_all"),
-        M.amount_mean(M.IS_FRAUD).alias("avg_f"),
+        M.amount_mean(M.is_fraud()).alias("avg_f"),
         M.distinct("customer_id").alias("uc"),
-        M.distinct("customer_id", M.IS_FRAUD).alias("fc"),
-        M.mean("distance_km", M.IS_FRAUD).alias("dist_f"),
+        M.distinct("customer_id", M.is_fraud()).alias("fc"),
+        M.mean("distance_km", M.is_fraud()).alias("dist_f"),
     )
     rate = ratio(F.col("f"), F.col("n"))
-    g = g.withColumn("_G", ratio(F.sum("f").over(ALL), F.sum("n").over(ALL)))
-    g = g.withColumn("_F", F.sum("f").over(ALL))
+    g = g.withColumn("_G", ratio(F.sum("f").over(_whole()), F.sum("n").over(_whole())))
+    g = g.withColumn("_F", F.sum("f").over(_whole()))
     out = g.select(
         "day_of_week",
         day_name(F.col("day_of_week")).alias("day_name"),
@@ -312,26 +315,26 @@ def merchant_stats(stg: DataFrame) -> DataFrame:
     female = F.col("gender") == "F"
     return stg.groupBy("merchant_name", "merchant_clean_name").agg(
         M.n_rows().alias("n"),
-        M.n_where(M.IS_FRAUD).alias("f"),
-        M.n_where(M.IS_LEGIT).alias("l"),
-        M.n_where(M.IS_LARGE).alias("big"),
+        M.n_where(M.is_fraud()).alias("f"),
+        M.n_where(M.is_legit()).alias("l"),
+        M.n_where(M.is_large()).alias("big"),
         M.exact_amount_sum().alias("sum_dec"),
         F.count("amount").alias("n_amt"),
-        M.amount_sum(M.IS_FRAUD).alias("sum_f"),
-        M.amount_sum(M.IS_LEGIT).alias("sum_l"),
-        M.amount_mean(M.IS_FRAUD).alias("avg_f"),
-        M.amount_mean(M.IS_LEGIT).alias("avg_l"),
+        M.amount_sum(M.is_fraud()).alias("sum_f"),
+        M.amount_sum(M.is_legit()).alias("sum_l"),
+        M.amount_mean(M.is_fraud()).alias("avg_f"),
+        M.amount_mean(M.is_legit()).alias("avg_l"),
         M.amount_percentiles([0.5]).alias("p_all"),
         F.max("amount").alias("max_amt"),
         M.distinct("customer_id").alias("uc"),
-        M.distinct("customer_id", M.IS_FRAUD).alias("fc"),
+        M.distinct("customer_id", M.is_fraud()).alias("fc"),
         M.distinct("category").alias("ucat"),
         M.distinct("state").alias("ust"),
         M.mean("distance_km").alias("dist"),
-        M.mean("distance_km", M.IS_FRAUD).alias("dist_f"),
+        M.mean("distance_km", M.is_fraud()).alias("dist_f"),
         F.min("transaction_date").alias("first_d"),
         F.max("transaction_date").alias("last_d"),
-        M.mean("transaction_hour", M.IS_FRAUD).alias("fraud_hour"),
+        M.mean("transaction_hour", M.is_fraud()).alias("fraud_hour"),
         M.n_where(male).alias("mt"),
         M.n_where(female).alias("ft"),
     )

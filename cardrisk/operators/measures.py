@@ -13,9 +13,17 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions import money, money_sum, ratio
 
-IS_FRAUD = F.col("is_fraud") == 1
-IS_LEGIT = F.col("is_fraud") == 0
-IS_LARGE = F.col("is_large_transaction") == 1
+
+def is_fraud() -> Column:
+    return F.col("is_fraud") == 1
+
+
+def is_legit() -> Column:
+    return F.col("is_fraud") == 0
+
+
+def is_large() -> Column:
+    return F.col("is_large_transaction") == 1
 
 
 def n_rows() -> Column:
