@@ -18,6 +18,18 @@ from cardrisk.functions import day_name, pct, ratio, risk_level
 from cardrisk.functions import round_half_even as rnd
 from cardrisk.operators import measures as M
 from cardrisk.operators.ranking import global_row_number, small_row_number
+from cardrisk.operators.sql_parts import (
+    count_if as _cnt,
+    distinct as _nd,
+    money_mean as _mean,
+    money_sum as _sum,
+    pct as _pct,
+    quantile as _q,
+    r as _r,
+    ratio as _ratio,
+    sorted_amounts as _amts,
+    with_staged as _with_staged,
+)
 
 
 def _whole():
@@ -405,3 +417,151 @@ def merchant_analytics(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> D
     out = global_row_number(out, [F.col("_rate").desc()] + tie, "fraud_rate_rank")
     out = global_row_number(out, [F.col("_turnover").desc()] + tie, "turnover_rank")
     return out.orderBy(F.col("fraud_rate").desc(), F.col("total_transactions").desc(), *tie).drop("_rate", "_turnover")
+
+
+# DuckDB statements stating each mart, used as independent checks.
+
+
+_F = "is_fraud = 1"
+_L = "is_fraud = 0"
+
+DAILY_STATE_METRICS_SQL = _with_staged(f"""
+, g AS (
+  SELECT transaction_date, state, count(*) AS n, {_cnt(_F)} AS f, {_cnt('is_large_transaction = 1')} AS big,
+         {_sum()} AS s, {_sum(_F)} AS sf, {_mean()} AS a, {_mean(_F)} AS af, {_amts()} AS amts,
+         {_nd('customer_id')} AS uc, {_nd('merchant_name')} AS um, avg(distance_km) AS d
+  FROM staged GROUP BY transaction_date, state)
+SELECT transaction_date, state, CAST(n AS BIGINT) AS total_transactions, f AS fraud_transactions,
+       big AS large_transactions, {_r(_pct('big', 'n'), 2)} AS large_transaction_rate,
+       {_r(_pct('f', 'n'), 4)} AS fraud_rate, {_r('s', 2)} AS total_amount, {_r('sf', 2)} AS fraud_amount,
+       {_r('a', 2)} AS avg_check, {_r('af', 2)} AS avg_fraud_check,
+       {_r(_q('amts', 0.5), 2)} AS median_amount, {_r(_q('amts', 0.95), 2)} AS p95_amount,
+       {_r(_q('amts', 0.99), 2)} AS p99_amount, uc AS unique_customers, um AS unique_merchants,
+       {_r('d', 2)} AS avg_distance_km
+FROM g""")
+
+FRAUD_BY_CATEGORY_SQL = _with_staged(f"""
+, g AS (
+  SELECT category, count(*) AS n, {_cnt(_F)} AS f, {_cnt(_L)} AS l,
+         {_sum()} AS s, {_sum(_F)} AS sf, {_sum(_L)} AS sl, {_mean()} AS a, {_mean(_F)} AS af, {_mean(_L)} AS al,
+         {_amts()} AS amts, {_amts(_F)} AS famts, {_nd('customer_id')} AS uc, {_nd('merchant_name')} AS um,
+         avg(distance_km) AS d, avg(distance_km) FILTER (WHERE {_F}) AS df
+  FROM staged GROUP BY category)
+SELECT category, CAST(n AS BIGINT) AS total_transactions, f AS fraud_transactions, l AS legit_transactions,
+       {_r(_pct('f', 'n'), 4)} AS fraud_rate, {_r(_pct('f', 'sum(f) OVER ()'), 2)} AS fraud_share,
+       {_r('s', 2)} AS total_amount, {_r('sf', 2)} AS fraud_amount, {_r('sl', 2)} AS legit_amount,
+       {_r('a', 2)} AS avg_amount, {_r('af', 2)} AS avg_fraud_amount, {_r('al', 2)} AS avg_legit_amount,
+       {_r(_q('amts', 0.5), 2)} AS median_amount, {_r(_q('famts', 0.5), 2)} AS median_fraud_amount,
+       {_r(_r('af', 2) + ' - ' + _r('al', 2), 2)} AS avg_amount_diff,
+       uc AS unique_customers, um AS unique_merchants, {_r('d', 2)} AS avg_distance_km,
+       {_r('df', 2)} AS avg_fraud_distance_km,
+       CAST(row_number() OVER (ORDER BY {_ratio('f', 'n')} DESC, category ASC NULLS LAST) AS BIGINT) AS fraud_rate_rank
+FROM g""")
+
+FRAUD_BY_STATE_SQL = _with_staged(f"""
+, g AS (
+  SELECT state, count(*) AS n, {_cnt(_F)} AS f, {_cnt(_L)} AS l,
+         {_sum()} AS s, {_sum(_F)} AS sf, {_sum(_L)} AS sl, {_mean()} AS a, {_mean(_F)} AS af,
+         {_nd('customer_id')} AS uc, {_nd('customer_id', _F)} AS fc, {_nd('merchant_name')} AS um,
+         {_nd('merchant_name', _F)} AS fm, avg(distance_km) AS d, avg(distance_km) FILTER (WHERE {_F}) AS df,
+         {_nd('category', _F)} AS fcat, {_cnt("gender = 'M'")} AS mt, {_cnt("gender = 'F'")} AS ft,
+         {_cnt("gender = 'M' AND " + _F)} AS mf, {_cnt("gender = 'F' AND " + _F)} AS ff
+  FROM staged GROUP BY state)
+SELECT state, CAST(n AS BIGINT) AS total_transactions, f AS fraud_transactions, l AS legit_transactions,
+       {_r(_pct('f', 'n'), 4)} AS fraud_rate, {_r(_pct('f', 'sum(f) OVER ()'), 2)} AS fraud_share_pct,
+       {_r('s', 2)} AS total_amount, {_r('sf', 2)} AS fraud_amount, {_r('sl', 2)} AS legit_amount,
+       {_r('a', 2)} AS avg_amount, {_r('af', 2)} AS avg_fraud_amount,
+       uc AS unique_customers, fc AS fraud_customers, {_r(_pct('fc', 'uc'), 2)} AS customer_fraud_rate,
+       um AS unique_merchants, fm AS fraud_merchants, {_r(_pct('fm', 'um'), 2)} AS merchant_fraud_rate,
+       {_r(_ratio('n', 'uc'), 2)} AS avg_transactions_per_customer, {_r('d', 2)} AS avg_distance_km,
+       {_r('df', 2)} AS avg_fraud_distance_km, fcat AS fraud_categories,
+       mt AS male_transactions, ft AS female_transactions, mf AS male_fraud, ff AS female_fraud,
+       {_r(_pct('mf', 'mt'), 4)} AS male_fraud_rate, {_r(_pct('ff', 'ft'), 4)} AS female_fraud_rate,
+       CAST(row_number() OVER (ORDER BY {_ratio('f', 'n')} DESC, state ASC NULLS LAST) AS BIGINT) AS fraud_rate_rank
+FROM g""")
+
+CUSTOMER_RISK_PROFILE_SQL = _with_staged(f"""
+, g AS (
+  SELECT customer_id, customer_full_name, count(*) AS n, {_cnt(_F)} AS f, {_cnt(_L)} AS l,
+         {_cnt('is_large_transaction = 1')} AS big, {_sum()} AS s, {_sum(_F)} AS sf, {_sum(_L)} AS sl,
+         {_mean()} AS a, {_mean(_F)} AS af, {_amts()} AS amts, max(amount) AS mx, min(amount) AS mn,
+         {_nd('category')} AS ucat, {_nd('category', _F)} AS fcat, {_nd('merchant_name')} AS um,
+         {_nd('merchant_name', _F)} AS fm, avg(distance_km) AS d, max(distance_km) AS dmax,
+         min(transaction_date) AS d0, max(transaction_date) AS d1,
+         avg(transaction_hour) FILTER (WHERE {_F}) AS fh,
+         arg_min_null(gender, (transaction_time IS NULL, transaction_time, transaction_id IS NULL, transaction_id,
+                          gender IS NULL, gender, state IS NULL, state)) AS gender,
+         arg_min_null(state, (transaction_time IS NULL, transaction_time, transaction_id IS NULL, transaction_id,
+                         gender IS NULL, gender, state IS NULL, state)) AS state
+  FROM staged GROUP BY customer_id, customer_full_name)
+SELECT customer_id, customer_full_name, gender, state,
+       CASE WHEN {_ratio('f', 'n')} >= 0.1 THEN 'HIGH' WHEN {_ratio('f', 'n')} >= 0.05 THEN 'MEDIUM'
+            ELSE 'LOW' END AS risk_level,
+       CAST(n AS BIGINT) AS total_transactions, f AS fraud_transactions, l AS legit_transactions,
+       {_r(_pct('f', 'n'), 4)} AS fraud_rate_pct, {_r('s', 2)} AS total_amount, {_r('sf', 2)} AS fraud_amount,
+       {_r('sl', 2)} AS legit_amount, {_r('a', 2)} AS avg_check, {_r('af', 2)} AS avg_fraud_check,
+       {_r(_q('amts', 0.5), 2)} AS median_check, {_r('mx', 2)} AS max_transaction, {_r('mn', 2)} AS min_transaction,
+       big AS large_transactions, {_r(_pct('big', 'n'), 2)} AS large_transaction_rate,
+       ucat AS unique_categories, fcat AS fraud_categories, um AS unique_merchants, fm AS fraud_merchants,
+       {_r('d', 2)} AS avg_distance_km, {_r('dmax', 2)} AS max_distance_km,
+       d0 AS first_transaction_date, d1 AS last_transaction_date, CAST(d1 - d0 AS BIGINT) AS days_active,
+       {_r(_ratio('n', 'd1 - d0'), 2)} AS transactions_per_day, {_r('fh', 1)} AS avg_fraud_hour
+FROM g""")
+
+HOURLY_FRAUD_PATTERN_SQL = _with_staged(f"""
+, g AS (
+  SELECT day_of_week, transaction_hour, count(*) AS n, {_cnt(_F)} AS f, {_cnt(_L)} AS l,
+         {_cnt('is_large_transaction = 1')} AS big, {_sum()} AS s, {_sum(_F)} AS sf, {_mean()} AS a,
+         {_mean(_F)} AS af, {_nd('customer_id')} AS uc, {_nd('customer_id', _F)} AS fc,
+         avg(distance_km) FILTER (WHERE {_F}) AS df
+  FROM staged GROUP BY day_of_week, transaction_hour),
+b AS (SELECT {_ratio('sum(f)', 'sum(n)')} AS gr, sum(f) AS tf FROM g)
+SELECT day_of_week,
+       CASE day_of_week WHEN 1 THEN 'Понедельник' WHEN 2 THEN 'Вторник' WHEN 3 THEN 'Среда'
+            WHEN 4 THEN 'Четверг' WHEN 5 THEN 'Пятница' WHEN 6 THEN 'Суббота' WHEN 7 THEN 'Воскресенье'
+       END AS day_name,
+       transaction_hour, CAST(n AS BIGINT) AS total_transactions, f AS fraud_transactions, l AS legit_transactions,
+       {_r(_pct('f', 'n'), 4)} AS fraud_rate, {_r(_ratio(_ratio('f', 'n'), 'gr'), 2)} AS fraud_rate_multiplier,
+       CASE WHEN {_ratio('f', 'n')} > gr * 1.5 THEN 1 ELSE 0 END AS is_high_risk_period,
+       {_r(_pct('f', 'tf'), 2)} AS fraud_share_pct, {_r('s', 2)} AS total_amount, {_r('sf', 2)} AS fraud_amount,
+       {_r('a', 2)} AS avg_amount, {_r('af', 2)} AS avg_fraud_amount, big AS large_transactions,
+       {_r(_pct('big', 'n'), 2)} AS large_transaction_rate, uc AS unique_customers, fc AS fraud_customers,
+       {_r('df', 2)} AS avg_fraud_distance_km,
+       CAST(row_number() OVER (PARTITION BY day_of_week ORDER BY {_ratio('f', 'n')} DESC,
+                               transaction_hour ASC NULLS LAST) AS BIGINT) AS hour_fraud_rank_in_day
+FROM g, b""")
+
+MERCHANT_ANALYTICS_SQL = _with_staged(f"""
+, g AS (
+  SELECT merchant_name, merchant_clean_name, count(*) AS n, {_cnt(_F)} AS f, {_cnt(_L)} AS l,
+         {_cnt('is_large_transaction = 1')} AS big, sum(CAST(amount AS DECIMAL(18,6))) AS sdec,
+         count(amount) AS na, {_sum(_F)} AS sf, {_sum(_L)} AS sl, {_mean(_F)} AS af, {_mean(_L)} AS al,
+         {_amts()} AS amts, max(amount) AS mx, {_nd('customer_id')} AS uc, {_nd('customer_id', _F)} AS fc,
+         {_nd('category')} AS ucat, {_nd('state')} AS ust, avg(distance_km) AS d,
+         avg(distance_km) FILTER (WHERE {_F}) AS df, min(transaction_date) AS d0, max(transaction_date) AS d1,
+         avg(transaction_hour) FILTER (WHERE {_F}) AS fh, {_cnt("gender = 'M'")} AS mt, {_cnt("gender = 'F'")} AS ft
+  FROM staged GROUP BY merchant_name, merchant_clean_name),
+b AS (SELECT {_ratio('sum(f)', 'sum(n)')} AS gr, {_ratio('sum(sdec)', 'sum(na)')} AS gm FROM g)
+SELECT merchant_name, merchant_clean_name, CAST(n AS BIGINT) AS total_transactions, f AS fraud_transactions,
+       l AS legit_transactions, {_r(_pct('f', 'n'), 4)} AS fraud_rate,
+       {_r(_ratio(_ratio('f', 'n'), 'gr'), 2)} AS fraud_rate_multiplier,
+       CASE WHEN {_ratio('f', 'n')} > gr * 2 AND f >= 5 THEN 1 ELSE 0 END AS is_suspicious,
+       CASE WHEN {_ratio('f', 'n')} >= 0.1 THEN 'HIGH' WHEN {_ratio('f', 'n')} >= 0.05 THEN 'MEDIUM'
+            ELSE 'LOW' END AS risk_level,
+       {_r('coalesce(CAST(sdec AS DOUBLE), 0.0)', 2)} AS total_turnover, {_r('sf', 2)} AS fraud_amount,
+       {_r('sl', 2)} AS legit_amount, {_r(_ratio('sdec', 'na'), 2)} AS avg_check, {_r('af', 2)} AS avg_fraud_check,
+       {_r('al', 2)} AS avg_legit_check, {_r(_q('amts', 0.5), 2)} AS median_check, {_r('mx', 2)} AS max_transaction,
+       {_r(_ratio(_ratio('sdec', 'na'), 'gm'), 2)} AS avg_check_multiplier, big AS large_transactions,
+       {_r(_pct('big', 'n'), 2)} AS large_transaction_rate, uc AS unique_customers, fc AS fraud_customers,
+       {_r(_pct('fc', 'uc'), 2)} AS customer_fraud_rate, {_r(_ratio('n', 'uc'), 2)} AS avg_transactions_per_customer,
+       ucat AS categories_count, ust AS states_count, {_r('d', 2)} AS avg_distance_km,
+       {_r('df', 2)} AS avg_fraud_distance_km, d0 AS first_transaction, d1 AS last_transaction,
+       CAST(d1 - d0 AS BIGINT) AS days_active, {_r(_ratio('n', 'd1 - d0'), 2)} AS transactions_per_day,
+       {_r(_ratio('coalesce(CAST(sdec AS DOUBLE), 0.0)', 'd1 - d0'), 2)} AS turnover_per_day,
+       {_r('fh', 1)} AS avg_fraud_hour, mt AS male_transactions, ft AS female_transactions,
+       {_r(_pct('mt', 'n'), 2)} AS male_pct,
+       CAST(row_number() OVER (ORDER BY {_ratio('f', 'n')} DESC, merchant_name ASC NULLS LAST,
+                               merchant_clean_name ASC NULLS LAST) AS BIGINT) AS fraud_rate_rank,
+       CAST(row_number() OVER (ORDER BY coalesce(sdec, 0) DESC, merchant_name ASC NULLS LAST,
+                               merchant_clean_name ASC NULLS LAST) AS BIGINT) AS turnover_rank
+FROM g, b""")

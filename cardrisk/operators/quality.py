@@ -326,3 +326,39 @@ def prefixed_merchant_pairs(stg: DataFrame) -> DataFrame:
         F.count_if(F.col("is_fraud") == 1).alias("fraud_transactions"),
     )
     return g.filter(F.size("names") >= 2)
+
+
+def _count_check(violations: DataFrame, name: str) -> DataFrame:
+    return violations.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
+        F.lit(name).alias("check_name"), "failures"
+    )
+
+
+def quality_report(raw: DataFrame, stg: DataFrame, marts: dict[str, DataFrame], states: DataFrame) -> DataFrame:
+    """Every declared and hand-written check on all layers:
+    (layer, table_name, check_name, failures, status)."""
+    parts = [
+        raw_source_checks(raw).select(F.lit("raw").alias("layer"), F.lit("raw_transactions").alias("table_name"), "*"),
+        state_dimension_checks(states).select(F.lit("seed").alias("layer"), F.lit("state_dimension").alias("table_name"), "*"),
+        staging_checks(stg).select(F.lit("staging").alias("layer"), F.lit("staging_transactions").alias("table_name"), "*"),
+        mart_checks(marts).select(F.lit("marts").alias("layer"), "*"),
+    ]
+    hand_written = [
+        ("staging_transactions", _count_check(negative_amount_rows(stg), "no_negative_amounts")),
+        ("staging_transactions", _count_check(invalid_hour_rows(stg), "valid_transaction_hours")),
+        ("fraud_by_category", _count_check(category_fraud_rate_bounds(marts["fraud_by_category"]), "fraud_rate_bounds")),
+        ("fraud_by_state", _count_check(state_fraud_count_consistency(marts["fraud_by_state"]), "fraud_count_consistency")),
+        ("customer_risk_profile",
+         _count_check(customer_risk_level_consistency(marts["customer_risk_profile"]), "risk_level_consistency")),
+    ]
+    for table, df in hand_written:
+        parts.append(
+            df.select(
+                F.lit("assertions").alias("layer"), F.lit(table).alias("table_name"), "check_name", "failures",
+                F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

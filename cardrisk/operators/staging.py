@@ -78,3 +78,51 @@ def stage_transactions(raw: DataFrame, large_amount: float = DEFAULT_PARAMS.larg
         haversine_km(F.col("_lat"), F.col("_lon"), F.col("_mlat"), F.col("_mlon")).alias("distance_km"),
         F.col("_target").alias("is_fraud"),
     )
+
+
+# DuckDB statement stating the staging table, used as an independent check.
+_PARSED_TIME_SQL = r"""
+CASE WHEN regexp_full_match(coalesce(transaction_time, ''), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2})?')
+      AND TRY_CAST(substr(transaction_time, 15, 2) AS INTEGER) <= 59
+      AND (length(transaction_time) = 16 OR TRY_CAST(substr(transaction_time, 18, 2) AS INTEGER) <= 59)
+     THEN try_strptime(transaction_time, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M'])
+END"""
+
+STAGED_TRANSACTIONS_SQL = rf"""
+SELECT
+  md5(coalesce(strftime(ts, '%Y-%m-%d %H:%M:%S'), '{{m}}') || '-' || coalesce(merch, '{{m}}') || '-'
+      || coalesce(regexp_replace(CAST(amount AS VARCHAR), '\.0$', ''), '{{m}}') || '-'
+      || coalesce(name_1, '{{m}}') || '-' || coalesce(name_2, '{{m}}')) AS transaction_id,
+  CAST(ts AS TIMESTAMP) AS transaction_time,
+  CAST(ts AS DATE) AS transaction_date,
+  CAST(hour(ts) AS INTEGER) AS transaction_hour,
+  CAST(isodow(ts) AS INTEGER) AS day_of_week,
+  CAST(month(ts) AS INTEGER) AS transaction_month,
+  CAST(year(ts) AS INTEGER) AS transaction_year,
+  merch AS merchant_name,
+  regexp_replace(merch, '^fraud_', '') AS merchant_clean_name,
+  cat_id AS category,
+  CAST(amount AS DOUBLE) AS amount,
+  CASE WHEN amount IS NULL THEN NULL WHEN amount < 10 THEN 'micro' WHEN amount < 50 THEN 'small'
+       WHEN amount < 100 THEN 'medium' WHEN amount < 500 THEN 'large' WHEN amount < 1000 THEN 'xlarge'
+       ELSE 'xxlarge' END AS amount_bucket,
+  CASE WHEN amount >= 500 THEN 1 ELSE 0 END AS is_large_transaction,
+  name_1 || ' ' || name_2 AS customer_full_name,
+  md5(coalesce(name_1, '{{m}}') || '-' || coalesce(name_2, '{{m}}')) AS customer_id,
+  name_1 AS first_name,
+  name_2 AS last_name,
+  gender,
+  us_state AS state,
+  CAST(lat AS DOUBLE) AS customer_lat,
+  CAST(lon AS DOUBLE) AS customer_lon,
+  CAST(merchant_lat AS DOUBLE) AS merchant_lat,
+  CAST(merchant_lon AS DOUBLE) AS merchant_lon,
+  6371 * 2 * asin(sqrt(CASE WHEN h > 1 THEN 1.0 ELSE h END)) AS distance_km,
+  CAST(target AS INTEGER) AS is_fraud
+FROM (
+  SELECT *,
+    pow(sin(radians(merchant_lat - lat) / 2), 2)
+      + cos(radians(lat)) * cos(radians(merchant_lat)) * pow(sin(radians(merchant_lon - lon) / 2), 2) AS h,
+    {_PARSED_TIME_SQL} AS ts
+  FROM card_transactions
+) src""".replace("{m}", "_dbt_utils_surrogate_key_null_")
