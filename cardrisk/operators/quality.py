@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions import parse_transaction_time
+from cardrisk.operators.sql_parts import with_staged as _with_staged
+from cardrisk.operators.staging import PARSED_TIME_SQL
 from cardrisk.schema import AMOUNT_BUCKETS, RAW_COLUMNS, REGIONS, RISK_LEVELS
 
 CHECK_SCHEMA = "check_name string, failures bigint, status string"
@@ -362,3 +364,95 @@ def quality_report(raw: DataFrame, stg: DataFrame, marts: dict[str, DataFrame],
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB statements stating each check and profile, used as independent checks.
+
+DUPLICATE_TRANSACTION_IDS_SQL = _with_staged("""
+SELECT transaction_id, CAST(count(*) AS BIGINT) AS row_count FROM staged
+WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1""")
+
+UNKNOWN_GENDER_VALUES_SQL = """
+SELECT gender, CAST(count(*) AS BIGINT) AS row_count FROM card_transactions
+WHERE gender IS NOT NULL AND gender NOT IN ('M', 'F') GROUP BY gender"""
+
+RAW_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) AS null_count, "
+    f"CAST(count(*) AS BIGINT) AS total_rows FROM card_transactions"
+    for c in RAW_COLUMNS
+)
+
+REPEATED_RAW_ROWS_SQL = (
+    f"SELECT {', '.join(RAW_COLUMNS)}, CAST(count(*) AS BIGINT) AS copies FROM card_transactions "
+    f"GROUP BY ALL HAVING count(*) > 1"
+)
+
+UNPARSEABLE_TRANSACTION_TIMES_SQL = _with_staged("""
+, p AS (SELECT c.transaction_time AS raw_time, (""" + PARSED_TIME_SQL + """) AS ts FROM card_transactions c)
+SELECT raw_time AS transaction_time, CAST(count(*) AS BIGINT) AS row_count FROM p
+WHERE raw_time IS NOT NULL AND ts IS NULL GROUP BY raw_time""")
+
+NAMESAKE_CUSTOMERS_SQL = _with_staged("""
+, g AS (SELECT customer_id, min(customer_full_name) AS customer_full_name,
+               list_sort(list(DISTINCT state) FILTER (WHERE state IS NOT NULL)) AS states,
+               list_sort(list(DISTINCT gender) FILTER (WHERE gender IS NOT NULL)) AS genders,
+               CAST(count(*) AS BIGINT) AS total_transactions
+        FROM staged WHERE customer_full_name IS NOT NULL GROUP BY customer_id)
+SELECT customer_id, customer_full_name, coalesce(states, []) AS states, coalesce(genders, []) AS genders,
+       total_transactions
+FROM g WHERE len(coalesce(states, [])) >= 2 OR len(coalesce(genders, [])) >= 2""")
+
+PREFIXED_MERCHANT_PAIRS_SQL = _with_staged("""
+SELECT merchant_clean_name, list_sort(list(DISTINCT merchant_name) FILTER (WHERE merchant_name IS NOT NULL)) AS names,
+       CAST(count(*) AS BIGINT) AS total_transactions,
+       CAST(count(*) FILTER (WHERE is_fraud = 1) AS BIGINT) AS fraud_transactions
+FROM staged GROUP BY merchant_clean_name
+HAVING count(DISTINCT merchant_name) >= 2""")
+
+STAGING_RANGE_VIOLATIONS_SQL = _with_staged("""
+SELECT transaction_id, 'transaction_hour' AS rule, CAST(transaction_hour AS DOUBLE) AS value FROM staged
+WHERE transaction_hour < 0 OR transaction_hour > 23
+UNION ALL SELECT transaction_id, 'day_of_week', CAST(day_of_week AS DOUBLE) FROM staged
+WHERE day_of_week < 1 OR day_of_week > 7
+UNION ALL SELECT transaction_id, 'amount', amount FROM staged WHERE amount < 0
+UNION ALL SELECT transaction_id, 'distance_km', distance_km FROM staged WHERE distance_km < 0""")
+
+NEGATIVE_AMOUNT_ROWS_SQL = _with_staged("""
+SELECT transaction_id, transaction_time, merchant_name, category, amount, customer_id, state, is_fraud
+FROM staged WHERE amount < 0""")
+
+INVALID_HOUR_ROWS_SQL = _with_staged("""
+SELECT transaction_id, transaction_time, transaction_hour FROM staged
+WHERE transaction_hour < 0 OR transaction_hour > 23""")
+
+
+def _checks_sql(table: str, checks: list[Check]) -> str:
+    parts = []
+    for c in checks:
+        col = f'"{c.column}"'
+        if c.kind == "not_null":
+            cnt = f"SELECT count(*) FROM {table} WHERE {col} IS NULL"
+        elif c.kind == "accepted_values":
+            vals = ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in c.values)
+            cnt = f"SELECT count(*) FROM {table} WHERE {col} IS NOT NULL AND {col} NOT IN ({vals})"
+        elif c.kind == "range":
+            conds = []
+            if c.low is not None:
+                conds.append(f"{col} < {c.low}")
+            if c.high is not None:
+                conds.append(f"{col} > {c.high}")
+            cnt = f"SELECT count(*) FROM {table} WHERE {col} IS NOT NULL AND ({' OR '.join(conds)})"
+        else:
+            keys = ", ".join(f'"{k}"' for k in c.columns)
+            where = f"WHERE {col} IS NOT NULL " if len(c.columns) == 1 else ""
+            cnt = f"SELECT count(*) FROM (SELECT {keys} FROM {table} {where}GROUP BY {keys} HAVING count(*) > 1)"
+        parts.append(
+            f"SELECT '{c.check_name}' AS check_name, CAST(({cnt}) AS BIGINT) AS failures, "
+            f"CASE WHEN ({cnt}) = 0 THEN 'pass' ELSE 'fail' END AS status"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+RAW_SOURCE_CHECKS_SQL = _checks_sql("card_transactions", RAW_CHECKS)
+STATE_DIMENSION_CHECKS_SQL = _checks_sql("us_states", STATE_CHECKS)
+STAGING_CHECKS_SQL = _with_staged(_checks_sql("staged", STAGING_CHECKS))

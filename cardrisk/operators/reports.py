@@ -26,6 +26,14 @@ from cardrisk.operators.flags import (
 )
 from cardrisk.operators.marts import first_row_pick
 from cardrisk.operators.ranking import global_row_number
+from cardrisk.operators.sql_parts import count_if as _cnt
+from cardrisk.operators.sql_parts import distinct as _nd
+from cardrisk.operators.sql_parts import money_mean as _mean
+from cardrisk.operators.sql_parts import money_sum as _sum
+from cardrisk.operators.sql_parts import pct as _pct
+from cardrisk.operators.sql_parts import r as _r
+from cardrisk.operators.sql_parts import ratio as _ratio
+from cardrisk.operators.sql_parts import with_staged as _with_staged
 
 
 def _whole():
@@ -318,3 +326,185 @@ def customer_risk_tier_by_state(stg: DataFrame, params: RiskParams = DEFAULT_PAR
     )
 
 
+
+
+# DuckDB statements stating each report, used as independent checks.
+
+_F = "is_fraud = 1"
+_RATE = _r(_pct("f", "n"), 4)
+
+
+def _fraud_rollup_sql(keys: str, extra: str = "", outer: str = "") -> str:
+    return _with_staged(f"""
+, g AS (SELECT {keys}, count(*) AS n, {_cnt(_F)} AS f{extra} FROM staged GROUP BY {keys})
+SELECT {keys}, CAST(n AS BIGINT) AS total_transactions, f AS fraud_transactions, {_RATE} AS fraud_rate{outer}
+FROM g""")
+
+
+GLOBAL_FRAUD_BASELINE_SQL = _with_staged(f"""
+SELECT CAST(count(*) AS BIGINT) AS total_transactions, {_cnt(_F)} AS fraud_transactions,
+       {_ratio(_cnt(_F), 'count(*)')} AS fraud_fraction, {_mean()} AS avg_amount
+FROM staged""")
+
+MONTHLY_FRAUD_TREND_SQL = _fraud_rollup_sql(
+    "transaction_year, transaction_month",
+    f", {_sum()} AS s, {_sum(_F)} AS sf, {_nd('customer_id')} AS uc, {_nd('merchant_name')} AS um",
+    f", {_r('s', 2)} AS total_amount, {_r('sf', 2)} AS fraud_amount, uc AS unique_customers, um AS unique_merchants",
+)
+
+STATE_MONTHLY_FRAUD_SQL = _fraud_rollup_sql(
+    "state, transaction_year, transaction_month", f", {_sum(_F)} AS sf", f", {_r('sf', 2)} AS fraud_amount"
+)
+
+CATEGORY_HOUR_FRAUD_SQL = _fraud_rollup_sql(
+    "category, transaction_hour", f", {_sum(_F)} AS sf", f", {_r('sf', 2)} AS fraud_amount"
+)
+
+GENDER_FRAUD_BY_CATEGORY_SQL = _fraud_rollup_sql("category, gender")
+
+HOUR_FRAUD_SUMMARY_SQL = _fraud_rollup_sql(
+    "transaction_hour", f", {_mean()} AS a, {_mean(_F)} AS af",
+    f", {_r('a', 2)} AS avg_amount, {_r('af', 2)} AS avg_fraud_amount",
+)
+
+CATEGORY_STATE_FRAUD_SQL = _fraud_rollup_sql(
+    "category, state", f", {_sum(_F)} AS sf",
+    f", {_r('sf', 2)} AS fraud_amount, CAST(row_number() OVER (PARTITION BY category ORDER BY "
+    f"{_ratio('f', 'n')} DESC, state ASC NULLS LAST) AS BIGINT) AS state_rank_in_category",
+)
+
+FRAUD_BY_AMOUNT_BUCKET_SQL = _with_staged(f"""
+, g AS (SELECT amount_bucket, count(*) AS n, {_cnt(_F)} AS f, {_cnt('is_fraud = 0')} AS l, {_sum()} AS s,
+               {_mean()} AS a FROM staged GROUP BY amount_bucket)
+SELECT amount_bucket, CAST(n AS BIGINT) AS total_transactions, f AS fraud_transactions, l AS legit_transactions,
+       {_RATE} AS fraud_rate, {_r(_pct('f', 'sum(f) OVER ()'), 2)} AS fraud_share, {_r('s', 2)} AS total_amount,
+       {_r('a', 2)} AS avg_amount
+FROM g""")
+
+WEEKDAY_FRAUD_SUMMARY_SQL = _with_staged(f"""
+, g AS (SELECT day_of_week, count(*) AS n, {_cnt(_F)} AS f FROM staged GROUP BY day_of_week),
+b AS (SELECT {_ratio('sum(f)', 'sum(n)')} AS gr FROM g)
+SELECT day_of_week,
+       CASE day_of_week WHEN 1 THEN 'Понедельник' WHEN 2 THEN 'Вторник' WHEN 3 THEN 'Среда'
+            WHEN 4 THEN 'Четверг' WHEN 5 THEN 'Пятница' WHEN 6 THEN 'Суббота' WHEN 7 THEN 'Воскресенье'
+       END AS day_name,
+       CAST(n AS BIGINT) AS total_transactions, f AS fraud_transactions, {_RATE} AS fraud_rate,
+       {_r(_ratio(_ratio('f', 'n'), 'gr'), 2)} AS fraud_rate_multiplier,
+       CASE WHEN {_ratio('f', 'n')} > gr * 1.5 THEN 1 ELSE 0 END AS is_high_risk_period
+FROM g, b""")
+
+MERCHANT_DAILY_TURNOVER_SQL = _with_staged(f"""
+SELECT merchant_name, transaction_date, CAST(count(*) AS BIGINT) AS total_transactions,
+       {_cnt(_F)} AS fraud_transactions, {_r(_sum(), 2)} AS turnover, {_r(_sum(_F), 2)} AS fraud_amount
+FROM staged GROUP BY merchant_name, transaction_date""")
+
+CUSTOMER_CATEGORY_MIX_SQL = _with_staged(f"""
+, g AS (SELECT customer_id, category, count(*) AS n, {_cnt(_F)} AS f, {_sum()} AS s
+        FROM staged GROUP BY customer_id, category)
+SELECT customer_id, category, CAST(n AS BIGINT) AS total_transactions, f AS fraud_transactions,
+       {_r('s', 2)} AS amount, {_r(_pct('n', 'sum(n) OVER (PARTITION BY customer_id)'), 2)} AS share_pct
+FROM g""")
+
+NEW_CUSTOMERS_PER_MONTH_SQL = _with_staged(f"""
+, c AS (SELECT customer_id, customer_full_name, min(transaction_time) AS t0,
+               max(CASE WHEN {_F} THEN 1 ELSE 0 END) AS fr
+        FROM staged WHERE transaction_time IS NOT NULL GROUP BY customer_id, customer_full_name)
+SELECT CAST(year(t0) AS INTEGER) AS first_year, CAST(month(t0) AS INTEGER) AS first_month,
+       CAST(count(*) AS BIGINT) AS new_customers, CAST(sum(fr) AS BIGINT) AS defrauded_customers
+FROM c GROUP BY 1, 2""")
+
+FRAUD_BY_REGION_SQL = _with_staged(f"""
+, j AS (SELECT s.*, d.region FROM staged s LEFT JOIN us_states d ON s.state = d.state_code)
+SELECT region, CAST(count(*) AS BIGINT) AS total_transactions, {_cnt(_F)} AS fraud_transactions,
+       {_r(_pct(_cnt(_F), 'count(*)'), 4)} AS fraud_rate, {_r(_sum(), 2)} AS total_amount,
+       {_r(_sum(_F), 2)} AS fraud_amount, {_nd('state')} AS states_count, {_nd('customer_id')} AS unique_customers
+FROM j GROUP BY region""")
+
+UNMATCHED_STATE_CODES_SQL = """
+SELECT 'transactions' AS side, us_state AS code, CAST(count(*) AS BIGINT) AS row_count
+FROM card_transactions t
+WHERE us_state IS NOT NULL AND NOT EXISTS (SELECT 1 FROM us_states d WHERE d.state_code = t.us_state)
+GROUP BY us_state
+UNION ALL
+SELECT DISTINCT 'dimension' AS side, state_code AS code, CAST(0 AS BIGINT) AS row_count
+FROM us_states d
+WHERE state_code IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM card_transactions t WHERE t.us_state = d.state_code)"""
+
+TOP_MERCHANTS_PER_STATE_SQL = _with_staged(f"""
+, g AS (SELECT state, merchant_name, count(*) AS n, {_cnt(_F)} AS f,
+               coalesce(sum(CAST(amount AS DECIMAL(18,6))), 0) AS t
+        FROM staged WHERE state IS NOT NULL AND merchant_name IS NOT NULL GROUP BY state, merchant_name),
+rk AS (SELECT *, row_number() OVER (PARTITION BY state ORDER BY t DESC, merchant_name ASC) AS rn FROM g)
+SELECT state, CAST(rn AS BIGINT) AS turnover_rank, merchant_name, {_r('CAST(t AS DOUBLE)', 2)} AS turnover,
+       CAST(n AS BIGINT) AS total_transactions, f AS fraud_transactions
+FROM rk WHERE rn <= 5""")
+
+TOP_FRAUD_LOSS_CUSTOMERS_SQL = _with_staged(f"""
+, g AS (SELECT customer_id, customer_full_name, count(*) AS n, {_cnt(_F)} AS f,
+               coalesce(sum(CAST(amount AS DECIMAL(18,6))) FILTER (WHERE {_F}), 0) AS loss
+        FROM staged GROUP BY customer_id, customer_full_name HAVING count(*) FILTER (WHERE {_F}) > 0),
+rk AS (SELECT *, row_number() OVER (ORDER BY loss DESC, customer_id ASC NULLS LAST,
+                                    customer_full_name ASC NULLS LAST) AS rn FROM g)
+SELECT CAST(rn AS BIGINT) AS loss_rank, customer_id, customer_full_name, f AS fraud_transactions,
+       {_r('CAST(loss AS DOUBLE)', 2)} AS fraud_amount, CAST(n AS BIGINT) AS total_transactions
+FROM rk WHERE rn <= 100""")
+
+MERCHANT_TURNOVER_PARETO_SQL = _with_staged("""
+, g AS (SELECT merchant_name, coalesce(sum(CAST(amount AS DECIMAL(18,6))), 0) AS t
+        FROM staged WHERE merchant_name IS NOT NULL GROUP BY merchant_name),
+rk AS (SELECT *, row_number() OVER (ORDER BY t DESC, merchant_name ASC) AS rn,
+              sum(t) OVER (ORDER BY t DESC, merchant_name ASC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run,
+              sum(t) OVER () AS total FROM g)
+SELECT CAST(rn AS BIGINT) AS turnover_rank, merchant_name, """ + _r("CAST(t AS DOUBLE)", 2) + """ AS turnover,
+       """ + _r(_pct("CAST(run AS DOUBLE)", "CAST(total AS DOUBLE)"), 4) + """ AS cumulative_share_pct
+FROM rk""")
+
+MERCHANT_CATEGORY_SETS_SQL = _with_staged("""
+SELECT merchant_name,
+       coalesce(list_sort(list(DISTINCT category) FILTER (WHERE category IS NOT NULL)), []) AS categories,
+       CAST(len(coalesce(list(DISTINCT category) FILTER (WHERE category IS NOT NULL), [])) AS BIGINT)
+         AS category_count
+FROM staged GROUP BY merchant_name""")
+
+_MERCHANT_FLAGS_SQL = f"""
+, mg AS (SELECT merchant_name, merchant_clean_name, count(*) AS n, {_cnt(_F)} AS f
+         FROM staged GROUP BY merchant_name, merchant_clean_name),
+mb AS (SELECT {_ratio('sum(f)', 'sum(n)')} AS gr FROM mg),
+mf AS (SELECT mg.*, CASE WHEN {_ratio('f', 'n')} > gr * 2 AND f >= 5 THEN 1 ELSE 0 END AS is_suspicious,
+              CASE WHEN {_ratio('f', 'n')} >= 0.1 THEN 'HIGH' WHEN {_ratio('f', 'n')} >= 0.05 THEN 'MEDIUM'
+                   ELSE 'LOW' END AS risk_level
+       FROM mg, mb)"""
+
+SUSPICIOUS_MERCHANT_TRANSACTIONS_SQL = _with_staged(_MERCHANT_FLAGS_SQL + """
+SELECT s.transaction_id, s.transaction_time, s.merchant_name, s.customer_id, s.amount, s.is_fraud
+FROM staged s JOIN mf ON s.merchant_name IS NOT DISTINCT FROM mf.merchant_name
+                     AND s.merchant_clean_name IS NOT DISTINCT FROM mf.merchant_clean_name
+WHERE mf.is_suspicious = 1""")
+
+MERCHANT_RISK_TIER_SUMMARY_SQL = _with_staged(_MERCHANT_FLAGS_SQL + """
+SELECT risk_level, is_suspicious, CAST(count(*) AS BIGINT) AS merchants, CAST(sum(n) AS BIGINT) AS total_transactions,
+       CAST(sum(f) AS BIGINT) AS fraud_transactions
+FROM mf GROUP BY risk_level, is_suspicious""")
+
+HIGH_RISK_PERIOD_BY_CATEGORY_SQL = _with_staged(f"""
+, sg AS (SELECT day_of_week, transaction_hour, count(*) AS n, {_cnt(_F)} AS f
+         FROM staged GROUP BY day_of_week, transaction_hour),
+sb AS (SELECT {_ratio('sum(f)', 'sum(n)')} AS gr FROM sg),
+hot AS (SELECT day_of_week, transaction_hour FROM sg, sb WHERE {_ratio('f', 'n')} > gr * 1.5),
+rows AS (SELECT s.* FROM staged s JOIN hot h ON s.day_of_week IS NOT DISTINCT FROM h.day_of_week
+                                          AND s.transaction_hour IS NOT DISTINCT FROM h.transaction_hour)
+SELECT category, CAST(count(*) AS BIGINT) AS total_transactions, {_cnt(_F)} AS fraud_transactions,
+       {_r(_pct(_cnt(_F), 'count(*)'), 4)} AS fraud_rate, {_r(_sum(_F), 2)} AS fraud_amount
+FROM rows GROUP BY category""")
+
+CUSTOMER_RISK_TIER_BY_STATE_SQL = _with_staged(f"""
+, c AS (SELECT customer_id, customer_full_name, count(*) AS n, {_cnt(_F)} AS f,
+               arg_min_null(state, (transaction_time IS NULL, transaction_time, transaction_id IS NULL,
+                                    transaction_id, gender IS NULL, gender, state IS NULL, state)) AS state
+        FROM staged GROUP BY customer_id, customer_full_name)
+SELECT state, CASE WHEN {_ratio('f', 'n')} >= 0.1 THEN 'HIGH' WHEN {_ratio('f', 'n')} >= 0.05 THEN 'MEDIUM'
+                   ELSE 'LOW' END AS risk_level,
+       CAST(count(*) AS BIGINT) AS customers, CAST(sum(n) AS BIGINT) AS total_transactions,
+       CAST(sum(f) AS BIGINT) AS fraud_transactions
+FROM c GROUP BY 1, 2""")

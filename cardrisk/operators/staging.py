@@ -81,7 +81,7 @@ def stage_transactions(raw: DataFrame, large_amount: float = DEFAULT_PARAMS.larg
 
 
 # DuckDB statement stating the staging table, used as an independent check.
-_PARSED_TIME_SQL = r"""
+PARSED_TIME_SQL = r"""
 CASE WHEN regexp_full_match(coalesce(transaction_time, ''), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2})?')
       AND TRY_CAST(substr(transaction_time, 15, 2) AS INTEGER) <= 59
       AND (length(transaction_time) = 16 OR TRY_CAST(substr(transaction_time, 18, 2) AS INTEGER) <= 59)
@@ -123,6 +123,6 @@ FROM (
   SELECT *,
     pow(sin(radians(merchant_lat - lat) / 2), 2)
       + cos(radians(lat)) * cos(radians(merchant_lat)) * pow(sin(radians(merchant_lon - lon) / 2), 2) AS h,
-    {_PARSED_TIME_SQL} AS ts
+    {PARSED_TIME_SQL} AS ts
   FROM card_transactions
 ) src""".replace("{m}", "_dbt_utils_surrogate_key_null_")

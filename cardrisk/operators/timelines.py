@@ -13,6 +13,9 @@ from pyspark.sql.window import Window
 from cardrisk.functions import epoch_seconds, money, pct
 from cardrisk.functions import round_half_even as rnd
 from cardrisk.operators import measures as M
+from cardrisk.operators.sql_parts import pct as _pct
+from cardrisk.operators.sql_parts import r as _r
+from cardrisk.operators.sql_parts import with_staged as _with_staged
 
 DAY = 86_400
 
@@ -104,3 +107,40 @@ def customer_first_fraud(stg: DataFrame) -> DataFrame:
         F.coalesce(F.col("transactions_before"), F.lit(0)).cast("long").alias("transactions_before"),
         F.col("fraud_transactions").cast("long").alias("fraud_transactions"),
     )
+
+
+# DuckDB statements stating each report, used as independent checks.
+
+CUSTOMER_VELOCITY_24H_SQL = _with_staged("""
+, s AS (SELECT * FROM staged WHERE customer_id IS NOT NULL AND transaction_time IS NOT NULL)
+SELECT a.transaction_id, a.customer_id, a.transaction_time, a.amount, a.is_fraud,
+       CAST(count(*) AS BIGINT) AS txn_count_24h,
+       """ + _r("coalesce(CAST(sum(CAST(b.amount AS DECIMAL(18,6))) AS DOUBLE), 0.0)", 2) + """ AS amount_sum_24h
+FROM (SELECT *, row_number() OVER () AS rid FROM s) a
+JOIN s b ON a.customer_id = b.customer_id
+        AND b.transaction_time BETWEEN a.transaction_time - INTERVAL 24 HOUR AND a.transaction_time
+GROUP BY a.rid, a.transaction_id, a.customer_id, a.transaction_time, a.amount, a.is_fraud""")
+
+DAILY_FRAUD_ROLLING_7D_SQL = _with_staged("""
+, d AS (SELECT transaction_date, count(*) AS n, count(*) FILTER (WHERE is_fraud = 1) AS f
+        FROM staged WHERE transaction_date IS NOT NULL GROUP BY transaction_date),
+w AS (SELECT a.transaction_date, a.n, a.f, sum(b.n) AS rn, sum(b.f) AS rf
+      FROM d a JOIN d b ON b.transaction_date BETWEEN a.transaction_date - 6 AND a.transaction_date
+      GROUP BY a.transaction_date, a.n, a.f)
+SELECT transaction_date, CAST(n AS BIGINT) AS total_transactions, CAST(f AS BIGINT) AS fraud_transactions,
+       CAST(rn AS BIGINT) AS rolling_transactions, CAST(rf AS BIGINT) AS rolling_fraud,
+       """ + _r(_pct("rf", "rn"), 4) + """ AS rolling_fraud_rate
+FROM w""")
+
+CUSTOMER_FIRST_FRAUD_SQL = _with_staged("""
+, s AS (SELECT * FROM staged WHERE transaction_time IS NOT NULL),
+c AS (SELECT customer_id, customer_full_name, min(transaction_time) AS t0,
+             min(transaction_time) FILTER (WHERE is_fraud = 1) AS tf,
+             count(*) FILTER (WHERE is_fraud = 1) AS nf
+      FROM s GROUP BY customer_id, customer_full_name HAVING count(*) FILTER (WHERE is_fraud = 1) > 0)
+SELECT c.customer_id, c.customer_full_name, c.t0 AS first_transaction_time, c.tf AS first_fraud_time,
+       CAST((SELECT count(*) FROM s WHERE s.customer_id IS NOT DISTINCT FROM c.customer_id
+              AND s.customer_full_name IS NOT DISTINCT FROM c.customer_full_name
+              AND s.transaction_time < c.tf) AS BIGINT) AS transactions_before,
+       CAST(c.nf AS BIGINT) AS fraud_transactions
+FROM c""")
