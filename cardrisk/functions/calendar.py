@@ -17,25 +17,18 @@ def parse_transaction_time(col: Column | str) -> Column:
 
     The text has no zone, so it is parsed as wall-clock time: a time inside a
     daylight-saving gap keeps its hour whatever the session time zone is.
-    Invalid calendar dates, hours, minutes or seconds give NULL.
+    Invalid calendar dates, hours, minutes or seconds give NULL. One pattern
+    match fixes the layout, so the fields are then cut out by position.
     """
     c = F.col(col) if isinstance(col, str) else col
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TIME_PATTERN, i)
-
-    matched = c.rlike(TIME_PATTERN)
-    sec_text = part(6)
-    sec = F.when(sec_text == "", F.lit(0)).otherwise(sec_text.cast("int"))
-    ts = F.try_make_timestamp_ntz(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        sec,
-    )
-    return F.when(matched & (sec <= 59) & (part(5).cast("int") <= 59), ts)
+    def field(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length).cast("int")
+
+    sec = F.when(F.length(c) == 19, field(18, 2)).otherwise(F.lit(0))
+    minute = field(15, 2)
+    ts = F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), field(12, 2), minute, sec)
+    return F.when(c.rlike(TIME_PATTERN) & (minute <= 59) & (sec <= 59), ts)
 
 
 def weekday_monday_one(col: Column | str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.operators import graph, marts, quality, reports, sketches, timelines
+from cardrisk.operators import graph, marts, models, quality, reports, sketches, timelines
 from cardrisk.operators.staging import stage_transactions
 from cardrisk.plans import incremental, loads, refresh
 from cardrisk.session import new_run_root
@@ -362,3 +362,17 @@ def streaming_export_load(spark, data_dir):
         "file_name", "line_number", "transaction_time", "merch", "amount", "name_1", "name_2", "us_state",
         F.col("target"),
     )
+
+
+# Models.
+
+def fraud_classifier_scores(spark, data_dir):
+    return models.fraud_classifier_scores(staged(spark, data_dir))
+
+
+def customer_spend_segments(spark, data_dir):
+    return models.customer_spend_segments(staged(spark, data_dir))
+
+
+def customer_anomaly_scores(spark, data_dir):
+    return models.customer_anomaly_scores(staged(spark, data_dir))
