@@ -17,7 +17,7 @@ from cardrisk.config import DEFAULT_PARAMS, RiskParams
 from cardrisk.functions import day_name, pct, ratio, risk_level
 from cardrisk.functions import round_half_even as rnd
 from cardrisk.operators import measures as M
-from cardrisk.operators.ranking import global_row_number, small_row_number
+from cardrisk.operators.ranking import small_row_number, whole_table_ranks
 from cardrisk.operators.sql_parts import (
     count_if as _cnt,
     distinct as _nd,
@@ -414,8 +414,10 @@ def merchant_analytics(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> D
         F.coalesce(F.col("sum_dec"), F.lit(0).cast("decimal(28,6)")).alias("_turnover"),
     )
     tie = [F.col("merchant_name").asc_nulls_last(), F.col("merchant_clean_name").asc_nulls_last()]
-    out = global_row_number(out, [F.col("_rate").desc()] + tie, "fraud_rate_rank")
-    out = global_row_number(out, [F.col("_turnover").desc()] + tie, "turnover_rank")
+    out = whole_table_ranks(out, {
+        "fraud_rate_rank": [F.col("_rate").desc()] + tie,
+        "turnover_rank": [F.col("_turnover").desc()] + tie,
+    })
     return out.orderBy(F.col("fraud_rate").desc(), F.col("total_transactions").desc(), *tie).drop("_rate", "_turnover")
 
 

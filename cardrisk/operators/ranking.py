@@ -83,3 +83,27 @@ def small_row_number(order: list[Column], partition: list[str] | None = None) ->
     states, weekday-hours): a plain window is the cheapest plan there."""
     w = Window.partitionBy(*(partition or [])).orderBy(*order)
     return F.row_number().over(w).cast("long")
+
+
+# Up to this many rows a single task sorts and numbers a table quickly.
+SINGLE_TASK_LIMIT = 1_000_000
+
+
+def whole_table_ranks(df: DataFrame, ranks: dict[str, list[Column]],
+                      single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+    """Add one row-number column per entry of ``ranks`` (name -> total order).
+
+    The input (a table of groups) is materialized once in the shared folder
+    and its size checked: a table within ``single_task_limit`` rows is
+    numbered with plain windows; a larger one with ``global_row_number``,
+    which never gathers it into one task.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
+    if df.count() <= single_task_limit:
+        for name, order in ranks.items():
+            df = df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+        return df
+    for name, order in ranks.items():
+        df = global_row_number(df, order, name)
+    return df

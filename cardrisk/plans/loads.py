@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.sources.exports import batch_id_of, parse_export_lines
+from cardrisk.sources.exports import batch_id_of, parse_export_lines, split_judged
 from cardrisk.sources.tables import append_batch, committed_batches
 
 RAW_TABLE = "raw_transactions"
@@ -29,11 +30,15 @@ def load_exports(lines: DataFrame, root: str, batch_id: str | None = None) -> Lo
     committed before is not appended again, so a rerun after a stop loads
     each line once."""
     batch_id = batch_id or batch_id_of(lines)
-    parsed = parse_export_lines(lines)
-    rows_path, wrote_rows = append_batch(
-        parsed.rows, root, RAW_TABLE, batch_id, sort_by=["transaction_time", "merch"]
-    )
-    q_path, _ = append_batch(parsed.quarantine, root, QUARANTINE_TABLE, batch_id)
+    judged = parse_export_lines(lines).judged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed = split_judged(judged)
+        rows_path, wrote_rows = append_batch(
+            parsed.rows, root, RAW_TABLE, batch_id, sort_by=["transaction_time", "merch"]
+        )
+        q_path, _ = append_batch(parsed.quarantine, root, QUARANTINE_TABLE, batch_id)
+    finally:
+        judged.unpersist()
     return LoadReport(batch_id, rows_path, q_path, wrote_rows)
 
 

@@ -42,10 +42,13 @@ QUARANTINE_SCHEMA = "file_name string, line_number bigint, line string, reason s
 @dataclass
 class ParsedExports:
     """Accepted rows (file_name, line_number and the 18 raw columns) and
-    quarantined lines (file_name, line_number, line, reason)."""
+    quarantined lines (file_name, line_number, line, reason); both are
+    projections of ``judged``, every parsed line with its reason (NULL when
+    accepted), which a caller writing both may persist to parse once."""
 
     rows: DataFrame
     quarantine: DataFrame
+    judged: DataFrame
 
 
 def _fields(line: Column) -> Column:
@@ -76,13 +79,15 @@ def parse_export_lines(lines: DataFrame) -> ParsedExports:
         F.col("_text").alias("_header"),
         F.split(F.col("_text"), ",").alias("_names"),
     )
-    body = cleaned.filter(
-        (F.col("line_number") > 1) & (F.trim(F.col("_text")) != "")
+    # Split fields before the header join: the join keeps Catalyst from
+    # inlining the field extraction into each of the 18 bound columns.
+    body = cleaned.filter((F.col("line_number") > 1) & (F.trim(F.col("_text")) != "")).select(
+        "file_name", "line_number", "line", "_text",
+        F.col("_text").rlike(LINE_PATTERN).alias("_well"),
+        _fields(F.col("_text")).alias("_vals"),
     )
     body = body.join(headers, body["file_name"] == headers["_hfile"], "left").drop("_hfile")
     body = body.filter(F.col("_header").isNull() | (F.col("_text") != F.col("_header")))
-    body = body.withColumn("_well", F.col("_text").rlike(LINE_PATTERN))
-    body = body.withColumn("_vals", _fields(F.col("_text")))
 
     def bound(name: str) -> Column:
         pos = F.array_position(F.col("_names"), F.lit(name))
@@ -111,6 +116,10 @@ def parse_export_lines(lines: DataFrame) -> ParsedExports:
         .otherwise(F.coalesce(*checks))
     )
     judged = typed.withColumn("_reason", reason)
+    return split_judged(judged)
+
+
+def split_judged(judged: DataFrame) -> ParsedExports:
     rows = judged.filter(F.col("_reason").isNull()).select(
         "file_name", "line_number",
         *[F.col(f"_s_{f.name}").cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields],
@@ -118,7 +127,7 @@ def parse_export_lines(lines: DataFrame) -> ParsedExports:
     quarantine = judged.filter(F.col("_reason").isNotNull()).select(
         "file_name", "line_number", "line", F.col("_reason").alias("reason")
     )
-    return ParsedExports(rows, quarantine)
+    return ParsedExports(rows, quarantine, judged)
 
 
 def batch_id_of(lines: DataFrame) -> str:
