@@ -37,6 +37,23 @@ def _whole():
     return Window.partitionBy()
 
 
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
+
+
+def _with_percentiles(stg: DataFrame, groups: DataFrame, keys: list[str], **specs) -> DataFrame:
+    """Join exact amount percentiles, computed in their own aggregation, to
+    the groups. Kept apart from distinct counts: combined, Spark would keep a
+    percentile buffer for every (group, distinct value) pair."""
+    aggs = [M.amount_percentiles(ps, where).alias(name) for name, (ps, where) in specs.items()]
+    return _null_safe_join(groups, stg.groupBy(*keys).agg(*aggs), keys)
+
+
 def daily_state_metrics(stg: DataFrame) -> DataFrame:
     """Per transaction date and state: volume, fraud and large-amount rates,
     money totals and means, exact p50/p95/p99, distinct customers and
@@ -49,11 +66,11 @@ def daily_state_metrics(stg: DataFrame) -> DataFrame:
         M.amount_sum(M.is_fraud()).alias("sum_f"),
         M.amount_mean().alias("avg_all"),
         M.amount_mean(M.is_fraud()).alias("avg_f"),
-        M.amount_percentiles([0.5, 0.95, 0.99]).alias("pcts"),
         M.distinct("customer_id").alias("uc"),
         M.distinct("merchant_name").alias("um"),
         M.mean("distance_km").alias("dist"),
     )
+    g = _with_percentiles(stg, g, ["transaction_date", "state"], pcts=([0.5, 0.95, 0.99], None))
     return g.select(
         "transaction_date",
         "state",
@@ -88,13 +105,12 @@ def fraud_by_category(stg: DataFrame) -> DataFrame:
         M.amount_mean().alias("avg_all"),
         M.amount_mean(M.is_fraud()).alias("avg_f"),
         M.amount_mean(M.is_legit()).alias("avg_l"),
-        M.amount_percentiles([0.5]).alias("p_all"),
-        M.amount_percentiles([0.5], M.is_fraud()).alias("p_f"),
         M.distinct("customer_id").alias("uc"),
         M.distinct("merchant_name").alias("um"),
         M.mean("distance_km").alias("dist"),
         M.mean("distance_km", M.is_fraud()).alias("dist_f"),
     )
+    g = _with_percentiles(stg, g, ["category"], p_all=([0.5], None), p_f=([0.5], M.is_fraud()))
     rate = ratio(F.col("f"), F.col("n"))
     out = g.select(
         "category",
@@ -196,15 +212,6 @@ def first_row_pick(stg: DataFrame, keys: list[str]) -> DataFrame:
     return picked.select(*keys, F.col("_p.gender").alias("gender"), F.col("_p.state").alias("state"))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
-
-
 def customer_risk_profile(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
     """Per customer (id and full name): risk tier from the fraud fraction,
     spend, variety of categories and merchants, distances, activity span and
@@ -220,7 +227,6 @@ def customer_risk_profile(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) -
         M.amount_sum(M.is_legit()).alias("sum_l"),
         M.amount_mean().alias("avg_all"),
         M.amount_mean(M.is_fraud()).alias("avg_f"),
-        M.amount_percentiles([0.5]).alias("p_all"),
         F.max("amount").alias("max_amt"),
         F.min("amount").alias("min_amt"),
         M.distinct("category").alias("ucat"),
@@ -233,6 +239,7 @@ def customer_risk_profile(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) -
         F.max("transaction_date").alias("last_d"),
         M.mean("transaction_hour", M.is_fraud()).alias("fraud_hour"),
     )
+    g = _with_percentiles(stg, g, keys, p_all=([0.5], None))
     g = _null_safe_join(g, first_row_pick(stg, keys), keys)
     rate = ratio(F.col("f"), F.col("n"))
     span = F.datediff(F.col("last_d"), F.col("first_d")).cast("long")
@@ -336,7 +343,6 @@ def merchant_stats(stg: DataFrame) -> DataFrame:
         M.amount_sum(M.is_legit()).alias("sum_l"),
         M.amount_mean(M.is_fraud()).alias("avg_f"),
         M.amount_mean(M.is_legit()).alias("avg_l"),
-        M.amount_percentiles([0.5]).alias("p_all"),
         F.max("amount").alias("max_amt"),
         M.distinct("customer_id").alias("uc"),
         M.distinct("customer_id", M.is_fraud()).alias("fc"),
@@ -360,7 +366,7 @@ def merchant_analytics(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> D
     The global fraud fraction and mean amount are re-added from the merchant
     groups (counts and exact sums add up), then joined as a one-row broadcast.
     """
-    g = merchant_stats(stg)
+    g = _with_percentiles(stg, merchant_stats(stg), ["merchant_name", "merchant_clean_name"], p_all=([0.5], None))
     base = g.agg(
         ratio(F.sum("f"), F.sum("n")).alias("_G"),
         ratio(F.sum("sum_dec"), F.sum("n_amt")).alias("_M"),

@@ -16,7 +16,13 @@ from cardrisk.operators import graph, marts, models, quality, reports, sketches,
 from cardrisk.operators.staging import stage_transactions
 from cardrisk.plans import incremental, loads, refresh
 from cardrisk.session import new_run_root
-from cardrisk.sources.tables import publish_snapshot, raw_table, read_raw_transactions, read_states
+from cardrisk.sources.tables import (
+    publish_snapshot,
+    raw_table,
+    read_raw_transactions,
+    read_states,
+    spread_small_input,
+)
 from cardrisk.streaming import jobs as streams
 
 RAW = "card_transactions"
@@ -41,7 +47,7 @@ def states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(_path(data_dir, LINES))
+    return spread_small_input(spark.read.parquet(_path(data_dir, LINES)))
 
 
 def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
