@@ -37,6 +37,13 @@ def _whole():
     return Window.partitionBy()
 
 
+def _sorted_small(df: DataFrame, *order) -> DataFrame:
+    """Presentation order for a mart whose rows the domain bounds (categories,
+    states, weekday-hours): its whole-table window already put the rows in
+    one partition, so a local sort replaces a sampled range shuffle."""
+    return df.coalesce(1).sortWithinPartitions(*order)
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
@@ -54,10 +61,11 @@ def _with_percentiles(stg: DataFrame, groups: DataFrame, keys: list[str], **spec
     return _null_safe_join(groups, stg.groupBy(*keys).agg(*aggs), keys)
 
 
-def daily_state_metrics(stg: DataFrame) -> DataFrame:
+def daily_state_metrics(stg: DataFrame, ordered: bool = False) -> DataFrame:
     """Per transaction date and state: volume, fraud and large-amount rates,
     money totals and means, exact p50/p95/p99, distinct customers and
-    merchants, mean distance."""
+    merchants, mean distance. ``ordered`` sorts by date, then volume, both
+    descending (a range shuffle; stored row order carries no meaning)."""
     g = stg.groupBy("transaction_date", "state").agg(
         M.n_rows().alias("n"),
         M.n_where(M.is_fraud()).alias("f"),
@@ -71,7 +79,7 @@ def daily_state_metrics(stg: DataFrame) -> DataFrame:
         M.mean("distance_km").alias("dist"),
     )
     g = _with_percentiles(stg, g, ["transaction_date", "state"], pcts=([0.5, 0.95, 0.99], None))
-    return g.select(
+    out = g.select(
         "transaction_date",
         "state",
         F.col("n").alias("total_transactions"),
@@ -90,6 +98,10 @@ def daily_state_metrics(stg: DataFrame) -> DataFrame:
         F.col("um").alias("unique_merchants"),
         rnd("dist", 2).alias("avg_distance_km"),
     )
+    if ordered:
+        out = out.orderBy(F.col("transaction_date").desc(), F.col("total_transactions").desc(),
+                          F.col("state").asc_nulls_last())
+    return out
 
 
 def fraud_by_category(stg: DataFrame) -> DataFrame:
@@ -134,7 +146,7 @@ def fraud_by_category(stg: DataFrame) -> DataFrame:
         rnd("dist_f", 2).alias("avg_fraud_distance_km"),
         small_row_number([rate.desc(), F.col("category").asc_nulls_last()]).alias("fraud_rate_rank"),
     )
-    return out.orderBy(F.col("fraud_rate").desc(), F.col("category").asc_nulls_last())
+    return _sorted_small(out, F.col("fraud_rate").desc(), F.col("category").asc_nulls_last())
 
 
 def fraud_by_state(stg: DataFrame) -> DataFrame:
@@ -195,7 +207,7 @@ def fraud_by_state(stg: DataFrame) -> DataFrame:
         rnd(pct(F.col("ff"), F.col("ft")), 4).alias("female_fraud_rate"),
         small_row_number([rate.desc(), F.col("state").asc_nulls_last()]).alias("fraud_rate_rank"),
     )
-    return out.orderBy(F.col("fraud_rate").desc(), F.col("state").asc_nulls_last())
+    return _sorted_small(out, F.col("fraud_rate").desc(), F.col("state").asc_nulls_last())
 
 
 def first_row_pick(stg: DataFrame, keys: list[str]) -> DataFrame:
@@ -212,10 +224,11 @@ def first_row_pick(stg: DataFrame, keys: list[str]) -> DataFrame:
     return picked.select(*keys, F.col("_p.gender").alias("gender"), F.col("_p.state").alias("state"))
 
 
-def customer_risk_profile(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
+def customer_risk_profile(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS, ordered: bool = False) -> DataFrame:
     """Per customer (id and full name): risk tier from the fraud fraction,
     spend, variety of categories and merchants, distances, activity span and
-    mean fraud hour."""
+    mean fraud hour. ``ordered`` sorts by the unrounded fraud fraction, then
+    volume, both descending."""
     keys = ["customer_id", "customer_full_name"]
     g = stg.groupBy(*keys).agg(
         M.n_rows().alias("n"),
@@ -275,10 +288,12 @@ def customer_risk_profile(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) -
         rnd("fraud_hour", 1).alias("avg_fraud_hour"),
         rate.alias("_rate"),
     )
-    return out.orderBy(
-        F.col("_rate").desc(), F.col("total_transactions").desc(),
-        F.col("customer_id").asc_nulls_last(), F.col("customer_full_name").asc_nulls_last(),
-    ).drop("_rate")
+    if ordered:
+        out = out.orderBy(
+            F.col("_rate").desc(), F.col("total_transactions").desc(),
+            F.col("customer_id").asc_nulls_last(), F.col("customer_full_name").asc_nulls_last(),
+        )
+    return out.drop("_rate")
 
 
 def hourly_fraud_pattern(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
@@ -325,7 +340,7 @@ def hourly_fraud_pattern(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) ->
             [rate.desc(), F.col("transaction_hour").asc_nulls_last()], partition=["day_of_week"]
         ).alias("hour_fraud_rank_in_day"),
     )
-    return out.orderBy(F.col("day_of_week").asc_nulls_last(), F.col("transaction_hour").asc_nulls_last())
+    return _sorted_small(out, F.col("day_of_week").asc_nulls_last(), F.col("transaction_hour").asc_nulls_last())
 
 
 def merchant_stats(stg: DataFrame) -> DataFrame:
@@ -358,10 +373,11 @@ def merchant_stats(stg: DataFrame) -> DataFrame:
     )
 
 
-def merchant_analytics(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
+def merchant_analytics(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS, ordered: bool = False) -> DataFrame:
     """Per merchant: turnover, fraud rate and lift, suspicious flag, risk
     tier, check sizes, customers, spread, activity span, gender mix and two
-    whole-table ranks.
+    whole-table ranks. ``ordered`` sorts by the rounded fraud rate, then
+    volume, both descending.
 
     The global fraud fraction and mean amount are re-added from the merchant
     groups (counts and exact sums add up), then joined as a one-row broadcast.
@@ -424,7 +440,9 @@ def merchant_analytics(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> D
         "fraud_rate_rank": [F.col("_rate").desc()] + tie,
         "turnover_rank": [F.col("_turnover").desc()] + tie,
     })
-    return out.orderBy(F.col("fraud_rate").desc(), F.col("total_transactions").desc(), *tie).drop("_rate", "_turnover")
+    if ordered:
+        out = out.orderBy(F.col("fraud_rate").desc(), F.col("total_transactions").desc(), *tie)
+    return out.drop("_rate", "_turnover")
 
 
 # DuckDB statements stating each mart, used as independent checks.
