@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -50,15 +50,48 @@ def _merged_view(spark: SparkSession, root: str, name: str, keys: list[str]) ->
     return layers.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", VERSION)
 
 
+# Above this many touched dates the raw scan is not narrowed by date.
+MAX_PRUNED_DATES = 400
+
+
+def date_state_prefilter(touched: DataFrame) -> Column | None:
+    """A raw-table filter that Parquet can push down, keeping every raw row of
+    the touched (transaction_date, state) groups: time texts starting with a
+    touched date, and exact touched state codes. The touched dates and states
+    are bounded by the calendar and the state list; when a touched key is
+    NULL, that part of the filter is left out."""
+    dates = [r[0] for r in touched.select("transaction_date").distinct().limit(MAX_PRUNED_DATES + 1).collect()]
+    states = [r[0] for r in touched.select("state").distinct().limit(1000).collect()]
+    cond = None
+    if dates and None not in dates and len(dates) <= MAX_PRUNED_DATES:
+        for d in dates:
+            c = F.col("transaction_time").startswith(d.isoformat())
+            cond = c if cond is None else cond | c
+    if states and None not in states and len(states) < 1000:
+        c = F.col("us_state").isin(*states)
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def merge_into_mart(spark: SparkSession, base_raw: DataFrame, lines: DataFrame, root: str, name: str,
-                    keys: list[str], build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Fold export ``lines`` into mart ``name`` under ``root``; return the merged mart."""
+                    keys: list[str], build: Callable[[DataFrame], DataFrame],
+                    prefilter: Callable[[DataFrame], Column | None] | None = None) -> DataFrame:
+    """Fold export ``lines`` into mart ``name`` under ``root``; return the merged mart.
+
+    ``prefilter`` turns the touched keys into a pushable raw-table filter
+    that keeps every raw row of those keys, so the recomputation reads only
+    the files that can hold them.
+    """
     if latest_snapshot(spark, root, name) is None:
         publish_snapshot(build(stage_transactions(base_raw)), root, name)
     report = load_exports(lines, root)
     new_stg = stage_transactions(spark.read.parquet(report.rows_path))
     touched = new_stg.select(*keys).distinct()
-    affected = null_safe_semi_join(stage_transactions(_all_raw(spark, base_raw, root)), touched, keys)
+    raw = _all_raw(spark, base_raw, root)
+    cond = prefilter(touched) if prefilter else None
+    if cond is not None:
+        raw = raw.filter(cond)
+    affected = null_safe_semi_join(stage_transactions(raw), touched, keys)
     version = new_run_id()
     patch = build(affected).withColumn(VERSION, F.lit(version))
     append_batch(patch, root, f"{name}_patches", report.batch_id, run_id=version)
@@ -69,7 +102,7 @@ def merge_daily_state(spark: SparkSession, base_raw: DataFrame, lines: DataFrame
     """daily_state_metrics over base and newly loaded rows, rewriting only touched date-state rows."""
     return merge_into_mart(
         spark, base_raw, lines, root, "daily_state_metrics", ["transaction_date", "state"],
-        marts.daily_state_metrics,
+        marts.daily_state_metrics, prefilter=date_state_prefilter,
     )
 
 
