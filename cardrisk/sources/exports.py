@@ -74,10 +74,14 @@ def parse_export_lines(lines: DataFrame) -> ParsedExports:
             "",
         ).alias("_text"),
     )
+    # Per file, once: the header text, its field count and where each raw
+    # column sits in it (0 when absent).
+    header_names = F.split(F.col("_text"), ",")
     headers = cleaned.filter(F.col("line_number") == 1).select(
         F.col("file_name").alias("_hfile"),
         F.col("_text").alias("_header"),
-        F.split(F.col("_text"), ",").alias("_names"),
+        F.size(header_names).alias("_nnames"),
+        *[F.array_position(header_names, F.lit(c)).cast("int").alias(f"_p_{c}") for c in RAW_COLUMNS],
     )
     # Split fields before the header join: the join keeps Catalyst from
     # inlining the field extraction into each of the 18 bound columns.
@@ -90,12 +94,12 @@ def parse_export_lines(lines: DataFrame) -> ParsedExports:
     body = body.filter(F.col("_header").isNull() | (F.col("_text") != F.col("_header")))
 
     def bound(name: str) -> Column:
-        pos = F.array_position(F.col("_names"), F.lit(name))
-        return F.when(pos > 0, F.try_element_at(F.col("_vals"), F.greatest(pos, F.lit(1)).cast("int")))
+        pos = F.col(f"_p_{name}")
+        return F.when(pos > 0, F.try_element_at(F.col("_vals"), F.greatest(pos, F.lit(1))))
 
     typed = body.select(
         "file_name", "line_number", "line", "_header", "_well",
-        F.size("_vals").alias("_nvals"), F.size("_names").alias("_nnames"),
+        F.size("_vals").alias("_nvals"), "_nnames",
         *[bound(c).alias(f"_s_{c}") for c in RAW_COLUMNS],
     )
     checks = []
