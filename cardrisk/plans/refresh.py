@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardrisk.config import DEFAULT_PARAMS, RiskParams
 from cardrisk.operators import marts
 from cardrisk.operators.staging import stage_transactions
-from cardrisk.sources.tables import publish_snapshot
+from cardrisk.sources.tables import latest_snapshot, publish_snapshot
 from cardrisk.session import new_run_id
 
 MART_BUILDERS: dict[str, Callable[[DataFrame, RiskParams], DataFrame]] = {
@@ -37,16 +37,27 @@ def build_marts(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> dict[str
     return {name: build(stg, params) for name, build in MART_BUILDERS.items()}
 
 
-def full_refresh(spark: SparkSession, raw: DataFrame, root: str, params: RiskParams = DEFAULT_PARAMS,
-                 run_id: str | None = None) -> dict[str, str]:
-    """Rebuild staging and the six marts under ``root``; return table -> snapshot folder."""
+def full_refresh(spark: SparkSession, raw: DataFrame | None, root: str, params: RiskParams = DEFAULT_PARAMS,
+                 run_id: str | None = None, layers: tuple[str, ...] = ("staging", "marts")) -> dict[str, str]:
+    """Rebuild staging and/or the six marts under ``root``; return table -> snapshot folder.
+
+    With ``layers=("marts",)`` the marts are rebuilt from the newest
+    committed staging snapshot and ``raw`` is not read.
+    """
     run_id = run_id or new_run_id()
     written = {}
-    stg_path = publish_snapshot(
-        stage_transactions(raw, params.large_amount), root, "staging_transactions", run_id,
-        sort_within=["transaction_date", "state"],
-    )
+    if "staging" in layers:
+        stg_path = publish_snapshot(
+            stage_transactions(raw, params.large_amount), root, "staging_transactions", run_id,
+            sort_within=["transaction_date", "state"],
+        )
+    else:
+        stg_path = latest_snapshot(spark, root, "staging_transactions")
+        if stg_path is None:
+            raise FileNotFoundError(f"no committed staging snapshot under {root}")
     written["staging_transactions"] = stg_path
+    if "marts" not in layers:
+        return written
     stg = spark.read.parquet(stg_path)
 
     def publish(name: str) -> tuple[str, str]:
@@ -63,3 +74,9 @@ def row_counts(spark: SparkSession, written: dict[str, str]) -> DataFrame:
     file footers, so this reads no data pages."""
     rows = [(name, spark.read.parquet(written[name]).count()) for name in TABLE_ORDER if name in written]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def register_views(spark: SparkSession, written: dict[str, str]) -> None:
+    """Expose written tables as temporary views named after the tables, for SQL users."""
+    for name, path in written.items():
+        spark.read.parquet(path).createOrReplaceTempView(name)

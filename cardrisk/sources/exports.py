@@ -141,3 +141,28 @@ def batch_id_of(lines: DataFrame) -> str:
     r = names.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("file_name")).alias("h")).first()
     h = (r["h"] or 0) & 0xFFFFFFFFFFFFFFFF
     return f"{r['n']}-{h:016x}"
+
+
+def read_export_files(spark, path: str) -> DataFrame:
+    """Read comma-separated export files into numbered lines
+    (file_name, line_number, line) for ``parse_export_lines``.
+
+    Each file is read whole (one row per file, so a file's size bounds a
+    task's input) and split into lines on executors, which gives every line
+    its 1-based number within its file; carriage returns stay for the parser
+    to drop. A final line feed does not make an extra line.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value")
+    )
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
+    return files.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
+        "file_name", (F.col("pos") + 1).cast("long").alias("line_number"), "line"
+    )
+
+
+def read_transaction_csv(spark, path: str) -> DataFrame:
+    """Raw transactions from comma-separated files with a header line:
+    fields bound by header name, typed, malformed lines dropped (use
+    ``parse_export_lines`` on ``read_export_files`` to keep them aside)."""
+    return parse_export_lines(read_export_files(spark, path)).rows.select(*RAW_COLUMNS)

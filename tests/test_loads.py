@@ -68,3 +68,34 @@ def test_load_appends_each_batch_once(spark, data_root, scratch):
     assert loads.raw_row_count(spark, [], scratch) == n
     stored = spark.read.parquet(first.rows_path)
     assert stored.agg(F.count_distinct("file_name", "line_number")).first()[0] == n
+
+
+def test_csv_files_read_like_lines(spark, scratch):
+    import os
+
+    from cardrisk.sources.exports import read_export_files, read_transaction_csv
+
+    folder = f"{scratch}/exports"
+    os.makedirs(folder)
+    for name in ["a.csv", "b.csv"]:
+        texts = [t for fn, _, t in sorted((x for x in EDGE_LINES if x[0] == name), key=lambda x: x[1])]
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(texts) + "\n")
+    lines = read_export_files(spark, folder)
+    got = sorted((os.path.basename(r.file_name), r.line_number, r.line) for r in lines.collect())
+    assert got == sorted(EDGE_LINES)
+    rows = read_transaction_csv(spark, folder)
+    want_rows, _ = parse_exports(EDGE_LINES)
+    assert rows.count() == len(want_rows)
+
+
+def test_marts_only_refresh_reuses_staging(spark, data_root, scratch):
+    from cardrisk.plans import jobs, refresh
+
+    raw = jobs.raw(spark, f"{data_root}/sf0.001")
+    first = refresh.full_refresh(spark, raw, scratch, layers=("staging",))
+    assert list(first) == ["staging_transactions"]
+    marts_only = refresh.full_refresh(spark, None, scratch, layers=("marts",))
+    assert marts_only["staging_transactions"] == first["staging_transactions"] and len(marts_only) == 7
+    refresh.register_views(spark, marts_only)
+    assert spark.sql("SELECT count(*) FROM fraud_by_state").first()[0] > 0
