@@ -307,7 +307,7 @@ def quality_report(spark, data_dir):
 def end_to_end_refresh_from_exports(spark, data_dir):
     root = new_run_root(spark)
     loads.load_exports(export_lines(spark, data_dir), root)
-    raw_all = raw_table(spark, [], root, loads.RAW_TABLE)
+    raw_all = spread_small_input(raw_table(spark, [_path(data_dir, RAW)], root, loads.RAW_TABLE))
     written = refresh.full_refresh(spark, raw_all, root)
     tables = {name: spark.read.parquet(path) for name, path in written.items()}
     stg = tables.pop("staging_transactions")
