@@ -44,21 +44,23 @@ def _sorted_small(df: DataFrame, *order) -> DataFrame:
     return df.coalesce(1).sortWithinPartitions(*order)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
+def _key(keys: list[str]):
+    """One struct column holding the group key. Struct equality treats NULL
+    fields as equal, so side aggregations grouped by it join back with a
+    plain equi-join on the partitioning they already have: no new shuffle."""
+    return F.struct(*keys).alias("_k")
+
+
+def _flatten(groups: DataFrame, keys: list[str]) -> DataFrame:
+    return groups.select(*[F.col(f"_k.{k}").alias(k) for k in keys], *[c for c in groups.columns if c != "_k"])
 
 
 def _with_percentiles(stg: DataFrame, groups: DataFrame, keys: list[str], **specs) -> DataFrame:
     """Join exact amount percentiles, computed in their own aggregation, to
-    the groups. Kept apart from distinct counts: combined, Spark would keep a
-    percentile buffer for every (group, distinct value) pair."""
+    groups keyed by ``_key(keys)``. Kept apart from distinct counts: combined,
+    Spark would keep a percentile buffer for every (group, distinct value) pair."""
     aggs = [M.amount_percentiles(ps, where).alias(name) for name, (ps, where) in specs.items()]
-    return _null_safe_join(groups, stg.groupBy(*keys).agg(*aggs), keys)
+    return groups.join(stg.groupBy(_key(keys)).agg(*aggs), "_k", "left")
 
 
 def daily_state_metrics(stg: DataFrame, ordered: bool = False) -> DataFrame:
@@ -66,7 +68,8 @@ def daily_state_metrics(stg: DataFrame, ordered: bool = False) -> DataFrame:
     money totals and means, exact p50/p95/p99, distinct customers and
     merchants, mean distance. ``ordered`` sorts by date, then volume, both
     descending (a range shuffle; stored row order carries no meaning)."""
-    g = stg.groupBy("transaction_date", "state").agg(
+    keys = ["transaction_date", "state"]
+    g = stg.groupBy(_key(keys)).agg(
         M.n_rows().alias("n"),
         M.n_where(M.is_fraud()).alias("f"),
         M.n_where(M.is_large()).alias("big"),
@@ -78,7 +81,7 @@ def daily_state_metrics(stg: DataFrame, ordered: bool = False) -> DataFrame:
         M.distinct("merchant_name").alias("um"),
         M.mean("distance_km").alias("dist"),
     )
-    g = _with_percentiles(stg, g, ["transaction_date", "state"], pcts=([0.5, 0.95, 0.99], None))
+    g = _flatten(_with_percentiles(stg, g, keys, pcts=([0.5, 0.95, 0.99], None)), keys)
     out = g.select(
         "transaction_date",
         "state",
@@ -107,7 +110,7 @@ def daily_state_metrics(stg: DataFrame, ordered: bool = False) -> DataFrame:
 def fraud_by_category(stg: DataFrame) -> DataFrame:
     """Per category: fraud counts, rate, share of all fraud and rank; fraud
     against legitimate amounts; distinct customers and merchants; distances."""
-    g = stg.groupBy("category").agg(
+    g = stg.groupBy(_key(["category"])).agg(
         M.n_rows().alias("n"),
         M.n_where(M.is_fraud()).alias("f"),
         M.n_where(M.is_legit()).alias("l"),
@@ -123,6 +126,7 @@ def fraud_by_category(stg: DataFrame) -> DataFrame:
         M.mean("distance_km", M.is_fraud()).alias("dist_f"),
     )
     g = _with_percentiles(stg, g, ["category"], p_all=([0.5], None), p_f=([0.5], M.is_fraud()))
+    g = _flatten(g, ["category"])
     rate = ratio(F.col("f"), F.col("n"))
     out = g.select(
         "category",
@@ -210,7 +214,7 @@ def fraud_by_state(stg: DataFrame) -> DataFrame:
     return _sorted_small(out, F.col("fraud_rate").desc(), F.col("state").asc_nulls_last())
 
 
-def first_row_pick(stg: DataFrame, keys: list[str]) -> DataFrame:
+def first_row_pick(stg: DataFrame, keys: list[str], keyed: bool = False) -> DataFrame:
     """Per key, gender and state of the row least by (transaction_time,
     transaction_id, gender, state), NULLs last: a deterministic ``any()``.
 
@@ -220,8 +224,9 @@ def first_row_pick(stg: DataFrame, keys: list[str]) -> DataFrame:
     order = []
     for c in ["transaction_time", "transaction_id", "gender", "state"]:
         order += [F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(c)]
-    picked = stg.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_p"))
-    return picked.select(*keys, F.col("_p.gender").alias("gender"), F.col("_p.state").alias("state"))
+    picked = stg.groupBy(_key(keys)).agg(F.min(F.struct(*order)).alias("_p"))
+    picked = picked.select("_k", F.col("_p.gender").alias("gender"), F.col("_p.state").alias("state"))
+    return picked if keyed else _flatten(picked, keys)
 
 
 def customer_risk_profile(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS, ordered: bool = False) -> DataFrame:
@@ -230,7 +235,7 @@ def customer_risk_profile(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS, o
     mean fraud hour. ``ordered`` sorts by the unrounded fraud fraction, then
     volume, both descending."""
     keys = ["customer_id", "customer_full_name"]
-    g = stg.groupBy(*keys).agg(
+    g = stg.groupBy(_key(keys)).agg(
         M.n_rows().alias("n"),
         M.n_where(M.is_fraud()).alias("f"),
         M.n_where(M.is_legit()).alias("l"),
@@ -253,7 +258,7 @@ def customer_risk_profile(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS, o
         M.mean("transaction_hour", M.is_fraud()).alias("fraud_hour"),
     )
     g = _with_percentiles(stg, g, keys, p_all=([0.5], None))
-    g = _null_safe_join(g, first_row_pick(stg, keys), keys)
+    g = _flatten(g.join(first_row_pick(stg, keys, keyed=True), "_k", "left"), keys)
     rate = ratio(F.col("f"), F.col("n"))
     span = F.datediff(F.col("last_d"), F.col("first_d")).cast("long")
     out = g.select(
@@ -344,10 +349,10 @@ def hourly_fraud_pattern(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) ->
 
 
 def merchant_stats(stg: DataFrame) -> DataFrame:
-    """Per (merchant_name, merchant_clean_name) aggregates behind the merchant mart."""
+    """Per merchant aggregates behind the merchant mart, keyed by ``_key``."""
     male = F.col("gender") == "M"
     female = F.col("gender") == "F"
-    return stg.groupBy("merchant_name", "merchant_clean_name").agg(
+    return stg.groupBy(_key(["merchant_name", "merchant_clean_name"])).agg(
         M.n_rows().alias("n"),
         M.n_where(M.is_fraud()).alias("f"),
         M.n_where(M.is_legit()).alias("l"),
@@ -382,7 +387,8 @@ def merchant_analytics(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS, orde
     The global fraud fraction and mean amount are re-added from the merchant
     groups (counts and exact sums add up), then joined as a one-row broadcast.
     """
-    g = _with_percentiles(stg, merchant_stats(stg), ["merchant_name", "merchant_clean_name"], p_all=([0.5], None))
+    mkeys = ["merchant_name", "merchant_clean_name"]
+    g = _flatten(_with_percentiles(stg, merchant_stats(stg), mkeys, p_all=([0.5], None)), mkeys)
     base = g.agg(
         ratio(F.sum("f"), F.sum("n")).alias("_G"),
         ratio(F.sum("sum_dec"), F.sum("n_amt")).alias("_M"),
