@@ -336,30 +336,43 @@ def _count_check(violations: DataFrame, name: str) -> DataFrame:
     )
 
 
-def quality_report(raw: DataFrame, stg: DataFrame, marts: dict[str, DataFrame], states: DataFrame) -> DataFrame:
-    """Every declared and hand-written check on all layers:
+LAYERS = ("raw", "seed", "staging", "marts", "assertions")
+
+
+def quality_report(raw: DataFrame, stg: DataFrame, marts: dict[str, DataFrame], states: DataFrame,
+                   layers: tuple[str, ...] = LAYERS) -> DataFrame:
+    """Declared and hand-written checks of the chosen layers (all by default):
     (layer, table_name, check_name, failures, status)."""
-    parts = [
-        raw_source_checks(raw).select(F.lit("raw").alias("layer"), F.lit("raw_transactions").alias("table_name"), "*"),
-        state_dimension_checks(states).select(F.lit("seed").alias("layer"), F.lit("state_dimension").alias("table_name"), "*"),
-        staging_checks(stg).select(F.lit("staging").alias("layer"), F.lit("staging_transactions").alias("table_name"), "*"),
-        mart_checks(marts).select(F.lit("marts").alias("layer"), "*"),
-    ]
-    hand_written = [
-        ("staging_transactions", _count_check(negative_amount_rows(stg), "no_negative_amounts")),
-        ("staging_transactions", _count_check(invalid_hour_rows(stg), "valid_transaction_hours")),
-        ("fraud_by_category", _count_check(category_fraud_rate_bounds(marts["fraud_by_category"]), "fraud_rate_bounds")),
-        ("fraud_by_state", _count_check(state_fraud_count_consistency(marts["fraud_by_state"]), "fraud_count_consistency")),
-        ("customer_risk_profile",
-         _count_check(customer_risk_level_consistency(marts["customer_risk_profile"]), "risk_level_consistency")),
-    ]
-    for table, df in hand_written:
-        parts.append(
-            df.select(
+    parts = []
+    if "raw" in layers:
+        parts.append(raw_source_checks(raw).select(
+            F.lit("raw").alias("layer"), F.lit("raw_transactions").alias("table_name"), "*"))
+    if "seed" in layers:
+        parts.append(state_dimension_checks(states).select(
+            F.lit("seed").alias("layer"), F.lit("state_dimension").alias("table_name"), "*"))
+    if "staging" in layers:
+        parts.append(staging_checks(stg).select(
+            F.lit("staging").alias("layer"), F.lit("staging_transactions").alias("table_name"), "*"))
+    if "marts" in layers:
+        parts.append(mart_checks(marts).select(F.lit("marts").alias("layer"), "*"))
+    if "assertions" in layers:
+        hand_written = [
+            ("staging_transactions", _count_check(negative_amount_rows(stg), "no_negative_amounts")),
+            ("staging_transactions", _count_check(invalid_hour_rows(stg), "valid_transaction_hours")),
+            ("fraud_by_category",
+             _count_check(category_fraud_rate_bounds(marts["fraud_by_category"]), "fraud_rate_bounds")),
+            ("fraud_by_state",
+             _count_check(state_fraud_count_consistency(marts["fraud_by_state"]), "fraud_count_consistency")),
+            ("customer_risk_profile",
+             _count_check(customer_risk_level_consistency(marts["customer_risk_profile"]), "risk_level_consistency")),
+        ]
+        for table, df in hand_written:
+            parts.append(df.select(
                 F.lit("assertions").alias("layer"), F.lit(table).alias("table_name"), "check_name", "failures",
                 F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
-            )
-        )
+            ))
+    if not parts:
+        raise ValueError(f"no known layer in {layers}; choose from {LAYERS}")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
