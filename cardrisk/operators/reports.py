@@ -25,7 +25,7 @@ from cardrisk.operators.flags import (
     with_global_fraction,
 )
 from cardrisk.operators.marts import first_row_pick
-from cardrisk.operators.ranking import global_row_number
+from cardrisk.operators.ranking import whole_table_ranks
 from cardrisk.operators.sql_parts import count_if as _cnt
 from cardrisk.operators.sql_parts import distinct as _nd
 from cardrisk.operators.sql_parts import money_mean as _mean
@@ -257,13 +257,14 @@ def top_fraud_loss_customers(stg: DataFrame, top: int = 100) -> DataFrame:
 
 def merchant_turnover_pareto(stg: DataFrame) -> DataFrame:
     """Merchants ranked by turnover with the cumulative share of all turnover
-    they reach, numbered without a single-task window."""
+    they reach; a merchant table beyond the single-task limit is numbered
+    with range partitions instead of one window task."""
     rows = stg.filter(F.col("merchant_name").isNotNull())
     g = rows.groupBy("merchant_name").agg(M.exact_amount_sum().alias("t"))
     g = g.withColumn("t", F.coalesce(F.col("t"), F.lit(0).cast("decimal(28,6)")))
     total = g.agg(F.sum("t").cast("double").alias("_total"))
-    ranked = global_row_number(
-        g, [F.col("t").desc(), F.col("merchant_name").asc()], "turnover_rank", running_sums={"_running": "t"}
+    ranked = whole_table_ranks(
+        g, {"turnover_rank": [F.col("t").desc(), F.col("merchant_name").asc()]}, running_sums={"_running": "t"}
     )
     ranked = ranked.crossJoin(F.broadcast(total))
     return ranked.select(

@@ -104,3 +104,30 @@ def test_classifier_meets_quality_floor(spark, data_root):
     later = jobs.staged(spark, f"{data_root}/sf0.01").filter(
         F.col("is_fraud").isin(0, 1) & (F.col("transaction_date") >= F.lit("2025-10-01").cast("date")))
     assert scores.count() == later.count()
+
+
+def test_distributed_ranks_match_single_task(spark, data_root):
+    from cardrisk.operators.ranking import whole_table_ranks
+
+    stg = jobs.staged(spark, f"{data_root}/sf0.01")
+    g = stg.filter(F.col("merchant_name").isNotNull()).groupBy("merchant_name").agg(
+        F.coalesce(F.sum(F.col("amount").cast("decimal(18,6)")), F.lit(0)).alias("t"))
+    order = {"rk": [F.col("t").desc(), F.col("merchant_name").asc()]}
+    small = whole_table_ranks(g, order, running_sums={"run": "t"}).toPandas()
+    big = whole_table_ranks(g.repartition(5), order, running_sums={"run": "t"}, single_task_limit=0).toPandas()
+    a = small.sort_values("rk").reset_index(drop=True)
+    b = big.sort_values("rk").reset_index(drop=True)
+    assert list(a.merchant_name) == list(b.merchant_name) and list(a.rk) == list(range(1, len(a) + 1))
+    assert all(abs(x - y) <= 1e-6 * max(1.0, abs(x)) for x, y in zip(a.run, b.run))
+
+
+def test_quality_report_by_layer(spark, data_root):
+    from cardrisk.operators import quality
+
+    d = f"{data_root}/sf0.001"
+    stg = jobs.staged(spark, d)
+    tables = refresh.build_marts(stg)
+    only_raw = quality.quality_report(jobs.raw(spark, d), stg, tables, jobs.states(spark, d), layers=("raw",))
+    assert {r.layer for r in only_raw.collect()} == {"raw"} and only_raw.count() == 8
+    full = quality.quality_report(jobs.raw(spark, d), stg, tables, jobs.states(spark, d))
+    assert full.count() == 8 + 5 + 29 + 39 + 5
