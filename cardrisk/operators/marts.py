@@ -17,6 +17,7 @@ from cardrisk.config import DEFAULT_PARAMS, RiskParams
 from cardrisk.functions import day_name, pct, ratio, risk_level
 from cardrisk.functions import round_half_even as rnd
 from cardrisk.operators import measures as M
+from cardrisk.operators.flags import suspicious_flag
 from cardrisk.operators.ranking import small_row_number, whole_table_ranks
 from cardrisk.operators.sql_parts import (
     count_if as _cnt,
@@ -406,9 +407,7 @@ def merchant_analytics(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS, orde
         F.col("l").alias("legit_transactions"),
         rnd(pct(F.col("f"), F.col("n")), 4).alias("fraud_rate"),
         rnd(F.try_divide(rate, F.col("_G")), 2).alias("fraud_rate_multiplier"),
-        F.when((rate > F.col("_G") * F.lit(params.merchant_lift)) & (F.col("f") >= params.merchant_min_fraud), 1)
-        .otherwise(0)
-        .alias("is_suspicious"),
+        suspicious_flag(F.col("n"), F.col("f"), F.col("_G"), params).alias("is_suspicious"),
         risk_level(rate, params.high_risk, params.medium_risk).alias("risk_level"),
         rnd(sum_all, 2).alias("total_turnover"),
         rnd("sum_f", 2).alias("fraud_amount"),

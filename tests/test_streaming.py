@@ -73,3 +73,15 @@ def test_lateness_sets_aside_rows_of_closed_hours(spark, scratch):
     assert got == {"2025-01-01 10:00:00": (1, 0), "2025-01-01 15:00:00": (1, 1), "2025-01-01 14:00:00": (1, 0)}
     aside = {r.reason for r in streams.late_rows(spark, root).collect()}
     assert aside == {"after_close", "unparsed_time"}
+
+
+def test_export_stream_loads_like_batch(spark, data_root, scratch):
+    from cardrisk.sources.exports import parse_export_lines
+
+    lines = spark.read.parquet(f"{data_root}/sf0.01/export_lines.parquet")
+    src = f"{scratch}/landing"
+    # Each landed file holds whole export files, as the stream expects.
+    lines.repartition(3, "file_name").write.parquet(src)
+    got = streams.stream_export_load(spark, streams.StreamSource(src, files_per_batch=1), f"{scratch}/out")
+    want = parse_export_lines(lines).rows.select(*got.columns)
+    assert not diff_frames(got.toPandas(), want.toPandas())
