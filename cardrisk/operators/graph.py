@@ -2,8 +2,11 @@
 
 Min-label propagation with DataFrames: every customer starts with its own
 id as label; each round a merchant takes the least label of its customers
-and each customer the least label of its merchants. Rounds stop when no
-label changes; the final label is the least customer id of the component.
+and each customer the least label of its merchants. A label is always a
+customer of the same component, so each round also lets a customer adopt
+its label's own label when smaller (pointer jumping), which shortens long
+chains in logarithmically many rounds. Rounds stop when no label changes;
+the final label is the least customer id of the component.
 Each round's labels are checkpointed to the shared folder, which cuts the
 lineage and lets a lost executor recompute from the last round.
 """
@@ -29,7 +32,11 @@ def fraud_ring_components(stg: DataFrame, max_rounds: int = 100) -> DataFrame:
     labels = edges.select("c").distinct().withColumn("label", F.col("c")).checkpoint(eager=True)
     for _ in range(max_rounds):
         merchant_label = edges.join(labels, "c").groupBy("m").agg(F.min("label").alias("mlabel"))
-        new = edges.join(merchant_label, "m").groupBy("c").agg(F.min("mlabel").alias("label"))
+        hop = edges.join(merchant_label, "m").groupBy("c").agg(F.min("mlabel").alias("label"))
+        target = hop.select(F.col("c").alias("_t"), F.col("label").alias("_tl"))
+        new = hop.join(target, hop["label"] == target["_t"], "left").select(
+            "c", F.least(F.col("label"), F.coalesce(F.col("_tl"), F.col("label"))).alias("label")
+        )
         new = new.checkpoint(eager=True)
         changed = new.join(labels.withColumnRenamed("label", "old"), "c").filter(F.col("label") != F.col("old"))
         labels = new

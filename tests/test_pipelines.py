@@ -131,3 +131,17 @@ def test_quality_report_by_layer(spark, data_root):
     assert {r.layer for r in only_raw.collect()} == {"raw"} and only_raw.count() == 8
     full = quality.quality_report(jobs.raw(spark, d), stg, tables, jobs.states(spark, d))
     assert full.count() == 8 + 5 + 29 + 39 + 5
+
+
+def test_fraud_ring_long_chain(spark):
+    # Made-up chain c00 - m00 - c01 - m01 - ... plus a separate pair.
+    rows = []
+    for i in range(60):
+        rows.append((1, f"c{i:02d}", f"m{i:02d}"))
+        rows.append((1, f"c{i + 1:02d}", f"m{i:02d}"))
+    rows += [(1, "z1", "mz"), (1, "z2", "mz"), (0, "z3", "mz")]
+    stg = spark.createDataFrame(rows, "is_fraud int, customer_id string, merchant_name string")
+    got = {r.customer_id: (r.component_id, r.component_customers, r.component_merchants)
+           for r in graph.fraud_ring_components(stg).collect()}
+    assert got == components([(c, m) for f, c, m in rows if f == 1])
+    assert got["c60"] == ("c00", 61, 60) and got["z2"] == ("z1", 2, 1)
