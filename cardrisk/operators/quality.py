@@ -296,8 +296,16 @@ def raw_null_counts(raw: DataFrame) -> DataFrame:
 
 
 def repeated_raw_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows occurring more than once with all 18 columns equal (NULL equals NULL)."""
-    return raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    """Raw rows occurring more than once with all 18 columns equal (NULL equals NULL).
+
+    A first pass counts 64-bit row hashes, so only 8 bytes per row cross the
+    shuffle; rows whose hash repeats (the copies, plus rare collisions) are
+    then grouped exactly on all 18 columns, which settles collisions.
+    """
+    hashed = raw.withColumn("_h", F.xxhash64(*RAW_COLUMNS))
+    repeated = hashed.groupBy("_h").count().filter(F.col("count") > 1).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
+    return candidates.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
 
 
 def unparseable_transaction_times(raw: DataFrame) -> DataFrame:

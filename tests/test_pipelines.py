@@ -145,3 +145,47 @@ def test_fraud_ring_long_chain(spark):
            for r in graph.fraud_ring_components(stg).collect()}
     assert got == components([(c, m) for f, c, m in rows if f == 1])
     assert got["c60"] == ("c00", 61, 60) and got["z2"] == ("z1", 2, 1)
+
+
+def test_segments_cover_every_customer_once(spark, data_root):
+    stg = jobs.staged(spark, f"{data_root}/odd")
+    seg = models.customer_spend_segments(stg, k=4).toPandas()
+    customers = stg.select("customer_id", "customer_full_name").distinct().count()
+    assert len(seg) == customers
+    assert not seg.duplicated(["customer_id", "customer_full_name"]).any()
+    assert set(seg.segment) <= {0, 1, 2, 3} and seg.segment.nunique() > 1
+
+
+def test_anomaly_scores_match_plain_python(spark):
+    import math
+
+    # Made-up history of two customers; the 900.0 purchase at 03:00 is unusual for c1.
+    rows = [("t1", "c1", 10.0, 12), ("t2", "c1", 12.0, 12), ("t3", "c1", 11.0, 13), ("t4", "c1", 900.0, 3),
+            ("t5", "c1", 13.0, 12), ("t6", "c2", 5.0, 9), ("t7", "c2", 5.0, 9), ("t8", "c2", None, 9)]
+    stg = spark.createDataFrame(
+        [(t, c, a, h, _at_hour(h), 0) for t, c, a, h in rows],
+        "transaction_id string, customer_id string, amount double, transaction_hour int, "
+        "transaction_time timestamp_ntz, is_fraud int")
+    got = {r.transaction_id: r for r in models.customer_anomaly_scores(stg).collect()}
+
+    def lower_median(xs):
+        xs = sorted(xs)
+        return xs[math.ceil(0.5 * len(xs)) - 1]
+
+    for cust in ["c1", "c2"]:
+        mine = [r for r in rows if r[1] == cust]
+        amounts = [a for _, _, a, _ in mine if a is not None]
+        med = lower_median(amounts)
+        mad = lower_median([abs(a - med) for a in amounts])
+        for t, _, a, h in mine:
+            want_amount = 0.0 if a is None or mad == 0 else abs(a - med) / (1.4826 * mad)
+            want_hour = 1.0 - sum(1 for r in mine if r[3] == h) / len(mine)
+            assert math.isclose(got[t].amount_score, want_amount, rel_tol=1e-9, abs_tol=1e-12)
+            assert math.isclose(got[t].hour_score, want_hour, rel_tol=1e-9)
+    assert max(got.values(), key=lambda r: r.anomaly_score).transaction_id == "t4"
+
+
+def _at_hour(hour):
+    import datetime
+
+    return datetime.datetime(2025, 1, 6, hour, 0)
