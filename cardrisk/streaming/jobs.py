@@ -32,7 +32,13 @@ from cardrisk.operators.flags import MERCHANT_KEYS, SLOT_KEYS
 from cardrisk.operators.staging import stage_transactions
 from cardrisk.schema import RAW_SCHEMA
 from cardrisk.sources.exports import LINE_SCHEMA, parse_export_lines
-from cardrisk.sources.tables import append_batch, committed_batches, read_appended
+from cardrisk.sources.tables import (
+    append_batch,
+    committed_batches,
+    latest_snapshot,
+    publish_snapshot,
+    read_appended,
+)
 
 BATCH = "_batch"
 
@@ -69,13 +75,42 @@ def _batch_sink(root: str, name: str):
     return write
 
 
-def latest_per_key(spark: SparkSession, root: str, name: str, keys: list[str]) -> DataFrame | None:
+def _updates(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The newest compacted snapshot (if any) plus the batches committed after it."""
+    base_path = latest_snapshot(spark, root, f"{name}_compacted")
+    base = spark.read.parquet(base_path) if base_path else None
+    upto = base.agg(F.max(BATCH)).first()[0] if base is not None else None
+    folders = [
+        folder for batch, folder in sorted(committed_batches(spark, root, name).items())
+        if upto is None or int(batch) > upto
+    ]
+    later = spark.read.parquet(*folders) if folders else None
+    if base is None:
+        return later
+    return base if later is None else base.unionByName(later)
+
+
+def latest_per_key(spark: SparkSession, root: str, name: str, keys: list[str],
+                   keep_batch: bool = False) -> DataFrame | None:
     """Current state of an update-mode sink: per key, the newest batch's row."""
-    updates = read_appended(spark, root, name)
+    updates = _updates(spark, root, name)
     if updates is None:
         return None
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return updates.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", BATCH)
+    out = updates.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    return out if keep_batch else out.drop(BATCH)
+
+
+def compact_updates(spark: SparkSession, root: str, name: str, keys: list[str]) -> str | None:
+    """Fold an update-mode sink's batches into one snapshot stamped with the
+    batches it covers, so reads of a long-running stream stay bounded by the
+    number of keys rather than the number of micro-batches. Batch folders are
+    left in place; readers skip those the snapshot covers."""
+    current = latest_per_key(spark, root, name, keys, keep_batch=True)
+    if current is None:
+        return None
+    covered = _updates(spark, root, name).agg(F.max(BATCH)).first()[0]
+    return publish_snapshot(current.withColumn(BATCH, F.lit(covered).cast("long")), root, f"{name}_compacted")
 
 
 STREAM_STAGING_COLUMNS = [

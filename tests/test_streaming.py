@@ -85,3 +85,21 @@ def test_export_stream_loads_like_batch(spark, data_root, scratch):
     got = streams.stream_export_load(spark, streams.StreamSource(src, files_per_batch=1), f"{scratch}/out")
     want = parse_export_lines(lines).rows.select(*got.columns)
     assert not diff_frames(got.toPandas(), want.toPandas())
+
+
+def test_compacted_state_reads_like_all_batches(spark, data_root, scratch):
+    src = f"{scratch}/landing"
+    table = _split_source(data_root, src, parts=4)
+    root = f"{scratch}/out"
+    keys = ["transaction_date", "state"]
+    # First half of the files, compaction, then the rest.
+    os.rename(f"{src}/part-002.parquet", f"{scratch}/part-002.parquet")
+    os.rename(f"{src}/part-003.parquet", f"{scratch}/part-003.parquet")
+    source = streams.StreamSource(src, files_per_batch=1)
+    streams.stream_daily_state_counts(spark, source, root)
+    assert streams.compact_updates(spark, root, "daily_state_updates", keys) is not None
+    for f in ["part-002.parquet", "part-003.parquet"]:
+        os.rename(f"{scratch}/{f}", f"{src}/{f}")
+    got = streams.stream_daily_state_counts(spark, source, root)
+    batch = marts.daily_state_metrics(jobs.staged(spark, f"{data_root}/sf0.001")).select(*got.columns)
+    assert not diff_frames(got.toPandas(), batch.toPandas()) and table.num_rows > 0
