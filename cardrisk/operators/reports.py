@@ -310,12 +310,8 @@ def merchant_risk_tier_summary(stg: DataFrame, params: RiskParams = DEFAULT_PARA
 def customer_risk_tier_by_state(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
     """Customers of each risk tier per state (the profile's picked state)."""
     keys = ["customer_id", "customer_full_name"]
-    c = _fraud_counts(stg, keys)
-    pick = first_row_pick(stg, keys).select(*[F.col(k).alias(f"_p_{k}") for k in keys], "state")
-    cond = c["customer_id"].eqNullSafe(pick["_p_customer_id"]) & c["customer_full_name"].eqNullSafe(
-        pick["_p_customer_full_name"]
-    )
-    joined = c.join(pick, cond, "left")
+    c = stg.groupBy(F.struct(*keys).alias("_k")).agg(M.n_rows().alias("n"), M.n_where(M.is_fraud()).alias("f"))
+    joined = c.join(first_row_pick(stg, keys, keyed=True), "_k", "left")
     tiered = joined.select(
         "state", risk_level(ratio(F.col("f"), F.col("n")), params.high_risk, params.medium_risk).alias("risk_level"),
         "n", "f",
@@ -327,8 +323,6 @@ def customer_risk_tier_by_state(stg: DataFrame, params: RiskParams = DEFAULT_PAR
     )
 
 
-
-
 # DuckDB statements stating each report, used as independent checks.
 
 _F = "is_fraud = 1"
