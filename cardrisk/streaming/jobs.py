@@ -200,11 +200,14 @@ def stream_hourly_counts_with_lateness(spark: SparkSession, source: StreamSource
     allowance = allowed_lateness_hours * HOUR
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        marks = read_appended(spark, root, "event_marks")
-        wm = None
-        if marks is not None:
-            r = marks.filter(F.col(BATCH) < batch_id).agg(F.max("max_event")).first()
-            wm = None if r[0] is None else r[0] - allowance
+        # Each mark carries the running latest event time, so only the
+        # previous batch's mark is read.
+        earlier = sorted(b for b in committed_batches(spark, root, "event_marks") if int(b) < batch_id)
+        seen = None
+        if earlier:
+            folder = committed_batches(spark, root, "event_marks")[earlier[-1]]
+            seen = spark.read.parquet(folder).first()["max_event"]
+        wm = None if seen is None else seen - allowance
         staged = stage_transactions(batch).select(
             "transaction_id", "transaction_time", "is_fraud", epoch_seconds(F.col("transaction_time")).alias("_s")
         )
@@ -221,7 +224,8 @@ def stream_hourly_counts_with_lateness(spark: SparkSession, source: StreamSource
             F.when(F.col("_s").isNull(), "unparsed_time").otherwise("after_close").alias("reason"),
         )
         append_batch(aside.withColumn(BATCH, F.lit(batch_id)), root, "late_rows", f"{batch_id:012d}")
-        mark = tagged.agg(F.max("_s").alias("max_event")).withColumn(BATCH, F.lit(batch_id))
+        mark = tagged.agg(F.greatest(F.max("_s"), F.lit(seen).cast("long")).alias("max_event")).withColumn(
+            BATCH, F.lit(batch_id))
         append_batch(mark, root, "event_marks", f"{batch_id:012d}")
         tagged.unpersist()
 
