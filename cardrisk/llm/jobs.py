@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.llm.decontamination import find_contamination
+from cardrisk.llm.jaccard_join import jaccard_groups
 from cardrisk.llm.language_id import fit_language_model, identify_language
 from cardrisk.llm.mixing import alternating_schedules, plan_mixture
 from cardrisk.llm.pii import replace_personal_data
@@ -73,3 +74,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 90 % or more."""
+    return jaccard_groups(_table(spark, data_dir, "documents"), length=3, percent=90)
