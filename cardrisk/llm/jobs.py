@@ -12,6 +12,7 @@ from cardrisk.llm.mixing import alternating_schedules, plan_mixture
 from cardrisk.llm.pii import replace_personal_data
 from cardrisk.llm.quality import fit_quality_model, score_quality
 from cardrisk.llm.secrets import find_secrets, joined
+from cardrisk.llm.top_products import top_products, usable_vectors
 from cardrisk.llm.toxicity import fit_toxicity_chain, score_toxicity
 from cardrisk.llm.training import held_out
 
@@ -79,3 +80,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 90 % or more."""
     return jaccard_groups(_table(spark, data_dir, "documents"), length=3, percent=90)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all others."""
+    vectors = usable_vectors(_table(spark, data_dir, "embeddings"))
+    return top_products(vectors.filter(F.col("vec_id") % 20 == 0), vectors, 20)
