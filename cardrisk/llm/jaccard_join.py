@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.llm.components import components
+from cardrisk.llm.lookup import only_documents
 from cardrisk.llm.word_sets import mix, set_hash, shingles
 from cardrisk.session import ensure_checkpoint_dir
 
@@ -176,7 +177,7 @@ def _verified_edges(docs: DataFrame, sets: DataFrame, groups: DataFrame, length:
         links = _forest(list(found.values()), percent)
         return pd.DataFrame([(nodes[i], nodes[j]) for i, j in links], columns=["a", "b"], dtype="int64")
 
-    texts = docs.select("doc_id", "text").join(one, "doc_id")
+    texts = only_documents(docs, one).join(one, "doc_id")
     return texts.groupBy("component", "low", "high").applyInPandas(compare, "a long, b long")
 
 

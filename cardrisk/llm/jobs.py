@@ -11,6 +11,7 @@ from cardrisk.llm.language_id import fit_language_model, identify_language
 from cardrisk.llm.mixing import alternating_schedules, plan_mixture
 from cardrisk.llm.pii import replace_personal_data
 from cardrisk.llm.quality import fit_quality_model, score_quality
+from cardrisk.llm.repeated_passages import remove_repeats
 from cardrisk.llm.secrets import find_secrets, joined
 from cardrisk.llm.top_products import top_products, usable_vectors
 from cardrisk.llm.toxicity import fit_toxicity_chain, score_toxicity
@@ -37,14 +38,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document. The chain predicts junk first, as junk is hardly ever
-    labelled toxic, and hands that probability to the model for toxic texts."""
+    """The toxic documents among all, with their scores. The chain predicts junk first, as junk is
+    hardly ever labelled toxic, and hands that probability to the model for toxic texts."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
     chain = fit_toxicity_chain(docs, labels.filter(~held_out()), ["junk", "toxic"])
     return score_toxicity(docs, chain).select(
         "doc_id", held_out().alias("held_out"), "p_junk", F.col("p_toxic").alias("score"),
-        F.when(F.col("p_toxic") >= 0.5, 1).otherwise(0).alias("predicted"))
+        F.lit(1).alias("toxic")).filter(F.col("score") >= 0.5)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +87,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products of every twentieth vector with all others."""
     vectors = usable_vectors(_table(spark, data_dir, "embeddings"))
     return top_products(vectors.filter(F.col("vec_id") % 20 == 0), vectors, 20)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occurred before."""
+    found = remove_repeats(_table(spark, data_dir, "documents"), 100)
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return found.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+                        F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

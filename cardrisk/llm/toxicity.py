@@ -43,7 +43,7 @@ class ToxicityChain:
         return p
 
 
-def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: list[str], *, per_class: int = 2500, folds: int = 2,
+def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: list[str], *, per_class: int = 1500, folds: int = 2,
                        epochs: int = 2, alpha: float = 0.15, l1: float = 1.0, features: Features | None = None) -> ToxicityChain:
     """Learn from ``labels`` (doc_id, a column of 0 or 1 per category) and the texts of ``docs``.
 
