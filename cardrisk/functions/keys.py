@@ -15,8 +15,17 @@ def amount_text(col: Column | str) -> Column:
     100.0 gives '100', 1.0E7 gives '10000000', 43.5 gives '43.5'.
     """
     c = F.col(col) if isinstance(col, str) else col
-    plain = c.cast("decimal(38,10)").cast("string")
-    return F.regexp_replace(plain, r"\.?0+$", "")
+    text = c.cast("double").cast("string")
+    # Very large and very small doubles print as digits and an exponent; the point moves by that exponent.
+    sign = F.regexp_extract(text, "^(-?)", 1)
+    digits = F.regexp_replace(F.regexp_replace(text, "E.*$", ""), r"[-.]", "")
+    point = F.lit(1) + F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
+    large = F.rpad(digits, F.greatest(point, F.length(digits)), F.lit("0"))
+    large = F.concat(F.substring(large, F.lit(1), point), F.lit("."), F.substring(large, point + 1, F.length(large)))
+    moved = F.concat(sign, F.when(point > 0, large).otherwise(small))
+    plain = F.when(text.contains("E"), moved).otherwise(text)
+    return F.regexp_replace(F.regexp_replace(plain, r"(\.\d*?)0+$", "$1"), r"\.$", "")
 
 
 def surrogate_key(*cols: Column) -> Column:

@@ -12,8 +12,9 @@ from pyspark.sql import types as T
 
 # Amounts are summed as fixed-point decimals so that totals do not depend on
 # the order in which partitions are added up. Six places keep every amount the
-# data carries (cents, and a few with thousandths) exact.
-MONEY_TYPE = T.DecimalType(18, 6)
+# data carries (cents, and a few with thousandths) exact; 22 digits before the
+# point hold any amount of money.
+MONEY_TYPE = T.DecimalType(28, 6)
 
 
 def round_half_even(col: Column | str, places: int) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cardrisk.session import ensure_checkpoint_dir
 
 
-def fraud_ring_components(stg: DataFrame, max_rounds: int = 100) -> DataFrame:
+def fraud_ring_components(stg: DataFrame) -> DataFrame:
     """(customer_id, component_id, component_customers, component_merchants)."""
     spark = stg.sparkSession
     ensure_checkpoint_dir(spark)
@@ -30,7 +30,7 @@ def fraud_ring_components(stg: DataFrame, max_rounds: int = 100) -> DataFrame:
         .checkpoint(eager=True)
     )
     labels = edges.select("c").distinct().withColumn("label", F.col("c")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         merchant_label = edges.join(labels, "c").groupBy("m").agg(F.min("label").alias("mlabel"))
         hop = edges.join(merchant_label, "m").groupBy("c").agg(F.min("mlabel").alias("label"))
         target = hop.select(F.col("c").alias("_t"), F.col("label").alias("_tl"))
@@ -42,8 +42,6 @@ def fraud_ring_components(stg: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = new
         if changed.isEmpty():
             break
-    else:
-        raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
     sizes = edges.join(labels, "c").groupBy("label").agg(
         F.count_distinct("c").alias("component_customers"),
         F.count_distinct("m").alias("component_merchants"),

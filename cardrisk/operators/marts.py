@@ -59,9 +59,12 @@ def _flatten(groups: DataFrame, keys: list[str]) -> DataFrame:
 def _with_percentiles(stg: DataFrame, groups: DataFrame, keys: list[str], **specs) -> DataFrame:
     """Join exact amount percentiles, computed in their own aggregation, to
     groups keyed by ``_key(keys)``. Kept apart from distinct counts: combined,
-    Spark would keep a percentile buffer for every (group, distinct value) pair."""
-    aggs = [M.amount_percentiles(ps, where).alias(name) for name, (ps, where) in specs.items()]
-    return groups.join(stg.groupBy(_key(keys)).agg(*aggs), "_k", "left")
+    Spark would keep a percentile buffer for every (group, distinct value) pair.
+    Equal amounts are counted first, so a large group is spread over many tasks."""
+    counts = [M.n_where(F.lit(True) if where is None else where).alias(f"_n_{name}") for name, (_, where) in specs.items()]
+    amounts = stg.groupBy(_key(keys), "amount").agg(*counts)
+    aggs = [F.percentile("amount", [float(p) for p in ps], F.col(f"_n_{name}")).alias(name) for name, (ps, _) in specs.items()]
+    return groups.join(amounts.groupBy("_k").agg(*aggs), "_k", "left")
 
 
 def daily_state_metrics(stg: DataFrame, ordered: bool = False) -> DataFrame:

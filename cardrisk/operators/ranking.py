@@ -85,34 +85,11 @@ def small_row_number(order: list[Column], partition: list[str] | None = None) ->
     return F.row_number().over(w).cast("long")
 
 
-# Up to this many rows a single task sorts and numbers a table quickly.
-SINGLE_TASK_LIMIT = 1_000_000
-
-
 def whole_table_ranks(df: DataFrame, ranks: dict[str, list[Column]],
-                      running_sums: dict[str, str] | None = None,
-                      single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+                      running_sums: dict[str, str] | None = None) -> DataFrame:
     """Add one row-number column per entry of ``ranks`` (name -> total order),
     and the ``running_sums`` (output -> numeric input, as doubles) in the
-    order of the first rank.
-
-    The input (a table of groups) is materialized once in the shared folder
-    and its size checked: a table within ``single_task_limit`` rows is
-    numbered with plain windows; a larger one with ``global_row_number``,
-    which never gathers it into one task.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    sums = dict(running_sums or {})
-    if df.count() <= single_task_limit:
-        for i, (name, order) in enumerate(ranks.items()):
-            w = Window.orderBy(*order)
-            df = df.withColumn(name, F.row_number().over(w).cast("long"))
-            if i == 0:
-                upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-                for out, src in sums.items():
-                    df = df.withColumn(out, F.sum(F.col(src).cast("double")).over(upto))
-        return df
+    order of the first rank. No order gathers the table in one task."""
     for i, (name, order) in enumerate(ranks.items()):
-        df = global_row_number(df, order, name, running_sums=sums if i == 0 else None)
+        df = global_row_number(df, order, name, running_sums=running_sums if i == 0 else None)
     return df

@@ -6,7 +6,7 @@ customer's whole history into a single window partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -37,12 +37,16 @@ def customer_velocity_24h(stg: DataFrame) -> DataFrame:
     copies = rows.select(
         "*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_shift")
     ).withColumn("_bucket", F.col("_day") + F.col("_shift"))
-    w = Window.partitionBy("customer_id", "_bucket").orderBy("_s").rangeBetween(-DAY, 0)
+    # The total so far less the total up to 24 hours ago: both only grow, so the work is linear.
+    order = Window.partitionBy("customer_id", "_bucket").orderBy("_s")
+    so_far = order.rangeBetween(Window.unboundedPreceding, 0)
+    earlier = order.rangeBetween(Window.unboundedPreceding, -DAY - 1)
+
+    def last_day(total: Column) -> Column:
+        return F.coalesce(total.over(so_far), F.lit(0)) - F.coalesce(total.over(earlier), F.lit(0))
+
     counted = copies.select(
-        "*",
-        F.count(F.lit(1)).over(w).alias("_n"),
-        F.sum(money("amount")).over(w).alias("_amt"),
-    )
+        "*", last_day(F.count(F.lit(1))).alias("_n"), last_day(F.sum(money("amount"))).alias("_amt"))
     # Frames in bucket b also see the shifted copies of day b-1 (as sources);
     # only unshifted rows are reported.
     return counted.filter(F.col("_shift") == 0).select(

@@ -21,7 +21,7 @@ from cardrisk.sources.tables import (
     raw_table,
     read_raw_transactions,
     read_states,
-    spread_small_input,
+    is_folder,
 )
 from cardrisk.streaming import jobs as streams
 
@@ -47,7 +47,7 @@ def states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small_input(spark.read.parquet(_path(data_dir, LINES)))
+    return spark.read.parquet(_path(data_dir, LINES))
 
 
 def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -307,7 +307,7 @@ def quality_report(spark, data_dir):
 def end_to_end_refresh_from_exports(spark, data_dir):
     root = new_run_root(spark)
     loads.load_exports(export_lines(spark, data_dir), root)
-    raw_all = spread_small_input(raw_table(spark, [_path(data_dir, RAW)], root, loads.RAW_TABLE))
+    raw_all = raw_table(spark, [_path(data_dir, RAW)], root, loads.RAW_TABLE)
     written = refresh.full_refresh(spark, raw_all, root)
     tables = {name: spark.read.parquet(path) for name, path in written.items()}
     stg = tables.pop("staging_transactions")
@@ -337,32 +337,35 @@ def incremental_customer_profile_merge(spark, data_dir):
 
 # Streaming.
 
-def _raw_stream(data_dir: str) -> streams.StreamSource:
-    return streams.StreamSource(data_dir, pattern=f"{RAW}.parquet")
+def _stream_of(spark: SparkSession, data_dir: str, table: str) -> streams.StreamSource:
+    """A table as a stream of files: its part files, or the one file that holds it."""
+    path = _path(data_dir, table)
+    return streams.StreamSource(path, pattern="*.parquet") if is_folder(spark, path) else streams.StreamSource(
+        data_dir, pattern=f"{table}.parquet")
 
 
 def streaming_staging(spark, data_dir):
-    return streams.stream_staging(spark, _raw_stream(data_dir), new_run_root(spark))
+    return streams.stream_staging(spark, _stream_of(spark, data_dir, RAW), new_run_root(spark))
 
 
 def streaming_daily_state_counts(spark, data_dir):
-    return streams.stream_daily_state_counts(spark, _raw_stream(data_dir), new_run_root(spark))
+    return streams.stream_daily_state_counts(spark, _stream_of(spark, data_dir, RAW), new_run_root(spark))
 
 
 def streaming_hourly_fraud_counts(spark, data_dir):
-    return streams.stream_hourly_fraud_counts(spark, _raw_stream(data_dir), new_run_root(spark))
+    return streams.stream_hourly_fraud_counts(spark, _stream_of(spark, data_dir, RAW), new_run_root(spark))
 
 
 def streaming_suspicious_merchants(spark, data_dir):
-    return streams.stream_suspicious_merchants(spark, _raw_stream(data_dir), new_run_root(spark))
+    return streams.stream_suspicious_merchants(spark, _stream_of(spark, data_dir, RAW), new_run_root(spark))
 
 
 def streaming_windowed_counts_with_lateness(spark, data_dir):
-    return streams.stream_hourly_counts_with_lateness(spark, _raw_stream(data_dir), new_run_root(spark))
+    return streams.stream_hourly_counts_with_lateness(spark, _stream_of(spark, data_dir, RAW), new_run_root(spark))
 
 
 def streaming_export_load(spark, data_dir):
-    source = streams.StreamSource(data_dir, pattern=f"{LINES}.parquet")
+    source = _stream_of(spark, data_dir, LINES)
     rows = streams.stream_export_load(spark, source, new_run_root(spark))
     return rows.select(
         "file_name", "line_number", "transaction_time", "merch", "amount", "name_1", "name_2", "us_state",

@@ -34,7 +34,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def new_run_id() -> str:
     """A unique id that sorts by start time, for snapshot and attempt folders."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:10]
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:10]}"
 
 
 def new_run_root(spark: SparkSession, prefix: str = "cardrisk") -> str:

@@ -55,7 +55,7 @@ def _fields(line: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), F.lit(1))
 
     def unquote(x: Column) -> Column:
-        inner = F.regexp_replace(F.substring(x, 2, 1_000_000), r'"\z', "")
+        inner = F.regexp_replace(F.substring(x, F.lit(2), F.length(x)), r'"\z', "")
         v = F.when(x.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(x)
         return F.when(v == "", F.lit(None).cast("string")).otherwise(v)
 
@@ -76,7 +76,7 @@ def parse_export_lines(lines: DataFrame) -> ParsedExports:
     )
     # Per file, once: the header text, its field count and where each raw
     # column sits in it (0 when absent).
-    header_names = F.split(F.col("_text"), ",")
+    header_names = _fields(F.col("_text"))
     headers = cleaned.filter(F.col("line_number") == 1).select(
         F.col("file_name").alias("_hfile"),
         F.col("_text").alias("_header"),

@@ -22,23 +22,13 @@ from cardrisk.session import new_run_id
 SUCCESS = "_SUCCESS"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that splits into fewer partitions than the cluster has
-    task slots (one small file, one row group) over all slots. A large input
-    already has many splits and is returned unchanged, without a shuffle."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_raw_transactions(spark: SparkSession, *paths: str) -> DataFrame:
     """Scan raw transaction Parquet files with the fixed 18-column schema.
 
     Columns are bound by name and cast to the raw types, so files written with
     narrower integer types still read the same way.
     """
-    df = spread_small_input(spark.read.parquet(*paths))
+    df = spark.read.parquet(*paths)
     present = set(df.columns)
     return df.select(
         *[
@@ -63,6 +53,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath, jvm
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, jpath, _ = _fs(spark, path)
     if not fs.exists(jpath):

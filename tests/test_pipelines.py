@@ -2,6 +2,7 @@
 against batch recomputation, brute force or their stated bounds."""
 
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from brute import components
 from cardrisk.operators import graph, marts, models, sketches
@@ -113,8 +114,9 @@ def test_distributed_ranks_match_single_task(spark, data_root):
     g = stg.filter(F.col("merchant_name").isNotNull()).groupBy("merchant_name").agg(
         F.coalesce(F.sum(F.col("amount").cast("decimal(18,6)")), F.lit(0)).alias("t"))
     order = {"rk": [F.col("t").desc(), F.col("merchant_name").asc()]}
-    small = whole_table_ranks(g, order, running_sums={"run": "t"}).toPandas()
-    big = whole_table_ranks(g.repartition(5), order, running_sums={"run": "t"}, single_task_limit=0).toPandas()
+    w = Window.orderBy(*order["rk"])
+    small = g.select("*", F.row_number().over(w).alias("rk"), F.sum("t").over(w).cast("double").alias("run")).toPandas()
+    big = whole_table_ranks(g.repartition(5), order, running_sums={"run": "t"}).toPandas()
     a = small.sort_values("rk").reset_index(drop=True)
     b = big.sort_values("rk").reset_index(drop=True)
     assert list(a.merchant_name) == list(b.merchant_name) and list(a.rk) == list(range(1, len(a) + 1))
