@@ -59,7 +59,7 @@ def document_frequencies(texts: DataFrame, features: Features) -> tuple[np.ndarr
     return found, int(found[0])
 
 
-def fit_language_model(training: DataFrame, *, per_language: int = 1500, epochs: int = 2, l1: float = 0.05,
+def fit_language_model(training: DataFrame, *, per_language: int = 500, epochs: int = 3, l1: float = 0.05,
                        l2: float = 0.1, features: Features | None = None) -> LanguageModel | None:
     """Learn from ``training`` (doc_id, text, lang). Rows without text or language are passed over.
 

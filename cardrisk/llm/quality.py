@@ -33,7 +33,7 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(total[:, 0] / np.maximum(count, 1) + self.bias, -40, 40)))
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, *, per_class: int = 3000, dim: int = 12, epochs: int = 5,
+def fit_quality_model(docs: DataFrame, labels: DataFrame, *, per_class: int = 1000, dim: int = 12, epochs: int = 5,
                       rate: float = 0.5, features: Features | None = None) -> QualityModel:
     """Learn from ``labels`` (doc_id, quality 0 or 1) and the texts of ``docs`` (doc_id, text).
 

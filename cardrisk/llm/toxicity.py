@@ -28,23 +28,25 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ToxicityChain:
-    """``weights``: a column per category; ``links[i]``: bias, then weights on the earlier probabilities."""
+    """``weights``: a column per category; ``links[i]``: bias, then weights on the earlier probabilities;
+    ``priors``: what the results' log odds gain to undo the uneven drawing of the sample."""
 
     features: Features
     categories: list[str]
     weights: np.ndarray
     links: list[np.ndarray]
+    priors: np.ndarray
 
     def probabilities(self, texts: list[str | None]) -> np.ndarray:
         total = np.array([self.weights[b].sum(axis=0, dtype=np.float64) for b, _ in self.features.counts(texts)])
-        p = np.zeros((len(texts), len(self.categories)))
+        odds = np.zeros((len(texts), len(self.categories)))
         for k, link in enumerate(self.links):
-            p[:, k] = _sigmoid(total[:, k] + link[0] + p[:, :k] @ link[1:])
-        return p
+            odds[:, k] = total[:, k] + link[0] + _sigmoid(odds[:, :k]) @ link[1:]
+        return _sigmoid(odds + self.priors)
 
 
-def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: list[str], *, per_class: int = 1500, folds: int = 2,
-                       epochs: int = 2, alpha: float = 0.15, l1: float = 1.0, features: Features | None = None) -> ToxicityChain:
+def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: list[str], *, per_class: int = 800, folds: int = 2,
+                       epochs: int = 3, alpha: float = 0.15, l1: float = 1.0, features: Features | None = None) -> ToxicityChain:
     """Learn from ``labels`` (doc_id, a column of 0 or 1 per category) and the texts of ``docs``.
 
     ``per_class`` bounds the labelled documents drawn of each combination of categories.
@@ -58,7 +60,7 @@ def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: list[str]
     known = known.select("doc_id", F.concat(*[F.col(c).cast("int").cast("string") for c in categories]).alias("combination"))
     drawn, shares = draw_ids(known, "combination", per_class)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")  # bounded by per_class
-    sample = collect_sample(texts, "combination", shares, features) if shares else None
+    sample = collect_sample(texts, "combination", shares, features, counted=False) if shares else None
     held = _telling(sample.docs, size) if sample else []
     truth = np.array([[int(x) for x in c] for c in sample.classes])[sample.labels] if sample else np.zeros((0, len(categories)), int)
     weights, links = np.zeros((size, len(categories)), np.float32), []
@@ -85,7 +87,10 @@ def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: list[str]
         links.append(link)
         earlier = np.column_stack([earlier, ahead])
     weights[0] = 0
-    return ToxicityChain(features, list(categories), weights, links)
+    # A drawn document stands for 1 / share documents of its combination.
+    stands_for = 1 / sample.drawn[sample.labels] if sample else np.zeros(0)
+    priors = np.array([np.log(stands_for[y == 1].mean() / stands_for[y == 0].mean()) if 0 < y.sum() < len(y) else 0.0 for y in truth.T])
+    return ToxicityChain(features, list(categories), weights, links, priors)
 
 
 def _telling(docs: list[tuple[np.ndarray, np.ndarray]], size: int) -> list[np.ndarray]:

@@ -45,12 +45,13 @@ def draw_ids(labelled: DataFrame, label: str, per_class: int) -> tuple[DataFrame
     return labelled.filter(keep), shares
 
 
-def collect_sample(texts: DataFrame, label: str, shares: dict, features: Features) -> Sample:
-    """Features of the drawn rows (columns ``doc_id``, ``label``, ``text``), in order of id."""
+def collect_sample(texts: DataFrame, label: str, shares: dict, features: Features, counted: bool = True) -> Sample:
+    """Features of the drawn rows (columns ``doc_id``, ``label``, ``text``), in order of id. Without
+    ``counted`` only the buckets are gathered, and every count is 1."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            found = [(b.astype(np.int32).tobytes(), n.astype(np.int32).tobytes()) for b, n in features.counts(pdf["text"])]
+            found = [(b.astype(np.int32).tobytes(), n.astype(np.int32).tobytes() if counted else b"") for b, n in features.counts(pdf["text"])]
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "label": pdf["label"],
                                 "b": [x[0] for x in found], "n": [x[1] for x in found]})
 
@@ -59,7 +60,10 @@ def collect_sample(texts: DataFrame, label: str, shares: dict, features: Feature
     got.sort(key=lambda r: (r["doc_id"], r["label"]))
     classes = sorted(shares)
     number = {str(c): i for i, c in enumerate(classes)}
-    return Sample([(np.frombuffer(r["b"], np.int32), np.frombuffer(r["n"], np.int32)) for r in got],
+    one = np.ones(1 << features.bits, dtype=np.int32)
+    docs = [(b, np.frombuffer(r["n"], np.int32) if counted else one[: len(b)])
+            for r in got for b in (np.frombuffer(r["b"], np.int32),)]
+    return Sample(docs,
                   np.array([number[r["label"]] for r in got], dtype=np.int64), classes,
                   np.array([shares[c] for c in classes]))
 
