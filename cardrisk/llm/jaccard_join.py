@@ -1,10 +1,12 @@
 """Similarity join on word shingles with PartEnum signatures.
 
 Sets of like size that are similar enough differ in at most ``k`` items. The
-item domain is partitioned so finely that, in some partition, they differ in one
-item at most; that partition is cut in three, and each subset of two of its
-parts gives a signature. One of these the two sets must share, so sets without a
-common signature need no comparison.
+item domain is partitioned, each partition is cut in two, and every subset of one
+half gives a signature. Of ``m`` halves the two sets have ``m - k`` or more in
+common. If both list their halves in the same order, one of these is among the
+first ``k + 1`` of either, so only those are kept. The order puts full halves first:
+they say most about a set, and hardly any unrelated set shares them. Sets without
+a common signature need no comparison.
 
 Equal sets count as one. Sets linked by signatures form candidate groups, whose
 texts are then compared exactly. Groups of any size are cut into blocks, and each
@@ -32,29 +34,39 @@ _HELD = 1 << 20
 _BLOCK = 1 << 20
 
 
-def bands(size: int, percent: int) -> list[tuple[int, int]]:
-    """The size bands in which a set of ``size`` items meets its partners, as (band number, largest
-    difference ``k``): its own band, and the next for larger partners."""
-    number, low = 0, 1
-    while (high := low * 100 // percent) < size:
-        number, low = number + 1, high + 1
-    above = (high + 1) * 100 // percent
-    return [(number + i, 2 * top * (100 - percent) // (100 + percent)) for i, top in enumerate((high, above))]
+def bands(size: int, percent: int) -> list[tuple[int, int, int]]:
+    """The size bands in which a set of ``size`` items meets its partners, as (band number, parts of
+    the domain, largest difference from a partner there): its own band, and the next if partners reach it."""
 
+    def top(low: int) -> int:
+        return max(low * 100 // percent, low * 8 // 5)
 
-def signatures(items: np.ndarray, size_bands: list[tuple[int, int]]) -> np.ndarray:
+    number, low = 0, 1
+    while top(low) < size:
+        number, low = number + 1, top(low) + 1
+    found, largest = [], size * 100 // percent
+    for band, start in ((number, low), (number + 1, top(low) + 1)):
+        if start <= max(size, largest):
+            most = 2 * top(start) * (100 - percent) // (100 + percent)
+            k = (size + min(largest, top(start))) * (100 - percent) // (100 + percent)
+            found.append((band, 2 * (most * 3 // 5 + 1), k))
+    return found
+
+
+def signatures(items: np.ndarray, size_bands: list[tuple[int, int, int]]) -> np.ndarray:
     """PartEnum signatures of a set of hashes."""
     found = []
-    for band, k in size_bands:
+    for band, parts, k in size_bands:
         if k == 0:  # only equal sets are similar enough
             continue
-        first = k // 2 + 1
-        sums = np.zeros(3 * first, dtype=np.uint64)
-        np.add.at(sums, (items % np.uint64(3 * first)).astype(np.int64), mix(items))
-        sums = sums.reshape(first, 3)
-        pairs = sums + np.roll(sums, 1, axis=1)
-        salt = np.arange(3 * first, dtype=np.uint64).reshape(first, 3) + np.uint64(band << 40)
-        found.append(mix(pairs + mix(salt)).ravel())
+        mixed = mix(items)
+        part = (mixed % np.uint64(parts)).astype(np.int64)
+        sums = np.zeros(parts, dtype=np.uint64)
+        np.add.at(sums, part, mix(mixed))
+        every = mix(sums + mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)))
+        # The fullest parts come first, in an order that all sets share.
+        order = np.lexsort((every, -np.minimum(np.bincount(part, minlength=parts), 15)))
+        found.append(every[order[: k + 1]])
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
