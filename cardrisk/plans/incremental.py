@@ -50,27 +50,15 @@ def _merged_view(spark: SparkSession, root: str, name: str, keys: list[str]) ->
     return layers.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", VERSION)
 
 
-# Above this many touched dates the raw scan is not narrowed by date.
-MAX_PRUNED_DATES = 400
-
-
-def date_state_prefilter(touched: DataFrame) -> Column | None:
-    """A raw-table filter that Parquet can push down, keeping every raw row of
-    the touched (transaction_date, state) groups: time texts starting with a
-    touched date, and exact touched state codes. The touched dates and states
-    are bounded by the calendar and the state list; when a touched key is
-    NULL, that part of the filter is left out."""
-    dates = [r[0] for r in touched.select("transaction_date").distinct().limit(MAX_PRUNED_DATES + 1).collect()]
-    states = [r[0] for r in touched.select("state").distinct().limit(1000).collect()]
-    cond = None
-    if dates and None not in dates and len(dates) <= MAX_PRUNED_DATES:
-        for d in dates:
-            c = F.col("transaction_time").startswith(d.isoformat())
-            cond = c if cond is None else cond | c
-    if states and None not in states and len(states) < 1000:
-        c = F.col("us_state").isin(*states)
-        cond = c if cond is None else cond & c
-    return cond
+def touched_time_range(touched: DataFrame) -> Column | None:
+    """A raw-table filter that Parquet can push down: the time texts from the first
+    to the last touched date. Rows whose time does not parse have no date and can hold
+    any text, so there is no filter if one of them is touched."""
+    r = touched.agg(F.min("transaction_date").alias("first"), F.date_add(F.max("transaction_date"), 1).alias("end"),
+                    F.count_if(F.col("transaction_date").isNull()).alias("undated")).first()
+    if r["first"] is None or r["undated"]:
+        return None
+    return (F.col("transaction_time") >= r["first"].isoformat()) & (F.col("transaction_time") < r["end"].isoformat())
 
 
 def merge_into_mart(spark: SparkSession, base_raw: DataFrame, lines: DataFrame, root: str, name: str,
@@ -102,7 +90,7 @@ def merge_daily_state(spark: SparkSession, base_raw: DataFrame, lines: DataFrame
     """daily_state_metrics over base and newly loaded rows, rewriting only touched date-state rows."""
     return merge_into_mart(
         spark, base_raw, lines, root, "daily_state_metrics", ["transaction_date", "state"],
-        marts.daily_state_metrics, prefilter=date_state_prefilter,
+        marts.daily_state_metrics, prefilter=touched_time_range,
     )
 
 

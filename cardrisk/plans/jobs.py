@@ -98,6 +98,10 @@ def load_transaction_exports(spark, data_dir):
     return loads.loaded_rows(spark, report)
 
 
+def export_load_audit(spark, data_dir):
+    return loads.load_audit(export_lines(spark, data_dir), [_path(data_dir, RAW)], new_run_root(spark))
+
+
 # Reports over staging.
 
 def global_fraud_baseline(spark, data_dir):

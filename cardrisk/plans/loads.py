@@ -1,4 +1,4 @@
-"""Loading export files into the raw transaction table, exactly once per batch."""
+"""Loading export files into the raw transaction table, exactly once per line."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.sources.exports import batch_id_of, parse_export_lines, split_judged
-from cardrisk.sources.tables import append_batch, committed_batches
+from cardrisk.sources.tables import append_batch, committed_batches, read_appended
 
 RAW_TABLE = "raw_transactions"
 QUARANTINE_TABLE = "raw_quarantine"
@@ -23,20 +23,29 @@ class LoadReport:
     appended: bool
 
 
+def _not_loaded(lines: DataFrame, root: str, table: str) -> DataFrame:
+    """``lines`` without those that earlier batches put into ``table``."""
+    before = read_appended(lines.sparkSession, root, table)
+    if before is None:
+        return lines
+    same_files = before.join(lines.select("file_name").distinct(), "file_name", "left_semi")
+    return lines.join(same_files.select("file_name", "line_number"), ["file_name", "line_number"], "left_anti")
+
+
 def load_exports(lines: DataFrame, root: str, batch_id: str | None = None) -> LoadReport:
     """Parse export lines and append the accepted rows to the raw table under
     ``root`` (range-partitioned and sorted by time and merchant for file
-    skipping), and malformed lines to the quarantine table. A batch that was
-    committed before is not appended again, so a rerun after a stop loads
-    each line once."""
+    skipping), and malformed lines to the quarantine table. Lines are known by
+    file name and line number: a rerun after a stop, a load that repeats files of
+    an earlier one, and a file that has grown all add only what is new."""
     batch_id = batch_id or batch_id_of(lines)
     judged = parse_export_lines(lines).judged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parsed = split_judged(judged)
         rows_path, wrote_rows = append_batch(
-            parsed.rows, root, RAW_TABLE, batch_id, sort_by=["transaction_time", "merch"]
+            _not_loaded(parsed.rows, root, RAW_TABLE), root, RAW_TABLE, batch_id, sort_by=["transaction_time", "merch"]
         )
-        q_path, _ = append_batch(parsed.quarantine, root, QUARANTINE_TABLE, batch_id)
+        q_path, _ = append_batch(_not_loaded(parsed.quarantine, root, QUARANTINE_TABLE), root, QUARANTINE_TABLE, batch_id)
     finally:
         judged.unpersist()
     return LoadReport(batch_id, rows_path, q_path, wrote_rows)
@@ -52,6 +61,21 @@ def raw_row_count(spark: SparkSession, base_paths: list[str], root: str) -> int:
     return total
 
 
+def load_audit(lines: DataFrame, base_paths: list[str], root: str) -> DataFrame:
+    """Load export lines and report, per file, how many were skipped (header, blank lines, repeated
+    headers), loaded and set aside, with the raw table's row count after the load."""
+    load_exports(lines, root)
+    judged = parse_export_lines(lines).judged.select(
+        "file_name", F.lit(0).alias("lines"), F.col("_reason").isNull().cast("int").alias("loaded"),
+        F.col("_reason").isNotNull().cast("int").alias("malformed"))
+    every = lines.select("file_name", F.lit(1).alias("lines"), F.lit(0).alias("loaded"), F.lit(0).alias("malformed"))
+    found = every.unionByName(judged).groupBy("file_name").agg(*[F.sum(c).alias(c) for c in ("lines", "loaded", "malformed")])
+    return found.select(
+        "file_name", (F.col("lines") - F.col("loaded") - F.col("malformed")).alias("skipped_lines"),
+        F.col("loaded").alias("loaded_rows"), F.col("malformed").alias("malformed_lines"),
+        F.lit(raw_row_count(lines.sparkSession, base_paths, root)).cast("long").alias("total_rows"))
+
+
 def loaded_rows(spark: SparkSession, report: LoadReport) -> DataFrame:
     """The rows that a load put into the raw table."""
     return spark.read.parquet(report.rows_path)

@@ -135,10 +135,10 @@ def split_judged(judged: DataFrame) -> ParsedExports:
 
 
 def batch_id_of(lines: DataFrame) -> str:
-    """A deterministic id for a set of export files: the file count and an
-    order-independent hash of their names (one small aggregation)."""
-    names = lines.select("file_name").distinct()
-    r = names.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("file_name")).alias("h")).first()
+    """A deterministic id for a set of export lines: their count and an
+    order-independent hash of their places (one small aggregation)."""
+    place = F.xxhash64("file_name", F.col("line_number").cast("long"))
+    r = lines.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(place).alias("h")).first()
     h = (r["h"] or 0) & 0xFFFFFFFFFFFFFFFF
     return f"{r['n']}-{h:016x}"
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from brute import parse_exports
 from cardrisk.plans import loads
 from cardrisk.sources.exports import LINE_SCHEMA, parse_export_lines
-from cardrisk.sources.tables import committed_batches
+from cardrisk.sources.tables import append_batch, committed_batches, read_appended
 
 # Made-up export lines exercising the parsing rules.
 HEADER_A = "merch,amount,transaction_time,name_1,name_2,post_code,street,target"
@@ -70,6 +70,35 @@ def test_load_appends_each_batch_once(spark, data_root, scratch):
     assert stored.agg(F.count_distinct("file_name", "line_number")).first()[0] == n
 
 
+def test_overlapping_and_grown_loads_add_only_new_lines(spark, scratch):
+    lines = spark.createDataFrame(EDGE_LINES, LINE_SCHEMA)
+    loads.load_exports(lines.filter("file_name = 'a.csv' and line_number <= 6"), scratch)
+    loads.load_exports(lines.filter("file_name = 'a.csv'"), scratch)
+    loads.load_exports(lines, scratch)
+    want_rows, want_bad = parse_exports(EDGE_LINES)
+    stored = [read_appended(spark, scratch, t).select("file_name", "line_number").collect() for t in (loads.RAW_TABLE, loads.QUARANTINE_TABLE)]
+    assert sorted(map(tuple, stored[0])) == sorted((r["file_name"], r["line_number"]) for r in want_rows)
+    assert sorted(map(tuple, stored[1])) == sorted(want_bad)
+
+
+def test_stopped_load_is_completed_by_a_rerun(spark, scratch, monkeypatch):
+    lines = spark.createDataFrame(EDGE_LINES, LINE_SCHEMA)
+
+    def stop_before_quarantine(df, root, name, *args, **kwargs):
+        if name == loads.QUARANTINE_TABLE:
+            raise RuntimeError("stopped")
+        return append_batch(df, root, name, *args, **kwargs)
+
+    with monkeypatch.context() as m:
+        m.setattr(loads, "append_batch", stop_before_quarantine)
+        with pytest.raises(RuntimeError, match="stopped"):
+            loads.load_exports(lines, scratch)
+    for _ in range(2):  # a further run changes nothing
+        audit = {r.file_name: tuple(r)[1:] for r in loads.load_audit(lines, [], scratch).collect()}
+        assert audit == {"a.csv": (3, 3, 4, 4), "b.csv": (1, 1, 1, 4)}
+    assert read_appended(spark, scratch, loads.QUARANTINE_TABLE).count() == 5
+
+
 def test_csv_files_read_like_lines(spark, scratch):
     import os
 
