@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cardrisk.functions import epoch_seconds, money, pct
+from cardrisk.functions import epoch_seconds, money, parse_transaction_time, pct
 from cardrisk.functions import round_half_even as rnd
 from cardrisk.operators import measures as M
 from cardrisk.operators.sql_parts import pct as _pct
@@ -148,3 +148,38 @@ SELECT c.customer_id, c.customer_full_name, c.t0 AS first_transaction_time, c.tf
               AND s.transaction_time < c.tf) AS BIGINT) AS transactions_before,
        CAST(c.nf AS BIGINT) AS fraud_transactions
 FROM c""")
+
+
+def merchant_category_drift(feed: DataFrame, least_records: int = 10, least_drift: float = 0.5) -> DataFrame:
+    """Months in which a merchant sells in other categories than in all its earlier months, a sign that
+    its name passed to another business.
+
+    ``drift`` is 0 for the same mix of categories and 1 for none in common. Both sides need
+    ``least_records`` records. Counts are summed per merchant, month and category first.
+    """
+    month = F.trunc(parse_transaction_time("transaction_time"), "month").alias("month_start")
+    records = feed.select("merch", month, F.lower(F.trim("cat_id")).alias("category")).dropna()
+    counts = records.groupBy("merch", "month_start", "category").agg(F.count(F.lit(1)).alias("n"))
+    so_far = Window.partitionBy("merch", "category").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
+    counts = counts.withColumn("total", F.sum("n").over(so_far))
+    # Totals only grow, so the largest one seen before a month is that of its most frequent earlier category.
+    months = counts.groupBy("merch", "month_start").agg(
+        F.sum("n").alias("transactions"), F.min(F.struct(-F.col("n"), "category")).alias("top"),
+        F.min(F.struct(-F.col("total"), "category")).alias("top_so_far"))
+    before = Window.partitionBy("merch").orderBy("month_start").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select(
+        "merch", "month_start", "transactions", F.sum("transactions").over(before).alias("earlier_transactions"),
+        F.col("top.category").alias("top_category"), F.min("top_so_far").over(before)["category"].alias("earlier_top_category"))
+    months = months.filter((F.col("transactions") >= least_records) & (F.col("earlier_transactions") >= least_records))
+
+    def times(a, b):
+        return a.cast("decimal(18,0)") * b.cast("decimal(18,0)")
+
+    # Shares are compared as whole numbers, over the common denominator transactions * earlier_transactions.
+    common = F.least(times(F.col("n"), F.col("earlier_transactions")), times(F.col("total") - F.col("n"), F.col("transactions")))
+    keys = months.columns
+    found = months.join(counts, ["merch", "month_start"]).groupBy(*keys).agg(F.sum(common).alias("common"))
+    whole = times(F.col("transactions"), F.col("earlier_transactions"))
+    drift = (whole - F.col("common")).cast("double") / whole.cast("double")
+    return found.withColumn("drift", drift).filter(F.col("drift") >= least_drift).select(
+        "merch", "month_start", "transactions", "earlier_transactions", "drift", "top_category", "earlier_top_category")

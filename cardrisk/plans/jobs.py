@@ -1,7 +1,7 @@
 """One job per report, each taking ``(spark, data_dir)``.
 
 ``data_dir`` holds the source tables as Parquet: ``card_transactions``
-(raw transactions), ``export_lines`` (export files still to load) and
+(raw transactions), ``export_lines`` (export files still to load), ``card_feed`` (live records) and
 ``us_states`` (the state dimension). Jobs that write tables put them in a
 fresh folder under the session's shared folder (``spark.checkpoint.dir``)
 and return what they wrote, read back.
@@ -192,6 +192,10 @@ def customer_risk_tier_by_state(spark, data_dir):
     return reports.customer_risk_tier_by_state(staged(spark, data_dir))
 
 
+def merchant_category_drift(spark, data_dir):
+    return timelines.merchant_category_drift(spark.read.parquet(_path(data_dir, "card_feed")))
+
+
 def customer_velocity_24h(spark, data_dir):
     return timelines.customer_velocity_24h(staged(spark, data_dir))
 
