@@ -110,10 +110,13 @@ def _anchor_rows(docs: DataFrame, least: int) -> DataFrame:
             anchor, around = rows[:, 0].view(np.int64), np.ascontiguousarray(rows[:, 1]).view(np.int64)
             start, end = rows[:, 2].astype(np.int64), rows[:, 3].astype(np.int64)
             order = np.lexsort((start, doc, around))
+            keep = np.ones(len(order), dtype=bool)
+            keep[order[1:]] = around[order[1:]] != around[order[:-1]]
+            # A row that is there twice has the same place twice, which is no repeat of itself.
+            first = order[np.maximum.accumulate(np.where(keep[order], np.arange(len(order)), 0))]
             again = np.zeros(len(order), dtype=bool)
-            again[order[1:]] = around[order[1:]] == around[order[:-1]]
+            again[order] = (doc[order] != doc[first]) | (start[order] != start[first])
             d, s, e = _merged(doc[again], start[again], end[again])
-            keep = ~again
             return pd.DataFrame({
                 "anchor": np.concatenate([anchor[keep], mix((d + s).view(np.uint64)).view(np.int64)]),
                 "around": np.concatenate([around[keep], np.zeros(len(d), np.int64)]),
@@ -139,8 +142,10 @@ def _anchor_rows(docs: DataFrame, least: int) -> DataFrame:
 
 def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """From rows sorted by (anchor, around, doc_id, start): surroundings that occurred before become spans to
-    remove (``anchor`` null); the first of each kind, if the anchor has several kinds, are handed on for comparison."""
+    remove (``anchor`` null); the first of each kind, if the anchor has several kinds, are handed on for comparison.
+    The place of the first may come again, from equal rows, and is then passed over."""
     last_anchor = last_around = None
+    last_place = np.zeros((1, 2), np.int64)  # doc_id and start of the last first
     waiting: pd.DataFrame | None = None  # the first of the last anchor, while no second kind has come
     for pdf in batches:
         ready = pdf["end"] < 0
@@ -150,7 +155,10 @@ def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             anchor, around = pdf["anchor"].to_numpy(), pdf["around"].to_numpy()
             new_anchor = np.concatenate([[anchor[0] != last_anchor], anchor[1:] != anchor[:-1]])
             first = new_anchor | np.concatenate([[around[0] != last_around], around[1:] != around[:-1]])
-            out.append(pdf[~first].assign(anchor=None))
+            places = np.concatenate([last_place, pdf[["doc_id", "start"]].to_numpy(np.int64)])
+            first_places = places[np.maximum.accumulate(np.where(first, np.arange(1, len(places)), 0))]
+            out.append(pdf[(places[1:] != first_places).any(axis=1)].assign(anchor=None))
+            last_place = first_places[-1:]
             firsts, alone = pdf[first], new_anchor[first]
             if waiting is not None and len(firsts):
                 if not alone[0]:
@@ -190,6 +198,7 @@ def _compare(least: int):
         for pdf in batches:
             if not len(pdf):
                 continue
+            pdf = pdf.drop_duplicates()  # from equal rows
             held.append(pdf)
             size += int(pdf["bytes"].map(len).sum())
             if size > _ARRAY_BYTES:
