@@ -5,7 +5,8 @@ are detected. Each distinct entity gets one surrogate, derived from a secret key
 that keeps its type, format, script and (for names) gender. Equal entities get
 equal surrogates in all texts, so references stay linked. Surrogates are checked
 against each other and against all real entities; where two collide, they are
-drawn again until all differ.
+drawn again until all differ. Each new draw is from a larger supply, as names and
+emails, and after some draws numbers too, get longer. Only IPv4 addresses cannot.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ SYLLABLES = {
     "cyrillic": ("бар", "вал", "гор", "дем", "зор", "кал", "лаз", "мир", "нов", "ор", "пет", "рад", "сав", "тар", "фед", "чер"),
 }
 
+#: Numbers are drawn again this often before they get longer.
+_SAME_LENGTH = 3
+
 
 def _kind(entity: Column) -> Column:
     return (F.when(entity.contains("@"), "email").when(entity.rlike(f"^(?:{IP})$"), "ip").when(entity.rlike(f"^(?:{CARD})$"), "card")
@@ -71,13 +75,16 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda s, v: s + v) % 10
 
 
-def _surrogate(entity: Column, kind: Column, seed: Column) -> Column:
+def _surrogate(entity: Column, kind: Column, seed: Column, attempt: int) -> Column:
+    letters = _same_format(F.lit("x" * attempt), F.concat(seed, F.lit("more")))
+    digits = _same_format(F.lit("0" * max(0, attempt - _SAME_LENGTH)), F.concat(seed, F.lit("more")))
     # Emails keep their top-level domain, phone numbers their country code, cards their first digit.
-    email = F.concat(_same_format(F.regexp_extract(entity, r"^(.*)(\.[A-Za-z]+)$", 1), seed), F.regexp_extract(entity, r"(\.[A-Za-z]+)$", 1))
+    local = _same_format(F.regexp_extract(entity, r"^(.*)(\.[A-Za-z]+)$", 1), seed)
+    email = F.concat(F.replace(local, F.lit("@"), F.concat(letters, F.lit("@"))), F.regexp_extract(entity, r"(\.[A-Za-z]+)$", 1))
     ip = F.array_join(F.transform(F.split(entity, r"\."), lambda _, i: (_draw(seed, i, 254) + 1).cast("string")), ".")
     country = F.regexp_extract(entity, r"^(\+\d{1,3}(?=[ .(-])|)", 1)
-    phone = F.concat(country, _same_format(F.substring(entity, F.length(country) + 1, F.length(entity)), seed))
-    body = F.concat(F.substring(entity, 1, 1), _same_format(F.substring(entity, F.lit(2), F.length(entity) - 2), seed))
+    phone = F.concat(country, _same_format(F.substring(entity, F.length(country) + 1, F.length(entity)), seed), digits)
+    body = F.concat(F.substring(entity, 1, 1), _same_format(F.substring(entity, F.lit(2), F.length(entity) - 2), seed), digits)
     zero = _luhn(F.concat(F.regexp_replace(body, r"\D", ""), F.lit("0")))
     valid = _luhn(F.regexp_replace(entity, r"\D", "")) == 0
     # A valid card number gets a valid surrogate, an invalid one an invalid surrogate.
@@ -89,7 +96,7 @@ def _surrogate(entity: Column, kind: Column, seed: Column) -> Column:
         def pick(words: tuple[str, ...], place: int) -> Column:
             return F.get(F.array(*[F.lit(w) for w in words]), _draw(seed, place, len(words)))
 
-        family = F.initcap(F.concat(*[pick(SYLLABLES[script], i) for i in range(4)]))
+        family = F.initcap(F.concat(*[pick(SYLLABLES[script], i) for i in range(100, 104 + attempt)]))
         first = F.when(male, pick(FIRST_NAMES[script, "male"], 9)).otherwise(pick(FIRST_NAMES[script, "female"], 9))
         return F.concat(title, F.when(names.contains(" "), F.concat(first, F.lit(" "))).otherwise(""), family)
 
@@ -105,7 +112,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     done, attempt = None, 0
     while True:
         seed = F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit(str(attempt)), "kind", "entity"), 256)
-        drawn = open_.withColumn("surrogate", _surrogate(F.col("entity"), F.col("kind"), seed))
+        drawn = open_.withColumn("surrogate", _surrogate(F.col("entity"), F.col("kind"), seed, attempt))
         # Of entities that draw the same, the first keeps it; one that is taken already is no one's.
         first = F.row_number().over(Window.partitionBy("surrogate").orderBy("entity")) == 1
         taken = real if done is None else real.union(done.select("surrogate"))
