@@ -2,8 +2,10 @@
 
 Emails, IPv4 addresses, payment card and phone numbers and names after a title
 are detected. Each distinct entity gets one surrogate, derived from a secret key,
-that keeps its type, format, script and (for names) gender. Equal entities get
-equal surrogates in all texts, so references stay linked. Surrogates are checked
+that keeps its type, format, script and (for names) gender. References stay linked
+in all texts, however they are written: surrogates are drawn for the digits of a
+number, the lower-case email, the family name, and the first name within a family,
+and then written in the format of the original. Surrogates are checked
 against each other and against all real entities; where two collide, they are
 drawn again until all differ. Each new draw is from a larger supply, as names and
 emails, and after some draws numbers too, get longer. Only IPv4 addresses cannot.
@@ -41,6 +43,10 @@ SYLLABLES = {
     "cyrillic": ("бар", "вал", "гор", "дем", "зор", "кал", "лаз", "мир", "нов", "ор", "пет", "рад", "сав", "тар", "фед", "чер"),
 }
 
+#: Title, first name (if there are two names), family name and a possessive ending.
+_NAME_PARTS = r"^(\p{L}+\.?\x20+)(?:(\p{Lu}[\p{L}'-]+)\x20)?(\p{Lu}[\p{L}'-]*?)('s|'|)$"
+#: International dialling codes.
+_COUNTRY = r"^(\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|)"
 #: Numbers are drawn again this often before they get longer.
 _SAME_LENGTH = 3
 
@@ -75,57 +81,110 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda s, v: s + v) % 10
 
 
-def _surrogate(entity: Column, kind: Column, seed: Column, attempt: int) -> Column:
+def _with_forms(entities: DataFrame) -> DataFrame:
+    """Add ``kind``, ``_form`` (what the entity refers to, however it is written) and ``_first``
+    (for a first name: gender, first and family name; else the same as ``_form``)."""
+    entity, kind = F.col("entity"), F.col("kind")
+    first, family = (F.lower(F.regexp_extract(entity, _NAME_PARTS, i)) for i in (2, 3))
+    gender = F.when(F.regexp_extract(entity, r"^(\p{L}+)", 1).isin(*MALE_TITLES), "m").otherwise("f")
+    form = (F.when(kind == "email", F.lower(entity)).when(kind == "ip", F.regexp_replace(entity, r"\b0+(?=\d)", ""))
+            .when(kind == "name", family).otherwise(F.regexp_replace(entity, r"[^\d+]", "")))
+    return entities.withColumn("kind", _kind(entity)).withColumn("_form", form).withColumn("_first", F.when(
+        (kind == "name") & (first != ""), F.concat_ws(" ", gender, first, family)).otherwise(F.col("_form")))
+
+
+def _surrogate(form: Column, kind: Column, seed: Column, attempt: int) -> Column:
     letters = _same_format(F.lit("x" * attempt), F.concat(seed, F.lit("more")))
     digits = _same_format(F.lit("0" * max(0, attempt - _SAME_LENGTH)), F.concat(seed, F.lit("more")))
     # Emails keep their top-level domain, phone numbers their country code, cards their first digit.
-    local = _same_format(F.regexp_extract(entity, r"^(.*)(\.[A-Za-z]+)$", 1), seed)
-    email = F.concat(F.replace(local, F.lit("@"), F.concat(letters, F.lit("@"))), F.regexp_extract(entity, r"(\.[A-Za-z]+)$", 1))
-    ip = F.array_join(F.transform(F.split(entity, r"\."), lambda _, i: (_draw(seed, i, 254) + 1).cast("string")), ".")
-    country = F.regexp_extract(entity, r"^(\+\d{1,3}(?=[ .(-])|)", 1)
-    phone = F.concat(country, _same_format(F.substring(entity, F.length(country) + 1, F.length(entity)), seed), digits)
-    body = F.concat(F.substring(entity, 1, 1), _same_format(F.substring(entity, F.lit(2), F.length(entity) - 2), seed), digits)
-    zero = _luhn(F.concat(F.regexp_replace(body, r"\D", ""), F.lit("0")))
-    valid = _luhn(F.regexp_replace(entity, r"\D", "")) == 0
+    local = _same_format(F.regexp_extract(form, r"^(.*)(\.[a-z]+)$", 1), seed)
+    email = F.concat(F.replace(local, F.lit("@"), F.concat(letters, F.lit("@"))), F.regexp_extract(form, r"(\.[a-z]+)$", 1))
+    ip = F.array_join(F.transform(F.split(form, r"\."), lambda _, i: (_draw(seed, i, 254) + 1).cast("string")), ".")
+    country = F.regexp_extract(form, _COUNTRY, 1)
+    phone = F.concat(country, _same_format(F.substring(form, F.length(country) + 1, F.length(form)), seed), digits)
+    body = F.concat(F.substring(form, 1, 1), _same_format(F.substring(form, F.lit(2), F.length(form) - 2), seed), digits)
+    zero = _luhn(F.concat(body, F.lit("0")))
     # A valid card number gets a valid surrogate, an invalid one an invalid surrogate.
-    card = F.concat(body, ((10 - zero + F.when(valid, 0).otherwise(1 + _draw(seed, -1, 9))) % 10).cast("string"))
-    title, names = F.regexp_extract(entity, r"^(\p{L}+\.?\x20+)", 1), F.regexp_replace(entity, r"^\p{L}+\.?\x20+", "")
-    male = F.regexp_extract(entity, r"^(\p{L}+)", 1).isin(*MALE_TITLES)
+    card = F.concat(body, ((10 - zero + F.when(_luhn(form) == 0, 0).otherwise(1 + _draw(seed, -1, 9))) % 10).cast("string"))
+
+    def pick(words: tuple[str, ...], place: int) -> Column:
+        return F.get(F.array(*[F.lit(w) for w in words]), _draw(seed, place, len(words)))
 
-    def name(script: str) -> Column:
-        def pick(words: tuple[str, ...], place: int) -> Column:
-            return F.get(F.array(*[F.lit(w) for w in words]), _draw(seed, place, len(words)))
+    def family(script: str, syllables: int) -> Column:
+        return F.concat(F.lit(""), *[pick(SYLLABLES[script], i) for i in range(100, 100 + syllables)])
 
-        family = F.initcap(F.concat(*[pick(SYLLABLES[script], i) for i in range(100, 104 + attempt)]))
-        first = F.when(male, pick(FIRST_NAMES[script, "male"], 9)).otherwise(pick(FIRST_NAMES[script, "female"], 9))
-        return F.concat(title, F.when(names.contains(" "), F.concat(first, F.lit(" "))).otherwise(""), family)
+    def first(script: str) -> Column:
+        given = F.when(form.startswith("m "), pick(FIRST_NAMES[script, "male"], 9)).otherwise(pick(FIRST_NAMES[script, "female"], 9))
+        # First names differ within a family only, so the family is part of what must differ.
+        return F.concat(F.lower(given), family(script, attempt), F.regexp_extract(form, r"(\x20[^\x20]+)$", 1))
 
+    cyrillic = form.rlike(r"\p{IsCyrillic}")
     return (F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card).when(kind == "phone", phone)
-            .when(names.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin")))
+            .when(kind == "first", F.when(cyrillic, first("cyrillic")).otherwise(first("latin")))
+            .when(cyrillic, family("cyrillic", 4 + attempt)).otherwise(family("latin", 4 + attempt)))
 
 
-def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """(entity, kind, surrogate) for the distinct values of ``entity``; no surrogate equals another or a real entity."""
-    ensure_checkpoint_dir(entities.sparkSession)
-    open_ = entities.select("entity").distinct().withColumn("kind", _kind(F.col("entity"))).checkpoint()
-    real = open_.select(F.col("entity").alias("surrogate"))
+def _draw_distinct(forms: DataFrame, key: str) -> DataFrame:
+    """(form, surrogate) for distinct rows of (form, kind); no surrogate equals another or a real form."""
+    open_ = forms.checkpoint()
+    real = open_.select(F.regexp_replace("form", "^[mf] ", "").alias("surrogate")).distinct()
     done, attempt = None, 0
     while True:
-        seed = F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit(str(attempt)), "kind", "entity"), 256)
-        drawn = open_.withColumn("surrogate", _surrogate(F.col("entity"), F.col("kind"), seed, attempt))
-        # Of entities that draw the same, the first keeps it; one that is taken already is no one's.
-        first = F.row_number().over(Window.partitionBy("surrogate").orderBy("entity")) == 1
+        seed = F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit(str(attempt)), "kind", "form"), 256)
+        drawn = open_.withColumn("surrogate", _surrogate(F.col("form"), F.col("kind"), seed, attempt))
+        # Of forms that draw the same, the first keeps it; one that is taken already is no one's.
+        first = F.row_number().over(Window.partitionBy("surrogate").orderBy("form")) == 1
         taken = real if done is None else real.union(done.select("surrogate"))
         free = drawn.join(taken.withColumn("_taken", F.lit(True)), "surrogate", "left")
-        free = free.withColumn("_good", first & F.col("_taken").isNull()).select("entity", "kind", "surrogate", "_good").checkpoint()
-        good = free.filter("_good").drop("_good")
+        free = free.withColumn("_good", first & F.col("_taken").isNull()).select("form", "kind", "surrogate", "_good").checkpoint()
+        good = free.filter("_good").select("form", "surrogate")
         done = good if done is None else done.union(good)
-        open_ = free.filter(~F.col("_good")).select("entity", "kind")
+        open_ = free.filter(~F.col("_good")).select("form", "kind")
         if open_.isEmpty():
             return done
         attempt += 1
 
 
+def _written_like(entity: Column, kind: Column, new: Column, new_first: Column) -> Column:
+    """The surrogates of an entity's forms in the format of the entity."""
+
+    def number() -> Column:
+        digits = F.regexp_replace(new, r"\D", "")
+
+        def count(text: Column) -> Column:
+            return F.length(F.regexp_replace(text, r"\D", ""))
+
+        filled = F.transform(F.split(entity, ""), lambda c, i: F.when(
+            c.rlike("[0-9]"), F.substring(digits, count(F.substring(entity, F.lit(1), i + 1)), F.lit(1))).otherwise(c))
+        return F.concat(F.array_join(filled, ""), F.substring(digits, count(entity) + 1, F.length(digits)))
+
+    def cased(part: int) -> Column:
+        old = F.substring_index(entity, "@", part)
+        return F.array_join(F.transform(F.split(F.substring_index(new, "@", part), ""), lambda c, i: F.when(
+            F.substring(old, i + 1, F.lit(1)).rlike("[A-Z]"), F.upper(c)).otherwise(c)), "")
+
+    def name(part: int, surrogate: Column) -> Column:
+        old = F.regexp_extract(entity, _NAME_PARTS, part)
+        return F.when((F.length(old) > 1) & (old == F.upper(old)), F.upper(surrogate)).otherwise(F.initcap(surrogate))
+
+    title, first, ending = (F.regexp_extract(entity, _NAME_PARTS, i) for i in (1, 2, 4))
+    given = F.when(first != "", F.concat(name(2, F.substring_index(new_first, " ", 1)), F.lit(" "))).otherwise("")
+    return (F.when(kind == "email", F.concat(cased(1), F.lit("@"), cased(-1))).when(kind == "ip", new)
+            .when(kind == "name", F.concat(title, given, name(3, new), ending)).otherwise(number()))
+
+
+def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
+    """(entity, kind, surrogate) for the distinct values of ``entity``. Entities that differ only in how
+    they are written get the same surrogate, each in its own format; no other two are equal, and none is real."""
+    ensure_checkpoint_dir(entities.sparkSession)
+    known = _with_forms(entities.select("entity").distinct()).checkpoint()
+    firsts = known.filter(F.col("_first") != F.col("_form")).select(F.col("_first").alias("form"), F.lit("first").alias("kind"))
+    drawn = _draw_distinct(known.select(F.col("_form").alias("form"), "kind").union(firsts).distinct(), key)
+    whole = known.join(drawn.select(F.col("form").alias("_form"), F.col("surrogate").alias("_new")), "_form")
+    whole = whole.join(drawn.select(F.col("form").alias("_first"), F.col("surrogate").alias("_new_first")), "_first")
+    return whole.select("entity", "kind", _written_like(*map(F.col, ("entity", "kind", "_new", "_new_first"))).alias("surrogate"))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal data in ``text`` and add ``n_replaced``, the number of places replaced.
 
