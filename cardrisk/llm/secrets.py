@@ -10,7 +10,7 @@ asks how likely an ordinary word or number would look as random:
 
 Each statistic is compared with what ordinary text of the same length gives, so
 short tokens must be far more even than long ones. Over the whole corpus the
-Benjamini-Hochberg rule, applied per length class, bounds the share of ordinary
+Benjamini-Hochberg rule, applied per class of tokens, bounds the share of ordinary
 tokens among those reported. It needs only a histogram of the p-values.
 """
 
@@ -27,8 +27,9 @@ ASSIGN = r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][E
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "random")
-#: Tokens the tests judge: 20 or more characters of an encoding, with a digit among them.
-TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: Tokens the tests judge: 12 or more characters of an encoding.
+TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}"
+_MAX_LENGTH_CLASS = 24
 _BINS_PER_UNIT, _MAX_BIN = 4, 160
 #: Encodings: alphabet size, and the sum of squared letter shares in ordinary words or numbers written in it.
 _ENCODINGS = {"hex": (16, 0.10), "base32": (36, 0.065), "base64": (64, 0.065)}
@@ -71,12 +72,15 @@ def _randomness(token: Column) -> Column:
     return _upper_tail((uneven + often + serial) / F.sqrt(F.lit(3.0)))
 
 
-def _length_class(length: Column) -> Column:
-    return F.least(F.floor(F.log2(length.cast("double")) * 2), F.lit(24)).cast("int")
+def _token_class(token: Column) -> Column:
+    """Class of length. Tokens without a digit have classes of their own: most are long words, whose
+    number would raise the limit for the others."""
+    length = F.least(F.floor(F.log2(F.length(token).cast("double")) * 2), F.lit(_MAX_LENGTH_CLASS)).cast("int")
+    return length + F.when(token.rlike("[0-9]"), 0).otherwise(_MAX_LENGTH_CLASS + 1)
 
 
 def with_spans(docs: DataFrame) -> DataFrame:
-    """Add ``_known`` (spans of the known forms) and ``_tokens`` (tested tokens outside them, with ``strength``)."""
+    """Add ``_known`` (spans of the known forms) and ``_tokens`` (tested tokens outside them, with ``class`` and ``strength``)."""
     text = F.coalesce(F.col("text"), F.lit(""))
     kind = {
         "assign": F.filter(_spans(text, ASSIGN), lambda s: F.length(F.regexp_extract(s["match"], "^" + ASSIGN, 1)) >= 6),
@@ -95,25 +99,25 @@ def with_spans(docs: DataFrame) -> DataFrame:
     tokens = F.when(text.rlike(TOKEN), _spans(text, TOKEN)).otherwise(F.array().cast("array<struct<start:bigint,end:bigint,match:string>>"))
     free = F.filter(tokens, lambda t: ~F.exists(F.col("_known"), lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
     return docs.withColumn("_tokens", F.transform(free, lambda t: F.struct(
-        t["start"].alias("start"), t["end"].alias("end"), _randomness(t["match"]).alias("strength"))))
+        t["start"].alias("start"), t["end"].alias("end"), _token_class(t["match"]).alias("class"), _randomness(t["match"]).alias("strength"))))
 
 
 def discovery_limits(tested: DataFrame, false_share: float) -> dict[int, float]:
-    """Per length class, the least ``strength`` that keeps ordinary tokens within ``false_share`` of
+    """Per class of tokens, the least ``strength`` that keeps ordinary tokens within ``false_share`` of
     those reported. The histogram that is gathered has a fixed number of bins, whatever the input."""
     token = tested.select(F.explode("_tokens").alias("t")).select(
-        _length_class(F.col("t.end") - F.col("t.start")).alias("length"),
+        F.col("t.class").alias("class"),
         F.least(F.floor(F.col("t.strength") * _BINS_PER_UNIT), F.lit(_MAX_BIN)).cast("int").alias("bin"))
     bins: dict[int, dict[int, int]] = {}
-    for r in token.groupBy("length", "bin").count().collect():
-        bins.setdefault(r["length"], {})[r["bin"]] = r["count"]
+    for r in token.groupBy("class", "bin").count().collect():
+        bins.setdefault(r["class"], {})[r["bin"]] = r["count"]
     limits = {}
-    for length, counts in bins.items():
+    for token_class, counts in bins.items():
         total, above = sum(counts.values()), 0
         for b in sorted(counts, reverse=True):
             above += counts[b]
             if 10 ** (-b / _BINS_PER_UNIT) <= false_share * above / total:
-                limits[length] = b / _BINS_PER_UNIT
+                limits[token_class] = b / _BINS_PER_UNIT
     return limits
 
 
@@ -130,8 +134,8 @@ def find_secrets(docs: DataFrame, false_share: float = 0.001, limits: Mapping[in
 
     def is_random(t: Column) -> Column:
         out = random
-        for length, least in limits.items():
-            out = out | ((_length_class(t["end"] - t["start"]) == length) & (t["strength"] >= float(least)))
+        for token_class, least in limits.items():
+            out = out | ((t["class"] == token_class) & (t["strength"] >= float(least)))
         return out
 
     found = F.transform(F.filter("_tokens", is_random), lambda t: F.struct(
