@@ -23,8 +23,13 @@ LEAST_CERTAINTY = 0.35
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or with an unclear language; fill in missing languages."""
-    found = identify_language(docs, fit_language_model(docs))
+    """Drop documents without letters or with an unclear language; fill in missing languages.
+
+    If no document has a language to learn from, all with letters stay as they are."""
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model)
     known = found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

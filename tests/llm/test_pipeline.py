@@ -14,3 +14,8 @@ def test_stages_keep_clean_documents_and_columns(spark, data_root):
     empty = docs.filter("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, folder).count() == 0
+
+
+def test_documents_without_any_language_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [(1, "some words", None)]
