@@ -37,14 +37,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group whose five-word shingles agree to 80 % or more.
 
-    Of rows that share an id one stays; rows without an id all stay."""
+    Rows without an id all stay. Rows that share an id count as documents of their own if their texts differ."""
     groups = jaccard_groups(docs)
-    kept = without_documents(docs, groups.filter(F.col("doc_id") != F.col("component_id")))
-    repeated = groups.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").count().filter("count > 1").select("doc_id").checkpoint()
+    repeated = groups.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").count().filter("count > 1")
     if repeated.isEmpty():
-        return kept
-    single = without_documents(kept, repeated)
-    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+        return without_documents(docs, groups.filter(F.col("doc_id") != F.col("component_id")))
+    # Numbers in the order of the ids tell the texts of one id apart.
+    known = docs.filter(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id", "text"]).orderBy("doc_id", "text")
+    numbered = known.withColumnRenamed("doc_id", "_id").withColumn("doc_id", F.monotonically_increasing_id()).checkpoint()
+    kept = without_documents(numbered, jaccard_groups(numbered).filter(F.col("doc_id") != F.col("component_id")))
+    kept = kept.drop("doc_id").withColumnRenamed("_id", "doc_id").select(*docs.columns)
+    return kept.unionByName(docs.filter(F.col("doc_id").isNull()))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
