@@ -21,11 +21,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.llm.spans import match_spans, parts
+from cardrisk.llm.spans import let, match_spans, parts
 
-ASSIGN = r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_NAMED = r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?"""
+_VALUE = "[A-Za-z0-9+/_.=-]"
+ASSIGN = f"{_NAMED}({_VALUE}+)"
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"
+#: Any of the three with its least length.
+_KNOWN = f"{_NAMED}{_VALUE}{{6,}}|AKIA[A-Z0-9]{{16,}}|{HEX}"
 KINDS = ("assign", "access", "hex", "random")
 #: Tokens the tests judge: 12 or more characters of an encoding.
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}"
@@ -39,6 +43,12 @@ def _spans(text: Column, pattern: str) -> Column:
     return match_spans(parts(text, pattern))
 
 
+def _ordered(spans: Column, kind: str) -> Column:
+    """Spans with the place of their kind in the order of ``KINDS``; none for null."""
+    return F.coalesce(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("order"), s["end"].alias("end"))),
+                      F.array().cast("array<struct<start:bigint,order:int,end:bigint>>"))
+
+
 def _upper_tail(z: Column) -> Column:
     """-log10 of the chance that a normal variable is above ``z`` (0.3 and more for z from 0 on)."""
     t = F.greatest(z, F.lit(0.0))
@@ -46,30 +56,41 @@ def _upper_tail(z: Column) -> Column:
 
 
 def _randomness(token: Column) -> Column:
-    """-log10 p of the test battery for one token; high for random strings."""
-    chars = F.split(token, "")
+    """-log10 p of the test battery for one token; high for random strings. The time grows with the token's length."""
     n = F.length(token).cast("double")
-    pairs = F.aggregate(F.array_distinct(chars), F.lit(0.0), lambda s, c: s + F.pow(F.size(F.filter(chars, lambda x: x == c)), F.lit(2.0)))
 
     def by_encoding(item: int) -> Column:
         return (F.when(token.rlike("^[0-9a-fA-F]+$"), _ENCODINGS["hex"][item])
                 .when(token.rlike("^[0-9a-z]+$") | token.rlike("^[0-9A-Z]+$"), _ENCODINGS["base32"][item])
                 .otherwise(_ENCODINGS["base64"][item])).cast("double")
 
-    k, squares = by_encoding(0), by_encoding(1)
-    excess = n * (k * squares - 1)
-    uneven = ((k - 1) + excess - (k * pairs / n - n)) / F.sqrt(2 * (k - 1) + 4 * excess)
+    def unevenness(k: Column, squares: Column, pairs: Column) -> Column:
+        excess = n * (k * squares - 1)
+        return ((k - 1) + excess - (k * pairs / n - n)) / F.sqrt(2 * (k - 1) + 4 * excess)
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda s, x: s + x)
+
+    def serial(codes: Column) -> Column:
+        def correlated(deviations: Column) -> Column:
+            spread = total(F.transform(deviations, lambda x: x * x))
+            lagged = total(F.zip_with(F.slice(deviations, F.lit(1), F.size(deviations) - 1), F.slice(deviations, F.lit(2), F.size(deviations) - 1),
+                                      lambda x, y: x * y))
+            return let(spread, lambda s: F.when(s > 0, lagged / s).otherwise(1.0))
+
+        # Ordinary tokens are made of stretches of one kind of character, which correlate at about 0.5.
+        centred = let(total(codes) / n, lambda mean: F.transform(codes, lambda x: x - mean))
+        return (0.5 - F.abs(let(centred, correlated))) * F.sqrt(n)
+
+    def battery(chars: Column) -> Column:
+        pairs = total(F.transform(F.array_distinct(chars), lambda c: F.pow(n - F.length(F.replace(token, c, F.lit(""))), F.lit(2.0))))
+        return (unevenness(by_encoding(0), by_encoding(1), pairs) + often
+                + let(F.transform(chars, lambda c: F.ascii(c).cast("double")), serial)) / F.sqrt(F.lit(3.0))
+
     kinds = F.translate(token, "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "a" * 26 + "A" * 26 + "0" * 10)
     switches = F.length(F.regexp_replace(kinds, r"(.)\1*", "x")).cast("double") - 1
     often = (switches - 0.1 * n) / F.sqrt(0.09 * n)
-    codes = F.transform(chars, lambda c: F.ascii(c).cast("double"))
-    mean = F.aggregate(codes, F.lit(0.0), lambda s, x: s + x) / n
-    spread = F.aggregate(codes, F.lit(0.0), lambda s, x: s + (x - mean) * (x - mean))
-    lagged = F.aggregate(F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1),
-                                    lambda x, y: (x - mean) * (y - mean)), F.lit(0.0), lambda s, x: s + x)
-    # Ordinary tokens are made of stretches of one kind of character, which correlate at about 0.5.
-    serial = (0.5 - F.abs(F.when(spread > 0, lagged / spread).otherwise(1.0))) * F.sqrt(n)
-    return _upper_tail((uneven + often + serial) / F.sqrt(F.lit(3.0)))
+    return let(let(F.split(token, ""), battery), _upper_tail)
 
 
 def _token_class(token: Column) -> Column:
@@ -79,35 +100,33 @@ def _token_class(token: Column) -> Column:
     return length + F.when(token.rlike("[0-9]"), 0).otherwise(_MAX_LENGTH_CLASS + 1)
 
 
-def with_spans(docs: DataFrame) -> DataFrame:
-    """Add ``_known`` (spans of the known forms) and ``_tokens`` (tested tokens outside them, with ``class`` and ``strength``)."""
-    text = F.coalesce(F.col("text"), F.lit(""))
+def _known_spans(text: Column) -> Column:
+    """Spans of the known forms, sorted by start, then kind."""
+    # A cheap look for each form first: most texts have none.
+    lower = F.lower(text)
+    named = lower.contains("passw") | lower.contains("secret") | lower.contains("token") | lower.contains("api")
     kind = {
-        "assign": F.filter(_spans(text, ASSIGN), lambda s: F.length(F.regexp_extract(s["match"], "^" + ASSIGN, 1)) >= 6),
-        "access": F.filter(_spans(text, ACCESS), lambda s: F.length(s["match"]) >= 20),
-        "hex": _spans(text, HEX),
+        "assign": F.when(named & text.rlike(ASSIGN), F.filter(_spans(text, ASSIGN), lambda s: F.length(F.regexp_extract(s["match"], "^" + ASSIGN, 1)) >= 6)),
+        "access": F.when(text.contains("AKIA"), F.filter(_spans(text, ACCESS), lambda s: F.length(s["match"]) >= 20)),
+        "hex": F.when(text.rlike(HEX), _spans(text, HEX)),
     }
+    return F.array_sort(F.concat(*[_ordered(spans, name) for name, spans in kind.items()]))
 
-    def named(spans: Column, name: str) -> Column:
-        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(name)).alias("order"), s["end"].alias("end")))
 
-    # A cheap look for each form first: most texts have none.
-    none = F.array().cast("array<struct<start:bigint,order:int,end:bigint>>")
-    known = F.concat(*[F.when(text.rlike(p), named(kind[k], k)).otherwise(none)
-                       for k, p in (("assign", ASSIGN), ("access", ACCESS), ("hex", HEX))])
-    docs = docs.withColumn("_known", F.array_sort(known))
-    tokens = F.when(text.rlike(TOKEN), _spans(text, TOKEN)).otherwise(F.array().cast("array<struct<start:bigint,end:bigint,match:string>>"))
-    free = F.filter(tokens, lambda t: ~F.exists(F.col("_known"), lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
-    return docs.withColumn("_tokens", F.transform(free, lambda t: F.struct(
-        t["start"].alias("start"), t["end"].alias("end"), _token_class(t["match"]).alias("class"), _randomness(t["match"]).alias("strength"))))
+def _without_known(text: Column, known: Column) -> Column:
+    """The text with blanks in place of the known forms, so that tokens keep their places."""
+    pieces = parts(text, _KNOWN)
+    blanked = F.transform(pieces, lambda p, i: F.when(i % 2 == 1, F.repeat(F.lit(" "), F.length(p))).otherwise(p))
+    return F.when(F.size(known) > 0, F.array_join(blanked, "")).otherwise(text)
 
 
-def discovery_limits(tested: DataFrame, false_share: float) -> dict[int, float]:
+def discovery_limits(docs: DataFrame, false_share: float) -> dict[int, float]:
     """Per class of tokens, the least ``strength`` that keeps ordinary tokens within ``false_share`` of
     those reported. The histogram that is gathered has a fixed number of bins, whatever the input."""
-    token = tested.select(F.explode("_tokens").alias("t")).select(
-        F.col("t.class").alias("class"),
-        F.least(F.floor(F.col("t.strength") * _BINS_PER_UNIT), F.lit(_MAX_BIN)).cast("int").alias("bin"))
+    text = F.coalesce(F.col("text"), F.lit(""))
+    token = docs.select(F.explode(F.regexp_extract_all(_without_known(text, _known_spans(text)), F.lit(TOKEN), F.lit(0))).alias("token")).select(
+        _token_class(F.col("token")).alias("class"),
+        F.least(F.floor(_randomness(F.col("token")) * _BINS_PER_UNIT), F.lit(_MAX_BIN)).cast("int").alias("bin"))
     bins: dict[int, dict[int, int]] = {}
     for r in token.groupBy("class", "bin").count().collect():
         bins.setdefault(r["class"], {})[r["bin"]] = r["count"]
@@ -125,24 +144,25 @@ def find_secrets(docs: DataFrame, false_share: float = 0.001, limits: Mapping[in
     """Add ``secrets`` to every row: spans sorted by start, then kind, each with ``kind``, ``start``
     and ``end`` (code points from 0, end exclusive).
 
-    Null and empty texts have none. An existing column ``secrets`` is replaced. ``limits``
-    may carry the result of ``discovery_limits`` for another corpus.
+    Null and empty texts have none. An existing column ``secrets`` is replaced; all others stay as they
+    are. ``limits`` may carry the result of ``discovery_limits`` for another corpus.
     """
-    tested = with_spans(docs)
-    limits = discovery_limits(with_spans(docs.select("text")), false_share) if limits is None else limits
-    random = F.lit(False)
-
-    def is_random(t: Column) -> Column:
-        out = random
-        for token_class, least in limits.items():
-            out = out | ((t["class"] == token_class) & (t["strength"] >= float(least)))
-        return out
-
-    found = F.transform(F.filter("_tokens", is_random), lambda t: F.struct(
-        t["start"].alias("start"), F.lit(KINDS.index("random")).alias("order"), t["end"].alias("end")))
+    limits = discovery_limits(docs, false_share) if limits is None else limits
+    text = F.coalesce(F.col("text"), F.lit(""))
+    least = F.create_map(*[F.lit(x) for pair in {-1: 0.0, **limits}.items() for x in (int(pair[0]), float(pair[1]))])
+
+    def passes(token: Column) -> Column:
+        return F.coalesce(_randomness(token) >= F.try_element_at(least, _token_class(token)), F.lit(False))
+
+    def random(rest: Column) -> Column:
+        """Spans of the tokens that pass the tests; few texts have any, and only there places are needed."""
+        any_passes = F.exists(F.regexp_extract_all(rest, F.lit(TOKEN), F.lit(0)), passes)
+        return _ordered(F.when(any_passes, F.filter(_spans(rest, TOKEN), lambda t: passes(t["match"]))), "random")
+
     names = F.array(*[F.lit(k) for k in KINDS])
-    return tested.withColumn("secrets", F.transform(F.array_sort(F.concat("_known", found)), lambda s: F.struct(
-        F.get(names, s["order"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))).drop("_known", "_tokens")
+    return docs.withColumn("secrets", F.transform(
+        let(_known_spans(text), lambda known: F.array_sort(F.concat(known, let(_without_known(text, known), random)))), lambda s: F.struct(
+            F.get(names, s["order"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
 
 
 def redact(docs: DataFrame, mask: str = "[secret]") -> DataFrame:

@@ -7,6 +7,8 @@ the parts' lengths give the places. Every second part is a match.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,13 @@ _MARK = "\x01"
 _BLOCK = 512
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is worked out once however often ``body`` uses it.
+
+    Array functions otherwise work out the columns that their lambdas use anew for every element."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def parts(text: Column, pattern: str) -> Column:
     """``text`` cut at the matches of ``pattern``: other text, match, other text, and so on.
 
@@ -30,19 +39,28 @@ def running_sums(numbers: Column) -> Column:
         first = F.array(F.lit(0).cast("long"))
         return F.aggregate(xs, first, lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + x)))
 
-    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / _BLOCK).cast("int")),
-                         lambda b: F.slice(numbers, b * _BLOCK + 1, F.lit(_BLOCK)))
-    before = simple(F.transform(blocks, lambda xs: F.aggregate(xs, F.lit(0).cast("long"), lambda s, x: s + x)))
-    inside = F.transform(blocks, lambda xs: F.slice(simple(xs), F.lit(2), F.size(xs)))
-    return F.flatten(F.transform(F.arrays_zip(inside.alias("i"), before.alias("b")),
-                                 lambda z: F.transform(F.coalesce(z["i"], F.array().cast("array<bigint>")), lambda x: x + z["b"])))
+    def cut(all_numbers: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(all_numbers) - 1) / _BLOCK).cast("int")),
+                           lambda b: F.slice(all_numbers, b * _BLOCK + 1, F.lit(_BLOCK)))
+
+    def added(blocks: Column) -> Column:
+        before = simple(F.transform(blocks, lambda xs: F.aggregate(xs, F.lit(0).cast("long"), lambda s, x: s + x)))
+        inside = F.transform(blocks, lambda xs: F.slice(simple(xs), F.lit(2), F.size(xs)))
+        return F.flatten(F.transform(F.arrays_zip(inside.alias("i"), before.alias("b")),
+                                     lambda z: F.transform(F.coalesce(z["i"], F.array().cast("array<bigint>")), lambda x: x + z["b"])))
+
+    return let(let(numbers, cut), added)
 
 
 def match_spans(pieces: Column) -> Column:
     """Spans of the matches among ``pieces`` (made by ``parts``): an array of structs with
     ``start`` and ``end`` (code points from 0, end exclusive) and ``match``."""
-    ends = running_sums(F.transform(pieces, lambda p: F.length(p).cast("long")))
-    both = F.filter(F.transform(F.arrays_zip(pieces.alias("p"), ends.alias("e")), lambda z, i: F.struct(
-        (z["e"] - F.length(z["p"])).alias("start"), z["e"].alias("end"), z["p"].alias("match"), (i % 2).alias("odd"))),
-        lambda s: s["odd"] == 1)
-    return F.transform(both, lambda s: F.struct(s["start"], s["end"], s["match"]))
+
+    def placed(pieces: Column) -> Column:
+        ends = running_sums(F.transform(pieces, lambda p: F.length(p).cast("long")))
+        both = F.filter(F.transform(F.arrays_zip(pieces.alias("p"), ends.alias("e")), lambda z, i: F.struct(
+            (z["e"] - F.length(z["p"])).alias("start"), z["e"].alias("end"), z["p"].alias("match"), (i % 2).alias("odd"))),
+            lambda s: s["odd"] == 1)
+        return F.transform(both, lambda s: F.struct(s["start"], s["end"], s["match"]))
+
+    return let(pieces, placed)
