@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.llm.decontamination import find_contamination
+from cardrisk.llm.exact_copies import group_copies
 from cardrisk.llm.jaccard_join import jaccard_groups
 from cardrisk.llm.language_id import fit_language_model, identify_language
 from cardrisk.llm.mixing import alternating_schedules, plan_mixture
@@ -13,6 +14,7 @@ from cardrisk.llm.pii import replace_personal_data
 from cardrisk.llm.quality import fit_quality_model, score_quality
 from cardrisk.llm.repeated_passages import remove_repeats
 from cardrisk.llm.secrets import find_secrets, joined
+from cardrisk.llm.threshold_clusters import cluster_vectors, whole_vectors, with_inertia
 from cardrisk.llm.top_products import top_products, usable_vectors
 from cardrisk.llm.toxicity import fit_toxicity_chain, score_toxicity
 from cardrisk.llm.training import held_out
@@ -95,3 +97,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
     return found.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
                         F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose texts are equal but for blanks and line ends, and which one of each group stays."""
+    return group_copies(_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of 64 components in 40 clusters, after five rounds of moving the centroids."""
+    vectors = whole_vectors(_table(spark, data_dir, "embeddings"), dim=64, scale=256.0)
+    return with_inertia(*cluster_vectors(vectors, k=40, rounds=5, seed="2"))
