@@ -104,7 +104,7 @@ def plain_repair(messages):
         for last in best:
             options = [(3, "D", last)]
             if fault not in ("blank", "duplicate"):
-                options += [(2 + (fault == "truncated"), "R", given[last])] + [(int(fault == "truncated"), "K", role[0])] * (role[:1] in tuple(follows[last]))
+                options += [(2 + (fault == "truncated"), "R", given[last])] + [(int(fault == "truncated"), "K", role[:1])] * (role[:1] in tuple(follows[last]))
             now[last] = min((best[then][0] + cost, edit + best[then][1]) for cost, edit, then in options)
         best = with_inserts(now)
     cost, edits = best[""]
