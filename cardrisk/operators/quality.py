@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions import parse_transaction_time
+from cardrisk.operators.flags import null_safe_semi_join
 from cardrisk.operators.sql_parts import with_staged as _with_staged
 from cardrisk.operators.staging import PARSED_TIME_SQL
 from cardrisk.schema import AMOUNT_BUCKETS, RAW_COLUMNS, REGIONS, RISK_LEVELS
@@ -64,28 +65,32 @@ def unique(*cols: str, name: str | None = None) -> Check:
     return Check("unique", cols[0] if len(cols) == 1 else "_".join(cols), columns=tuple(cols), name=name)
 
 
-def _row_failure(check: Check) -> Column:
+def _broken(check: Check) -> Column:
+    """Whether a row breaks a check of single rows."""
     c = F.col(check.column)
     if check.kind == "not_null":
-        return F.count_if(c.isNull())
+        return c.isNull()
     if check.kind == "accepted_values":
-        return F.count_if(c.isNotNull() & ~c.isin(*check.values))
+        return c.isNotNull() & ~c.isin(*check.values)
     if check.kind == "range":
         bad = F.lit(False)
         if check.low is not None:
             bad = bad | (c < F.lit(check.low))
         if check.high is not None:
             bad = bad | (c > F.lit(check.high))
-        return F.count_if(c.isNotNull() & bad)
+        return c.isNotNull() & bad
     raise ValueError(check.kind)
 
 
-def _unique_failures(df: DataFrame, check: Check) -> DataFrame:
-    """Number of distinct keys that occur more than once."""
+def _repeated_keys(df: DataFrame, check: Check) -> DataFrame:
     cols = list(check.columns)
     keyed = df.filter(F.col(cols[0]).isNotNull()) if len(cols) == 1 else df
-    dupes = keyed.groupBy(*cols).count().filter(F.col("count") > 1)
-    return dupes.agg(F.count(F.lit(1)).alias("failures")).select(
+    return keyed.groupBy(*cols).count().filter(F.col("count") > 1)
+
+
+def _unique_failures(df: DataFrame, check: Check) -> DataFrame:
+    """Number of distinct keys that occur more than once."""
+    return _repeated_keys(df, check).agg(F.count(F.lit(1)).alias("failures")).select(
         F.lit(check.check_name).alias("check_name"), "failures"
     )
 
@@ -96,7 +101,7 @@ def run_checks(df: DataFrame, checks: list[Check]) -> DataFrame:
     row_checks = [c for c in checks if c.kind != "unique"]
     parts = []
     if row_checks:
-        agg = df.agg(*[_row_failure(c).alias(f"c{i}") for i, c in enumerate(row_checks)])
+        agg = df.agg(*[F.count_if(_broken(c)).alias(f"c{i}") for i, c in enumerate(row_checks)])
         stacked = agg.select(
             F.explode(
                 F.array(*[
@@ -120,6 +125,24 @@ def run_checks(df: DataFrame, checks: list[Check]) -> DataFrame:
     )
 
 
+def violations(df: DataFrame, checks: list[Check]) -> DataFrame:
+    """The rows that break each check: ``check_name``, then the row as it is, once per check that it breaks.
+
+    All checks of single rows share one scan. Of a unique check, every row comes whose key occurs more than once.
+    """
+    out = None
+    row_checks = [c for c in checks if c.kind != "unique"]
+    if row_checks:
+        names = F.array_compact(F.array(*[F.when(_broken(c), F.lit(c.check_name)) for c in row_checks]))
+        out = df.select(F.explode(names).alias("check_name"), "*")
+    for check in checks:
+        if check.kind == "unique":
+            rows = null_safe_semi_join(df, _repeated_keys(df, check), list(check.columns))
+            rows = rows.select(F.lit(check.check_name).alias("check_name"), "*")
+            out = rows if out is None else out.unionByName(rows)
+    return df.select(F.lit("").alias("check_name"), "*").limit(0) if out is None else out
+
+
 # Declared checks of each table.
 
 RAW_CHECKS = [
@@ -194,6 +217,11 @@ def staging_checks(stg: DataFrame) -> DataFrame:
     return run_checks(stg, STAGING_CHECKS)
 
 
+def staging_check_violations(stg: DataFrame) -> DataFrame:
+    """The staged rows that break each declared staging check."""
+    return violations(stg, STAGING_CHECKS)
+
+
 def state_dimension_checks(states: DataFrame) -> DataFrame:
     """The state dimension's five declared checks."""
     return run_checks(states, STATE_CHECKS)
@@ -447,26 +475,24 @@ SELECT transaction_id, transaction_time, transaction_hour FROM staged
 WHERE transaction_hour < 0 OR transaction_hour > 23""")
 
 
+def _broken_sql(c: Check) -> str:
+    col = f'"{c.column}"'
+    if c.kind == "not_null":
+        return f"{col} IS NULL"
+    if c.kind == "accepted_values":
+        return f"{col} NOT IN ({', '.join(repr(v) for v in c.values)})"
+    return " OR ".join([f"{col} < {c.low}"] * (c.low is not None) + [f"{col} > {c.high}"] * (c.high is not None))
+
+
 def _checks_sql(table: str, checks: list[Check]) -> str:
     parts = []
     for c in checks:
-        col = f'"{c.column}"'
-        if c.kind == "not_null":
-            cnt = f"SELECT count(*) FROM {table} WHERE {col} IS NULL"
-        elif c.kind == "accepted_values":
-            vals = ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in c.values)
-            cnt = f"SELECT count(*) FROM {table} WHERE {col} IS NOT NULL AND {col} NOT IN ({vals})"
-        elif c.kind == "range":
-            conds = []
-            if c.low is not None:
-                conds.append(f"{col} < {c.low}")
-            if c.high is not None:
-                conds.append(f"{col} > {c.high}")
-            cnt = f"SELECT count(*) FROM {table} WHERE {col} IS NOT NULL AND ({' OR '.join(conds)})"
-        else:
+        if c.kind == "unique":
             keys = ", ".join(f'"{k}"' for k in c.columns)
-            where = f"WHERE {col} IS NOT NULL " if len(c.columns) == 1 else ""
+            where = f'WHERE "{c.column}" IS NOT NULL ' if len(c.columns) == 1 else ""
             cnt = f"SELECT count(*) FROM (SELECT {keys} FROM {table} {where}GROUP BY {keys} HAVING count(*) > 1)"
+        else:
+            cnt = f"SELECT count(*) FROM {table} WHERE {_broken_sql(c)}"
         parts.append(
             f"SELECT '{c.check_name}' AS check_name, CAST(({cnt}) AS BIGINT) AS failures, "
             f"CASE WHEN ({cnt}) = 0 THEN 'pass' ELSE 'fail' END AS status"
@@ -477,3 +503,8 @@ def _checks_sql(table: str, checks: list[Check]) -> str:
 RAW_SOURCE_CHECKS_SQL = _checks_sql("card_transactions", RAW_CHECKS)
 STATE_DIMENSION_CHECKS_SQL = _checks_sql("us_states", STATE_CHECKS)
 STAGING_CHECKS_SQL = _with_staged(_checks_sql("staged", STAGING_CHECKS))
+
+STAGING_CHECK_VIOLATIONS_SQL = _with_staged("\nUNION ALL\n".join(
+    f"SELECT '{c.check_name}' AS check_name, * FROM staged WHERE "
+    + (f"{c.column} IN (SELECT {c.column} FROM staged GROUP BY 1 HAVING count(*) > 1)" if c.kind == "unique" else _broken_sql(c))
+    for c in STAGING_CHECKS))

@@ -4,7 +4,7 @@ reads the source tables as views named card_transactions, export_lines and
 us_states. The statements live beside the code of their queries; this
 module only gathers them by query name."""
 
-from cardrisk.operators import marts, quality, reports, staging, timelines
+from cardrisk.operators import investigations, marts, quality, reports, staging, timelines
 
 
 def _over(sql: str, select: str, where: str | None = None) -> str:
@@ -99,4 +99,9 @@ ORACLE_SQL: dict[str, str] = {
     "streaming_suspicious_merchants": _over(
         marts.MERCHANT_ANALYTICS_SQL,
         "merchant_name, merchant_clean_name, total_transactions, fraud_transactions", "is_suspicious = 1"),
+    "customer_fraud_episodes": investigations.CUSTOMER_FRAUD_EPISODES_SQL,
+    "suspicious_merchant_backtest": investigations.SUSPICIOUS_MERCHANT_BACKTEST_SQL,
+    "resolved_customer_profiles": investigations.RESOLVED_CUSTOMER_PROFILES_SQL,
+    "common_purchase_points": investigations.COMMON_PURCHASE_POINTS_SQL,
+    "staging_check_violations": quality.STAGING_CHECK_VIOLATIONS_SQL,
 }

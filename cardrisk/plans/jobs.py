@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.operators import graph, marts, models, quality, reports, sketches, timelines
+from cardrisk.operators import graph, investigations, marts, models, quality, reports, sketches, timelines
 from cardrisk.operators.staging import stage_transactions
 from cardrisk.plans import incremental, loads, refresh
 from cardrisk.session import new_run_root
@@ -208,6 +208,24 @@ def customer_first_fraud(spark, data_dir):
     return timelines.customer_first_fraud(staged(spark, data_dir))
 
 
+# Investigations.
+
+def customer_fraud_episodes(spark, data_dir):
+    return investigations.customer_fraud_episodes(staged(spark, data_dir))
+
+
+def suspicious_merchant_backtest(spark, data_dir):
+    return investigations.suspicious_merchant_backtest(staged(spark, data_dir))
+
+
+def resolved_customer_profiles(spark, data_dir):
+    return investigations.resolved_customer_profiles(staged(spark, data_dir))
+
+
+def common_purchase_points(spark, data_dir):
+    return investigations.common_purchase_points(staged(spark, data_dir))
+
+
 # Sketches and graph.
 
 def approx_daily_state_percentiles(spark, data_dir):
@@ -292,6 +310,10 @@ def staging_checks(spark, data_dir):
     return quality.staging_checks(staged(spark, data_dir))
 
 
+def staging_check_violations(spark, data_dir):
+    return quality.staging_check_violations(staged(spark, data_dir))
+
+
 def state_dimension_checks(spark, data_dir):
     return quality.state_dimension_checks(states(spark, data_dir))
 

@@ -269,3 +269,17 @@ def test_mart_checks_fire_on_edited_marts(spark):
 def test_staging_without_unused_columns(spark):
     stg = stage_transactions(raw_rows(spark, BASE))
     assert stg.count() == 6 and not math.isnan(stg.agg(F.sum("distance_km")).first()[0])
+
+
+def test_violations_of_any_kind_of_check(spark):
+    from cardrisk.operators import quality as q
+
+    df = spark.createDataFrame([(1, "a", 5), (1, None, 20), (2, "z", None), (None, "a", 5), (1, None, 20)], "k int, s string, n int")
+    checks = [q.not_null("s"), q.accepted("s", ["a"]), q.between("n", 6, 10), q.unique("k"), q.unique("s", "n")]
+    got = sorted(map(tuple, q.violations(df, checks).collect()), key=str)
+    assert got == sorted([
+        ("not_null_s", 1, None, 20), ("not_null_s", 1, None, 20), ("accepted_values_s", 2, "z", None),
+        ("range_n", 1, "a", 5), ("range_n", None, "a", 5), ("range_n", 1, None, 20), ("range_n", 1, None, 20),
+        ("unique_k", 1, "a", 5), ("unique_k", 1, None, 20), ("unique_k", 1, None, 20),
+        ("unique_s_n", 1, "a", 5), ("unique_s_n", None, "a", 5), ("unique_s_n", 1, None, 20), ("unique_s_n", 1, None, 20)], key=str)
+    assert q.violations(df, []).collect() == []
