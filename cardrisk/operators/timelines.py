@@ -6,53 +6,33 @@ customer's whole history into a single window partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cardrisk.functions import epoch_seconds, money, parse_transaction_time, pct
 from cardrisk.functions import round_half_even as rnd
 from cardrisk.operators import measures as M
+from cardrisk.operators.running import last_day_totals
 from cardrisk.operators.sql_parts import pct as _pct
 from cardrisk.operators.sql_parts import r as _r
 from cardrisk.operators.sql_parts import with_staged as _with_staged
 
-DAY = 86_400
-
-
 def customer_velocity_24h(stg: DataFrame) -> DataFrame:
     """For each transaction, the customer's number of transactions and money
     spent in the 24 hours up to it (rows at the same time included).
 
-    The window is split by day: a row is a target in its own day bucket and a
-    source in its own and in the next day's bucket, so the 24 hours before
-    any target lie inside its bucket. A window partition then holds at most
-    two days of one customer, whatever the customer's total volume.
+    Totals are worked out per customer and second, and then joined to the rows.
     """
     rows = stg.filter(F.col("customer_id").isNotNull() & F.col("transaction_time").isNotNull()).select(
         "transaction_id", "customer_id", "transaction_time", "amount", "is_fraud",
         epoch_seconds(F.col("transaction_time")).alias("_s"),
     )
-    rows = rows.withColumn("_day", F.floor(F.col("_s") / DAY))
-    copies = rows.select(
-        "*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_shift")
-    ).withColumn("_bucket", F.col("_day") + F.col("_shift"))
-    # The total so far less the total up to 24 hours ago: both only grow, so the work is linear.
-    order = Window.partitionBy("customer_id", "_bucket").orderBy("_s")
-    so_far = order.rangeBetween(Window.unboundedPreceding, 0)
-    earlier = order.rangeBetween(Window.unboundedPreceding, -DAY - 1)
-
-    def last_day(total: Column) -> Column:
-        return F.coalesce(total.over(so_far), F.lit(0)) - F.coalesce(total.over(earlier), F.lit(0))
-
-    counted = copies.select(
-        "*", last_day(F.count(F.lit(1))).alias("_n"), last_day(F.sum(money("amount"))).alias("_amt"))
-    # Frames in bucket b also see the shifted copies of day b-1 (as sources);
-    # only unshifted rows are reported.
-    return counted.filter(F.col("_shift") == 0).select(
+    seconds = rows.groupBy("customer_id", "_s").agg(M.n_rows().alias("_n"), F.coalesce(F.sum(money("amount")), F.lit(0)).alias("_amt"))
+    totals = last_day_totals(seconds, ["customer_id"], "_s", ["_n", "_amt"])
+    return rows.join(totals, ["customer_id", "_s"]).select(
         "transaction_id", "customer_id", "transaction_time", "amount", "is_fraud",
-        F.col("_n").cast("long").alias("txn_count_24h"),
-        rnd(F.coalesce(F.col("_amt").cast("double"), F.lit(0.0)), 2).alias("amount_sum_24h"),
+        F.col("_n").cast("long").alias("txn_count_24h"), rnd(F.col("_amt").cast("double"), 2).alias("amount_sum_24h"),
     )
 
 

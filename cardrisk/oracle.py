@@ -1,10 +1,10 @@
 """DuckDB SQL that states what each query returns, for queries where plain
 SQL can: the test suite runs it next to the Spark jobs. Every statement
-reads the source tables as views named card_transactions, export_lines and
-us_states. The statements live beside the code of their queries; this
+reads the source tables as views named card_transactions, export_lines,
+card_feed and us_states. The statements live beside the code of their queries; this
 module only gathers them by query name."""
 
-from cardrisk.operators import investigations, marts, quality, reports, staging, timelines
+from cardrisk.operators import feed, investigations, marts, quality, reports, staging, timelines
 
 
 def _over(sql: str, select: str, where: str | None = None) -> str:
@@ -104,4 +104,7 @@ ORACLE_SQL: dict[str, str] = {
     "resolved_customer_profiles": investigations.RESOLVED_CUSTOMER_PROFILES_SQL,
     "common_purchase_points": investigations.COMMON_PURCHASE_POINTS_SQL,
     "staging_check_violations": quality.STAGING_CHECK_VIOLATIONS_SQL,
+    "customer_velocity_alerts": feed.CUSTOMER_VELOCITY_ALERTS_SQL,
+    "point_in_time_features": feed.POINT_IN_TIME_FEATURES_SQL,
+    "deduplicated_feed": feed.REPEATED_RECORDS_SQL,
 }

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.operators import graph, investigations, marts, models, quality, reports, sketches, timelines
+from cardrisk.operators import feed, graph, investigations, marts, models, quality, reports, sketches, timelines
 from cardrisk.operators.staging import stage_transactions
 from cardrisk.plans import incremental, loads, refresh
 from cardrisk.session import new_run_root
@@ -193,7 +193,7 @@ def customer_risk_tier_by_state(spark, data_dir):
 
 
 def merchant_category_drift(spark, data_dir):
-    return timelines.merchant_category_drift(spark.read.parquet(_path(data_dir, "card_feed")))
+    return timelines.merchant_category_drift(card_feed(spark, data_dir))
 
 
 def customer_velocity_24h(spark, data_dir):
@@ -226,6 +226,29 @@ def common_purchase_points(spark, data_dir):
     return investigations.common_purchase_points(staged(spark, data_dir))
 
 
+# The live feed.
+
+def card_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(_path(data_dir, "card_feed"))
+
+
+def customer_velocity_alerts(spark, data_dir):
+    return feed.customer_velocity_alerts(card_feed(spark, data_dir))
+
+
+def point_in_time_features(spark, data_dir):
+    return feed.point_in_time_features(card_feed(spark, data_dir))
+
+
+def deduplicated_feed(spark, data_dir):
+    """Write the feed without copies, and return which record every record repeats."""
+    records, root = card_feed(spark, data_dir), new_run_root(spark)
+    copies = spark.read.parquet(publish_snapshot(feed.repeated_records(records), root, "repeated_records"))
+    kept = copies.filter("record_id = kept_record_id").select("record_id")
+    publish_snapshot(records.join(kept, "record_id", "left_semi"), root, "clean_feed")
+    return copies
+
+
 # Sketches and graph.
 
 def approx_daily_state_percentiles(spark, data_dir):

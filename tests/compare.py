@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["card_transactions", "export_lines", "us_states"]
+TABLES = ["card_transactions", "export_lines", "us_states", "card_feed"]
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
