@@ -30,12 +30,15 @@ def suspicious_flag(n, f, g, params: RiskParams = DEFAULT_PARAMS):
     return F.when((rate > g * F.lit(params.merchant_lift)) & (f >= params.merchant_min_fraud), 1).otherwise(0)
 
 
-def merchant_flags(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
+def merchant_totals(stg: DataFrame) -> DataFrame:
+    """Per merchant: n and f, its transactions and frauds. Totals of different rows add up."""
+    return stg.groupBy(*MERCHANT_KEYS).agg(M.n_rows().alias("n"), M.n_where(M.is_fraud()).alias("f"))
+
+
+def flags_from_totals(totals: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
     """Per merchant: n, f, is_suspicious and risk_level."""
-    g = stg.groupBy(*MERCHANT_KEYS).agg(M.n_rows().alias("n"), M.n_where(M.is_fraud()).alias("f"))
-    g = with_global_fraction(g)
     rate = ratio(F.col("f"), F.col("n"))
-    return g.select(
+    return with_global_fraction(totals).select(
         *MERCHANT_KEYS,
         "n",
         "f",
@@ -44,6 +47,11 @@ def merchant_flags(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> DataF
     )
 
 
+def merchant_flags(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per merchant: n, f, is_suspicious and risk_level."""
+    return flags_from_totals(merchant_totals(stg), params)
+
+
 def high_risk_slots(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
     """The (day_of_week, transaction_hour) slots whose fraud fraction exceeds
     period_lift x the whole table's; the NULL slot can qualify."""

@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from cardrisk.config import DEFAULT_PARAMS, RiskParams
@@ -97,7 +98,7 @@ SELECT month_start, CAST(coalesce(flag, false) AS INTEGER) AS was_suspicious, co
 FROM s LEFT JOIN flags USING (month_start, m) GROUP BY 1, 2""")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def plain_name(name: pd.Series) -> pd.Series:
     """A name in lower case, composed Unicode and without edge spaces, so that its spellings agree."""
     return name.map(lambda x: None if x is None else unicodedata.normalize("NFC", unicodedata.normalize("NFC", x).lower()).strip(" "))

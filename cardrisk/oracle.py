@@ -4,7 +4,7 @@ reads the source tables as views named card_transactions, export_lines,
 card_feed and us_states. The statements live beside the code of their queries; this
 module only gathers them by query name."""
 
-from cardrisk.operators import feed, investigations, marts, quality, reports, staging, timelines
+from cardrisk.operators import feed, investigations, marts, quality, reports, sharing, staging, timelines
 
 
 def _over(sql: str, select: str, where: str | None = None) -> str:
@@ -107,4 +107,6 @@ ORACLE_SQL: dict[str, str] = {
     "customer_velocity_alerts": feed.CUSTOMER_VELOCITY_ALERTS_SQL,
     "point_in_time_features": feed.POINT_IN_TIME_FEATURES_SQL,
     "deduplicated_feed": feed.REPEATED_RECORDS_SQL,
+    "shareable_transactions": sharing.SHAREABLE_TRANSACTIONS_SQL,
+    "date_partitioned_transactions": f"SELECT *, CAST(({staging.PARSED_TIME_SQL}) AS DATE) AS transaction_date FROM card_transactions",
 }

@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.operators import feed, graph, investigations, marts, models, quality, reports, sketches, timelines
+from cardrisk.operators import feed, graph, investigations, marts, models, quality, reports, sharing, sketches, timelines
 from cardrisk.operators.staging import stage_transactions
-from cardrisk.plans import incremental, loads, refresh
+from cardrisk.plans import incremental, loads, merchant_watch, refresh
+from cardrisk.plans.reports import ORDERS, publish_reports
+from cardrisk.schema import RAW_SCHEMA
 from cardrisk.session import new_run_root
+from cardrisk.sources.dates import read_dates, with_transaction_date, write_dates
 from cardrisk.sources.tables import (
     publish_snapshot,
     raw_table,
@@ -94,7 +97,7 @@ def full_refresh(spark, data_dir):
 
 
 def load_transaction_exports(spark, data_dir):
-    report = loads.load_exports(export_lines(spark, data_dir), new_run_root(spark))
+    report = loads.load_exports(export_lines(spark, data_dir), new_run_root(spark), base_paths=[_path(data_dir, RAW)])
     return loads.loaded_rows(spark, report)
 
 
@@ -102,6 +105,26 @@ def export_load_audit(spark, data_dir):
     return loads.load_audit(export_lines(spark, data_dir), [_path(data_dir, RAW)], new_run_root(spark))
 
 
+def date_partitioned_transactions(spark, data_dir):
+    root = new_run_root(spark)
+    write_dates(with_transaction_date(raw(spark, data_dir)), root, "transactions_by_date")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
+    return read_dates(spark, root, "transactions_by_date", columns)
+
+
+def merchant_risk_changes_after_load(spark, data_dir):
+    return merchant_watch.risk_changes_after_load(raw(spark, data_dir), export_lines(spark, data_dir), new_run_root(spark))
+
+
+def shareable_transactions(spark, data_dir):
+    return _published(spark, sharing.shareable_transactions(raw(spark, data_dir)), "shareable_transactions")
+
+
+def publish_mart_reports(spark, data_dir):
+    stg = staged(spark, data_dir)
+    return publish_reports({name: getattr(marts, name)(stg) for name in ORDERS}, new_run_root(spark))
+
+
 # Reports over staging.
 
 def global_fraud_baseline(spark, data_dir):

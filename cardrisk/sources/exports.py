@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cardrisk.schema import RAW_COLUMNS, RAW_SCHEMA
 
@@ -35,6 +36,8 @@ FIELD_PATTERN = rf",({_QUOTED}|[^,]*+)"
 DOUBLE_PATTERN = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 INTEGER_PATTERN = r"^[+-]?\d+\z"
 
+_LINES = 100_000  # of a file in one block
+
 LINE_SCHEMA = "file_name string, line_number bigint, line string"
 QUARANTINE_SCHEMA = "file_name string, line_number bigint, line string, reason string"
 
@@ -147,18 +150,37 @@ def read_export_files(spark, path: str) -> DataFrame:
     """Read comma-separated export files into numbered lines
     (file_name, line_number, line) for ``parse_export_lines``.
 
-    Each file is read whole (one row per file, so a file's size bounds a
-    task's input) and split into lines on executors, which gives every line
-    its 1-based number within its file; carriage returns stay for the parser
-    to drop. A final line feed does not make an extra line.
+    A large file is read in blocks by many tasks. A line's number is its place in its block plus
+    the lines of the blocks before it, which are counted first. Carriage returns stay for the
+    parser to drop. A final line feed does not make an extra line.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value")
-    )
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return files.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("long").alias("line_number"), "line"
-    )
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line"))
+    blocks = lines.groupBy("file_name", "_block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_name", "_block", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return lines.join(F.broadcast(blocks), ["file_name", "_block"]).select("file_name", (F.col("_at") + F.col("_shift")).alias("line_number"), "line")
+
+
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Join lines of a quoted field that runs over several lines; ``line_number`` is then the first line of the record.
+
+    A record starts where the file has an even number of quotes so far. Quotes are counted per block of
+    lines first, so no task needs a whole file. A quote that is never closed makes the rest of its file one malformed record."""
+    keys, block = ["file_name"], F.floor(F.col("line_number") / _LINES)
+    counted = lines.select("file_name", F.col("line_number").cast("long").alias("line_number"), "line", block.alias("_block"),
+                           (F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))).alias("_quotes"))
+    blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys, "_block").orderBy("line_number")
+    earlier = counted.groupBy(*keys, "_block").agg(F.sum("_quotes").alias("_n")).select(*keys, "_block", F.coalesce(F.sum("_n").over(blocks), F.lit(0)).alias("_before"))
+    so_far = F.col("_before") + F.coalesce(F.sum("_quotes").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    marked = counted.join(earlier, [*keys, "_block"]).withColumn("_start", F.when(so_far % 2 == 0, F.col("line_number")))
+    # The record that a block's first lines belong to may have started in an earlier block.
+    last = marked.groupBy(*keys, "_block").agg(F.max("_start").alias("_last")).select(*keys, "_block", F.max("_last").over(blocks).alias("_open"))
+    marked = marked.withColumn("_start", F.max("_start").over(inside)).join(last, [*keys, "_block"])
+    parts = marked.groupBy(*keys, F.coalesce("_start", "_open").alias("line_number")).agg(F.array_sort(F.collect_list(F.struct(F.col("line_number").alias("n"), "line"))).alias("_lines"))
+    return parts.select(*keys, "line_number", F.array_join(F.col("_lines.line"), "\n").alias("line"))
 
 
 def read_transaction_csv(spark, path: str) -> DataFrame:

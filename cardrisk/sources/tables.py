@@ -58,14 +58,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+def folders_below(spark: SparkSession, path: str, containing: str = "") -> list[str]:
+    """Names of the folders directly below ``path``, sorted, without hidden ones."""
     fs, jpath, _ = _fs(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(
         st.getPath().getName()
         for st in fs.listStatus(jpath)
-        if st.isDirectory() and not st.getPath().getName().startswith(("_", "."))
+        if st.isDirectory() and not st.getPath().getName().startswith(("_", ".")) and containing in st.getPath().getName()
     )
 
 
@@ -84,10 +85,15 @@ def publish_snapshot(df: DataFrame, root: str, name: str, run_id: str | None = N
     return path
 
 
+def committed_runs(spark: SparkSession, base: str) -> list[str]:
+    """Folders of the committed runs below ``base``, oldest first."""
+    return [f"{base}/{run}" for run in folders_below(spark, base) if _committed(spark, f"{base}/{run}")]
+
+
 def latest_snapshot(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the newest committed snapshot of table ``name``, or None."""
     base = f"{root}/{name}"
-    for run in reversed(_list_dirs(spark, base)):
+    for run in reversed(folders_below(spark, base)):
         if _committed(spark, f"{base}/{run}"):
             return f"{base}/{run}"
     return None
@@ -105,10 +111,10 @@ def committed_batches(spark: SparkSession, root: str, name: str) -> dict[str, st
     """Map batch id -> folder of its first committed attempt."""
     base = f"{root}/{name}"
     found: dict[str, str] = {}
-    for batch in _list_dirs(spark, base):
+    for batch in folders_below(spark, base):
         if not batch.startswith("batch="):
             continue
-        for attempt in _list_dirs(spark, f"{base}/{batch}"):
+        for attempt in folders_below(spark, f"{base}/{batch}"):
             folder = f"{base}/{batch}/{attempt}"
             if _committed(spark, folder):
                 found[batch[len("batch="):]] = folder

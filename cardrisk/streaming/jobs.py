@@ -256,21 +256,39 @@ def late_rows(spark: SparkSession, root: str) -> DataFrame | None:
     return read_appended(spark, root, "late_rows")
 
 
+def _with_headers(batch: DataFrame, root: str, batch_id: str) -> DataFrame:
+    """The lines that can be parsed now, with their files' headers. Lines whose header has not come yet wait in a table."""
+    spark = batch.sparkSession
+
+    def stored(name: str) -> DataFrame:
+        # A batch that is run again after a stop must not see what it stored itself.
+        folders = [folder for b, folder in committed_batches(spark, root, name).items() if b < batch_id]
+        return spark.read.parquet(*folders) if folders else spark.createDataFrame([], LINE_SCHEMA)
+
+    new_headers, body = batch.filter("line_number = 1"), batch.filter("line_number > 1")
+    headers, files = stored("export_headers").unionByName(new_headers), new_headers.select("file_name")
+    append_batch(new_headers, root, "export_headers", batch_id)
+    append_batch(body.join(headers, "file_name", "left_anti"), root, "waiting_lines", batch_id)
+    ready = body.unionByName(stored("waiting_lines").join(files, "file_name", "left_semi"))
+    return headers.join(ready, "file_name", "left_semi").unionByName(ready.join(headers, "file_name", "left_semi"))
+
+
 def stream_export_load(spark: SparkSession, source: StreamSource, root: str,
                        trigger: dict | None = None) -> DataFrame:
     """Load export lines into the raw table as their files land.
 
-    Each source file must hold whole export files, so that a file's header
-    arrives in the same micro-batch as its lines. Accepted rows and
-    quarantined lines are written per batch id, once.
+    A file's lines may land over several micro-batches, also before its header; they are loaded once
+    the header is there. Accepted rows and quarantined lines are written per batch id, once.
     """
     lines = source.read(spark, LINE_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_export_lines(batch)
+        batch = batch.persist()
+        parsed = parse_export_lines(_with_headers(batch, root, f"{batch_id:012d}"))
         append_batch(parsed.rows, root, "raw_transactions", f"{batch_id:012d}", sort_by=["transaction_time", "merch"])
         append_batch(parsed.quarantine, root, "raw_quarantine", f"{batch_id:012d}")
+        batch.unpersist()
 
     _run(lines.writeStream.foreachBatch(process), f"{root}/_checkpoints/exports", trigger)
-    folders = list(committed_batches(spark, root, "raw_transactions").values())
-    return spark.read.parquet(*folders)
+    loaded = read_appended(spark, root, "raw_transactions")
+    return parse_export_lines(spark.createDataFrame([], LINE_SCHEMA)).rows if loaded is None else loaded
