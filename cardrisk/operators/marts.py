@@ -31,6 +31,7 @@ from cardrisk.operators.sql_parts import (
     sorted_amounts as _amts,
     with_staged as _with_staged,
 )
+from cardrisk.session import ensure_checkpoint_dir
 
 
 def _whole():
@@ -390,9 +391,11 @@ def merchant_analytics(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS, orde
 
     The global fraud fraction and mean amount are re-added from the merchant
     groups (counts and exact sums add up), then joined as a one-row broadcast.
+    The groups are written once, so that these and the ranks do not add them up again.
     """
+    ensure_checkpoint_dir(stg.sparkSession)
     mkeys = ["merchant_name", "merchant_clean_name"]
-    g = _flatten(_with_percentiles(stg, merchant_stats(stg), mkeys, p_all=([0.5], None)), mkeys)
+    g = _flatten(_with_percentiles(stg, merchant_stats(stg), mkeys, p_all=([0.5], None)), mkeys).checkpoint()
     base = g.agg(
         ratio(F.sum("f"), F.sum("n")).alias("_G"),
         ratio(F.sum("sum_dec"), F.sum("n_amt")).alias("_M"),

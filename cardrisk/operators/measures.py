@@ -64,15 +64,3 @@ def distinct(col: str, where: Column | None = None) -> Column:
     """Exact number of distinct non-NULL values."""
     c = F.col(col)
     return F.count_distinct(c if where is None else F.when(where, c))
-
-
-def amount_percentiles(ps: list[float], where: Column | None = None) -> Column:
-    """Exact percentiles of non-NULL amounts, interpolated at position p*(k-1).
-
-    Returns an array aligned with ``ps``; one call shares a single buffer of
-    the group's distinct amounts.
-    """
-    a = F.col("amount")
-    if where is not None:
-        a = F.when(where, a)
-    return F.percentile(a, [float(p) for p in ps])

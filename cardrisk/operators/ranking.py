@@ -10,12 +10,8 @@ broadcast has a fixed bound.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from cardrisk.session import ensure_checkpoint_dir
@@ -23,20 +19,6 @@ from cardrisk.session import ensure_checkpoint_dir
 _LOCAL_BITS = 33
 
 
-def _local_running_sums(cols: dict[str, str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = {out: 0.0 for out in cols}
-        for pdf in batches:
-            for out, src in cols.items():
-                run_sum = pdf[src].astype("float64").fillna(0.0).cumsum() + carry[out]
-                if len(run_sum):
-                    carry[out] = float(run_sum.iloc[-1])
-                pdf[f"_local_{out}"] = run_sum
-            yield pdf
-
-    return run
-
-
 def global_row_number(df: DataFrame, order: list[Column], name: str,
                       running_sums: dict[str, str] | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... in ``order`` over the whole DataFrame.
@@ -44,38 +26,31 @@ def global_row_number(df: DataFrame, order: list[Column], name: str,
     ``order`` must be a total order (end it with a unique key) for the
     numbering to be reproducible. ``running_sums`` maps an output column to a
     numeric input column; the output is the running total (as a double) of
-    the input through each row in that order.
+    the input through each row in that order. Decimals are added up exactly.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     running_sums = running_sums or {}
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    if running_sums:
-        schema = T.StructType(
-            ranged.schema.fields + [T.StructField(f"_local_{o}", T.DoubleType()) for o in running_sums]
-        )
-        ranged = ranged.mapInPandas(_local_running_sums(running_sums), schema)
     ranged = ranged.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
     # Materialize once so partition contents and ids are fixed for both uses below.
     ranged = ranged.checkpoint(eager=True)
     sizes = ranged.groupBy("_pid").agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.sum(F.col(src).cast("double")).alias(f"_tot_{o}") for o, src in running_sums.items()],
+        F.count(F.lit(1)).alias("_n"), *[F.sum(src).alias(f"_tot_{o}") for o, src in running_sums.items()],
     )
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_pid",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
-        *[F.coalesce(F.sum(f"_tot_{o}").over(before), F.lit(0.0)).alias(f"_off_{o}") for o in running_sums],
+        *[F.coalesce(F.sum(f"_tot_{o}").over(before), F.lit(0)).alias(f"_off_{o}") for o in running_sums],
     )
     out = ranged.join(F.broadcast(offsets), "_pid")
     local_index = F.col("_mid") - F.shiftleft(F.col("_pid"), _LOCAL_BITS)
     out = out.withColumn(name, (F.col("_off") + local_index + 1).cast("long"))
-    for o in running_sums:
-        out = out.withColumn(o, F.col(f"_local_{o}") + F.col(f"_off_{o}"))
-    drop = ["_mid", "_pid", "_off"] + [f"_local_{o}" for o in running_sums] + [f"_off_{o}" for o in running_sums]
-    return out.drop(*drop)
+    inside = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    sums = {o: (F.coalesce(F.sum(src).over(inside), F.lit(0)) + F.col(f"_off_{o}")).cast("double") for o, src in running_sums.items()}
+    return out.withColumns(sums).drop("_mid", "_pid", "_off", *[f"_off_{o}" for o in running_sums])
 
 
 def small_row_number(order: list[Column], partition: list[str] | None = None) -> Column:

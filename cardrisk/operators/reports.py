@@ -257,8 +257,7 @@ def top_fraud_loss_customers(stg: DataFrame, top: int = 100) -> DataFrame:
 
 def merchant_turnover_pareto(stg: DataFrame) -> DataFrame:
     """Merchants ranked by turnover with the cumulative share of all turnover
-    they reach; a merchant table beyond the single-task limit is numbered
-    with range partitions instead of one window task."""
+    they reach; ranks and running totals are worked out over all tasks."""
     rows = stg.filter(F.col("merchant_name").isNotNull())
     g = rows.groupBy("merchant_name").agg(M.exact_amount_sum().alias("t"))
     g = g.withColumn("t", F.coalesce(F.col("t"), F.lit(0).cast("decimal(28,6)")))

@@ -6,6 +6,8 @@ customer's whole history into a single window partition.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -130,7 +132,7 @@ SELECT c.customer_id, c.customer_full_name, c.t0 AS first_transaction_time, c.tf
 FROM c""")
 
 
-def merchant_category_drift(feed: DataFrame, least_records: int = 10, least_drift: float = 0.5) -> DataFrame:
+def merchant_category_drift(feed: DataFrame, least_records: int = 10, least_drift: Fraction = Fraction(1, 2)) -> DataFrame:
     """Months in which a merchant sells in other categories than in all its earlier months, a sign that
     its name passed to another business.
 
@@ -160,6 +162,6 @@ def merchant_category_drift(feed: DataFrame, least_records: int = 10, least_drif
     keys = months.columns
     found = months.join(counts, ["merch", "month_start"]).groupBy(*keys).agg(F.sum(common).alias("common"))
     whole = times(F.col("transactions"), F.col("earlier_transactions"))
-    drift = (whole - F.col("common")).cast("double") / whole.cast("double")
-    return found.withColumn("drift", drift).filter(F.col("drift") >= least_drift).select(
+    drifted = (whole - F.col("common")) * least_drift.denominator >= whole * least_drift.numerator
+    return found.filter(drifted).withColumn("drift", (whole - F.col("common")).cast("double") / whole.cast("double")).select(
         "merch", "month_start", "transactions", "earlier_transactions", "drift", "top_category", "earlier_top_category")
