@@ -116,7 +116,9 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int = 20, *, bloc
     search = _best_of_block(k, axes)
 
     def search_blocks(asked: DataFrame, blocks: DataFrame) -> DataFrame:
-        spread = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        # A block is copied only for the groups with a query that needs it.
+        pairs = asked.select(F.col("group").alias("asking"), F.col("block").alias("asked")).distinct()
+        spread = blocks.join(pairs, F.col("block") == F.col("asked")).withColumn("group", F.col("asking") + 0)
         return asked.select("group", "block", "vec_id", "v", "beat").groupBy("group", "block").cogroup(
             spread.select("group", "block", "vec_id", "v", "place").groupBy("group", "block")).applyInPandas(search, _SCHEMA)
 
@@ -130,6 +132,8 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int = 20, *, bloc
         needed = [F.when(F.col("norm") * r["longest"] * (1 + 1e-9) >= F.col("beat"), F.sequence(F.lit(1 << r["level"]), F.lit(r["last"])))
                   .otherwise(F.array().cast("array<int>")) for r in levels]
         rest = asked.join(beat, asked["vec_id"] == beat["query_id"], "left").withColumn("beat", F.coalesce("beat", F.lit(float("-inf"))))
-        found = found.union(search_blocks(rest.withColumn("block", F.explode(F.concat(*needed))), blocks.filter("block > 0")))
+        # Queries that need equally many blocks share a group, so that one with a long way to go does not take others' blocks along.
+        rest = rest.withColumn("_needed", F.concat(*needed)).withColumn("group", F.size("_needed") * groups + F.col("group"))
+        found = found.union(search_blocks(rest.withColumn("block", F.explode("_needed")), blocks.filter("block > 0")))
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
