@@ -177,7 +177,7 @@ def _verified_edges(docs: DataFrame, sets: DataFrame, groups: DataFrame, length:
     """(a, b): nodes of a candidate group whose sets are similar enough, as spanning forests."""
     one = sets.join(groups, "node").groupBy("node", "component", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     blocks = groups.join(sets.select("node", "n_shingles").distinct(), "node").groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / _BLOCK).cast("int").alias("blocks"))
+        F.ceil(F.sum("n_shingles") / _BLOCK).cast("int").alias("blocks")).checkpoint()  # so that the join can split a large component
     one = one.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     # A block goes to every pair of blocks that it is part of.
     one = one.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
@@ -207,6 +207,7 @@ def jaccard_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     candidates = components(_candidate_edges(docs, length, percent).distinct())
     linked = components(_verified_edges(docs, sets, candidates, length, percent))
     named = sets.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    # Written, so that the join shuffles both sides and can split a component that very many rows share.
+    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id")).checkpoint()
     found = named.join(least, "component")
     return found.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
