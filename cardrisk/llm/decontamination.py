@@ -64,7 +64,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, masks: tuple[tu
     masks, serves = masks + tuple(tuple(range(n)) for n in short), serves + [size == n for n in short]
     seeds = _hashes(items, masks, ["item_id"], serves).select("seed", "item_id", F.col("at").alias("item_at"))
     known = seeds.select("seed").distinct()
-    small = known.count() <= broadcast_rows
+    small = seeds.count() <= broadcast_rows
     texts = docs.filter(F.col("text").isNotNull()).select("doc_id", "text", _words(F.col("text")).alias("_words"))
     stretches = _hashes(texts.select("doc_id", "_words"), masks, ["doc_id"])
     hits = stretches.join(F.broadcast(known) if small else known, "seed")

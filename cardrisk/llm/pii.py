@@ -31,16 +31,23 @@ NAME = rf"(?<!\p{{L}})(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.?\x20+\p{{Lu}
 ANY = "|".join((EMAIL, IP, CARD, PHONE, NAME))
 #: Every entity holds one of these, which are quicker to look for.
 HINT = rf"@|\d[\d .()-]{{5}}|\d\.\d|(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.?\x20"
-#: First names by script and gender, and syllables for family names by script.
+#: Scripts other than Latin, and their first names by gender and syllables for family names.
+SCRIPTS = {"cyrillic": "Cyrillic", "greek": "Greek", "armenian": "Armenian"}
 FIRST_NAMES = {
     ("latin", "male"): ("Adam", "Daniel", "David", "Felix", "Leon", "Lucas", "Martin", "Oscar", "Paul", "Simon"),
     ("latin", "female"): ("Alice", "Anna", "Clara", "Diana", "Emma", "Julia", "Laura", "Maria", "Nina", "Sara"),
     ("cyrillic", "male"): ("Антон", "Борис", "Виктор", "Денис", "Иван", "Максим", "Олег", "Павел", "Роман", "Юрий"),
     ("cyrillic", "female"): ("Алла", "Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Софья"),
+    ("greek", "male"): ("Ανδρέας", "Γιώργος", "Κώστας", "Νίκος", "Πέτρος"),
+    ("greek", "female"): ("Άννα", "Ελένη", "Κατερίνα", "Μαρία", "Σοφία"),
+    ("armenian", "male"): ("Արամ", "Արմեն", "Գոռ", "Հայկ", "Տիգրան"),
+    ("armenian", "female"): ("Անի", "Աննա", "Լիլիթ", "Մարիամ", "Նարե"),
 }
 SYLLABLES = {
     "latin": ("bar", "del", "fen", "gor", "hal", "kin", "lam", "mor", "nel", "ost", "par", "ros", "sel", "tam", "ver", "wil"),
     "cyrillic": ("бар", "вал", "гор", "дем", "зор", "кал", "лаз", "мир", "нов", "ор", "пет", "рад", "сав", "тар", "фед", "чер"),
+    "greek": ("βαρ", "γαλ", "δημ", "θεο", "καλ", "λαμ", "μαν", "νικ", "παν", "ραλ", "σταθ", "τασ", "φιλ", "χαρ", "ψαλ", "ζαχ"),
+    "armenian": ("բաղ", "գալ", "դավ", "զոր", "թոր", "լաս", "խաչ", "կար", "հով", "մար", "նար", "պետ", "սար", "վարդ", "տեր", "փայ"),
 }
 
 #: Title, first name (if there are two names), family name and a possessive ending.
@@ -118,10 +125,10 @@ def _surrogate(form: Column, kind: Column, seed: Column, attempt: int) -> Column
         # First names differ within a family only, so the family is part of what must differ.
         return F.concat(F.lower(given), family(script, attempt), F.regexp_extract(form, r"(\x20[^\x20]+)$", 1))
 
-    cyrillic = form.rlike(r"\p{IsCyrillic}")
-    return (F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card).when(kind == "phone", phone)
-            .when(kind == "first", F.when(cyrillic, first("cyrillic")).otherwise(first("latin")))
-            .when(cyrillic, family("cyrillic", 4 + attempt)).otherwise(family("latin", 4 + attempt)))
+    names = F.when(kind == "first", first("latin")).otherwise(family("latin", 4 + attempt))
+    for script, letters in SCRIPTS.items():
+        names = F.when(form.rlike(rf"\p{{Is{letters}}}"), F.when(kind == "first", first(script)).otherwise(family(script, 4 + attempt))).otherwise(names)
+    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card).when(kind == "phone", phone).otherwise(names)
 
 
 def _draw_distinct(forms: DataFrame, key: str) -> DataFrame:
@@ -191,18 +198,18 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     Every row is returned with its other columns; texts without personal data, null and empty
     ones stay as they are with ``n_replaced`` 0. Equal texts are rewritten alike. An existing
     column ``n_replaced`` is replaced. ``key`` decides the surrogates; keep it secret.
+    Texts with personal data are written to the shared folder once, cut at the places to replace.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.drop("n_replaced")
     holds = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ANY), F.lit(False))
     # Only texts with personal data are moved. They are known by a hash, as rows need have no key.
-    found = docs.filter(holds).withColumn("_text", F.sha2("text", 256))
-    cut = found.select("_text", parts(F.col("text"), ANY).alias("_parts")).dropDuplicates(["_text"])
-    places = cut.select("_text", F.posexplode("_parts").alias("at", "entity")).filter(F.col("at") % 2 == 1)
-    surrogates = assign_surrogates(places, key).select("entity", "surrogate")
-    new = places.join(surrogates, "entity").groupBy("_text").agg(
-        F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("_new"))
-    whole = found.join(new, "_text").withColumn("_parts", parts(F.col("text"), ANY))
-    text = F.array_join(F.transform("_parts", lambda p, i: F.when(
-        i % 2 == 1, F.get("_new", F.floor(i / 2).cast("int"))["surrogate"]).otherwise(p)), "")
-    changed = whole.withColumns({"text": text, "n_replaced": F.size("_new")}).select(*docs.columns, "n_replaced")
+    found = docs.filter(holds).select(F.struct(*docs.columns).alias("row"), F.sha2("text", 256).alias("hash"), parts(F.col("text"), ANY).alias("parts")).checkpoint()
+    places = found.dropDuplicates(["hash"]).select("hash", F.posexplode("parts").alias("at", "entity")).filter(F.col("at") % 2 == 1)
+    surrogates = assign_surrogates(places, key).select("entity", "surrogate").checkpoint()  # so that the join can split a very common entity
+    new = places.join(surrogates, "entity").groupBy("hash").agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("new"))
+    text = F.array_join(F.transform("parts", lambda p, i: F.when(
+        i % 2 == 1, F.get("new", F.floor(i / 2).cast("int"))["surrogate"]).otherwise(p)), "")
+    changed = found.join(new, "hash").select(
+        *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns], F.size("new").alias("n_replaced"))
     return docs.filter(~holds).withColumn("n_replaced", F.lit(0)).unionByName(changed)
