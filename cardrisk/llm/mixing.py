@@ -81,6 +81,9 @@ def plan_mixture(docs: DataFrame, schedules: DataFrame, total_share: float = 1.5
     """
     added = ("size", "source_size", "target", "taken", "positions", "schedule")
     docs = docs.drop(*added)
+    columns, needed = docs.columns, ["doc_id", "text", "source"]
+    # Other columns travel in a struct, where their names clash with nothing.
+    docs = docs.select(*needed, F.struct(F.lit(0).alias("doc_id"), *[c for c in columns if c not in needed]).alias("_others"))
     place = F.xxhash64(F.col("doc_id"), F.lit(29))
     sized = docs.withColumns({"size": word_count(F.col("text")), "_place": place,
                               "_slice": F.shiftright(place, 64 - _SLICE_BITS)})
@@ -107,7 +110,7 @@ def plan_mixture(docs: DataFrame, schedules: DataFrame, total_share: float = 1.5
                         lambda total, s: total + F.greatest(F.least(words - s, F.col("size")), F.lit(0).cast("long")))
     used = F.when(F.col("size") > 0, F.filter(starts, lambda s: s < words)).otherwise(F.array().cast("array<bigint>"))
     rows = rows.withColumns({"taken": taken, "positions": F.transform(used, lambda s: _position(s / words))})
-    return rows.select(*docs.columns, "size", "source_size", "target", "taken", "positions")
+    return rows.select(*[F.col(c) if c in needed else F.col("_others")[c].alias(c) for c in columns], "size", "source_size", "target", "taken", "positions")
 
 
 def in_training_order(planned: DataFrame) -> DataFrame:
