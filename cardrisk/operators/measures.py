@@ -46,13 +46,11 @@ def exact_amount_sum(where: Column | None = None) -> Column:
 
 
 def amount_mean(where: Column | None = None) -> Column:
-    """Mean of non-NULL amounts, NULL when there are none."""
+    """Mean of the amounts that are numbers, NULL when there are none."""
     m = money("amount")
-    a = F.col("amount")
     if where is not None:
         m = F.when(where, m)
-        a = F.when(where, a)
-    return ratio(F.sum(m), F.count(a))
+    return ratio(F.sum(m), F.count(m))
 
 
 def mean(col: str, where: Column | None = None) -> Column:

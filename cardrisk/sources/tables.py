@@ -107,19 +107,16 @@ def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _committed_attempt(spark: SparkSession, batch: str) -> str | None:
+    """Folder of a batch's first committed attempt."""
+    return next((f"{batch}/{run}" for run in folders_below(spark, batch) if _committed(spark, f"{batch}/{run}")), None)
+
+
 def committed_batches(spark: SparkSession, root: str, name: str) -> dict[str, str]:
     """Map batch id -> folder of its first committed attempt."""
     base = f"{root}/{name}"
-    found: dict[str, str] = {}
-    for batch in folders_below(spark, base):
-        if not batch.startswith("batch="):
-            continue
-        for attempt in folders_below(spark, f"{base}/{batch}"):
-            folder = f"{base}/{batch}/{attempt}"
-            if _committed(spark, folder):
-                found[batch[len("batch="):]] = folder
-                break
-    return found
+    found = {batch[len("batch="):]: _committed_attempt(spark, f"{base}/{batch}") for batch in folders_below(spark, base, "batch=")}
+    return {batch: folder for batch, folder in found.items() if folder}
 
 
 def append_batch(df: DataFrame, root: str, name: str, batch_id: str,
@@ -131,9 +128,9 @@ def append_batch(df: DataFrame, root: str, name: str, batch_id: str,
     scans skip files by those columns.
     """
     spark = df.sparkSession
-    done = committed_batches(spark, root, name)
-    if batch_id in done:
-        return done[batch_id], False
+    done = _committed_attempt(spark, f"{root}/{name}/batch={batch_id}")
+    if done:
+        return done, False
     path = f"{root}/{name}/batch={batch_id}/{run_id or new_run_id()}"
     out = df
     if sort_by:

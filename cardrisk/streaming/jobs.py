@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from cardrisk.config import DEFAULT_PARAMS, RiskParams
@@ -41,6 +42,7 @@ from cardrisk.sources.tables import (
 )
 
 BATCH = "_batch"
+COMPACT_EVERY = 50
 
 
 @dataclass(frozen=True)
@@ -68,9 +70,15 @@ def _run(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return query
 
 
-def _batch_sink(root: str, name: str):
+def _batch_sink(root: str, name: str, keys: list[str]):
+    """Appends each batch's updated rows; every ``COMPACT_EVERY`` batches they are folded into a snapshot."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), root, name, f"{batch_id:012d}")
+        _, wrote = append_batch(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), root, name, f"{batch_id:012d}")
+        if not wrote:  # a stop came after the write: the rows are there, but the stream's state still has to be stored
+            batch.write.format("noop").mode("overwrite").save()
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact_updates(batch.sparkSession, root, name, keys)
 
     return write
 
@@ -91,11 +99,12 @@ def _updates(spark: SparkSession, root: str, name: str) -> DataFrame | None:
 
 
 def latest_per_key(spark: SparkSession, root: str, name: str, keys: list[str],
-                   keep_batch: bool = False) -> DataFrame | None:
-    """Current state of an update-mode sink: per key, the newest batch's row."""
+                   keep_batch: bool = False, schema: StructType | None = None) -> DataFrame | None:
+    """Current state of an update-mode sink: per key, the newest batch's row. Before the
+    first batch it is an empty table of ``schema``, or None without one."""
     updates = _updates(spark, root, name)
     if updates is None:
-        return None
+        return None if schema is None else spark.createDataFrame([], schema)
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
     out = updates.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
     return out if keep_batch else out.drop(BATCH)
@@ -139,9 +148,9 @@ def stream_daily_state_counts(spark: SparkSession, source: StreamSource, root: s
         F.sum(money("amount")).alias("_sum"),
         F.sum(F.when(M.is_fraud(), money("amount"))).alias("_sum_f"),
     )
-    writer = agg.writeStream.outputMode("update").foreachBatch(_batch_sink(root, "daily_state_updates"))
+    writer = agg.writeStream.outputMode("update").foreachBatch(_batch_sink(root, "daily_state_updates", keys))
     _run(writer, f"{root}/_checkpoints/daily_state", trigger)
-    cur = latest_per_key(spark, root, "daily_state_updates", keys)
+    cur = latest_per_key(spark, root, "daily_state_updates", keys, schema=agg.schema)
     return cur.select(
         *keys, "total_transactions", "fraud_transactions", "large_transactions",
         rnd(F.coalesce(F.col("_sum").cast("double"), F.lit(0.0)), 2).alias("total_amount"),
@@ -156,9 +165,9 @@ def stream_hourly_fraud_counts(spark: SparkSession, source: StreamSource, root:
     agg = staged.groupBy(*SLOT_KEYS).agg(
         M.n_rows().alias("total_transactions"), M.n_where(M.is_fraud()).alias("fraud_transactions")
     )
-    writer = agg.writeStream.outputMode("update").foreachBatch(_batch_sink(root, "hourly_updates"))
+    writer = agg.writeStream.outputMode("update").foreachBatch(_batch_sink(root, "hourly_updates", SLOT_KEYS))
     _run(writer, f"{root}/_checkpoints/hourly", trigger)
-    cur = latest_per_key(spark, root, "hourly_updates", SLOT_KEYS)
+    cur = latest_per_key(spark, root, "hourly_updates", SLOT_KEYS, schema=agg.schema)
     return cur.select(
         *SLOT_KEYS, "total_transactions", "fraud_transactions",
         rnd(pct(F.col("fraud_transactions"), F.col("total_transactions")), 4).alias("fraud_rate"),
@@ -171,9 +180,9 @@ def stream_suspicious_merchants(spark: SparkSession, source: StreamSource, root:
     whole stream's fraud fraction, re-added from all merchants' counts."""
     staged = stage_transactions(source.read(spark, RAW_SCHEMA))
     agg = staged.groupBy(*MERCHANT_KEYS).agg(M.n_rows().alias("n"), M.n_where(M.is_fraud()).alias("f"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(_batch_sink(root, "merchant_updates"))
+    writer = agg.writeStream.outputMode("update").foreachBatch(_batch_sink(root, "merchant_updates", MERCHANT_KEYS))
     _run(writer, f"{root}/_checkpoints/merchants", trigger)
-    cur = latest_per_key(spark, root, "merchant_updates", MERCHANT_KEYS)
+    cur = latest_per_key(spark, root, "merchant_updates", MERCHANT_KEYS, schema=agg.schema)
     g = cur.crossJoin(F.broadcast(cur.agg(ratio(F.sum("f"), F.sum("n")).alias("_G"))))
     rate = ratio(F.col("f"), F.col("n"))
     flagged = g.filter((rate > F.col("_G") * F.lit(params.merchant_lift)) & (F.col("f") >= params.merchant_min_fraud))

@@ -4,11 +4,14 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.operators import marts, reports
 from cardrisk.operators.staging import stage_transactions
 from cardrisk.plans import jobs
+from cardrisk.schema import RAW_SCHEMA
+from cardrisk.sources.tables import latest_snapshot
 from cardrisk.streaming import jobs as streams
 from compare import diff_frames
 
@@ -59,7 +62,6 @@ def test_lateness_sets_aside_rows_of_closed_hours(spark, scratch):
     base = ("fraud_Shop", "cat", 10.0, "A", "B", "M", "s", "c", "TX", "00001", 30.0, -97.0, 1, "j", 30.1, -97.1)
     first = [("2025-01-01 10:00",) + base + (0,), ("2025-01-01 15:00",) + base + (1,)]
     second = [("2025-01-01 09:30",) + base + (1,), ("2025-01-01 14:30",) + base + (0,), ("bad",) + base + (0,)]
-    from cardrisk.schema import RAW_SCHEMA
     spark.createDataFrame(first, RAW_SCHEMA).coalesce(1).write.parquet(f"{scratch}/f1")
     spark.createDataFrame(second, RAW_SCHEMA).coalesce(1).write.parquet(f"{scratch}/f2")
     for i, d in enumerate(["f1", "f2"]):
@@ -103,3 +105,34 @@ def test_compacted_state_reads_like_all_batches(spark, data_root, scratch):
     got = streams.stream_daily_state_counts(spark, source, root)
     batch = marts.daily_state_metrics(jobs.staged(spark, f"{data_root}/sf0.001")).select(*got.columns)
     assert not diff_frames(got.toPandas(), batch.toPandas()) and table.num_rows > 0
+
+
+def test_streams_without_files_are_empty(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    for i, job in enumerate((streams.stream_daily_state_counts, streams.stream_hourly_fraud_counts, streams.stream_suspicious_merchants, streams.stream_export_load)):
+        got = job(spark, streams.StreamSource(f"{scratch}/in"), f"{scratch}/{i}")
+        assert got.columns and got.count() == 0
+
+
+def test_sinks_compact_themselves_and_resume_after_a_stop(spark, data_root, scratch, monkeypatch):
+    raw = spark.read.parquet(f"{data_root}/sf0.001/card_transactions.parquet").select(*RAW_SCHEMA.names)
+    raw.repartition(5).write.parquet(f"{scratch}/in")
+    source = streams.StreamSource(f"{scratch}/in", files_per_batch=1)
+    monkeypatch.setattr(streams, "COMPACT_EVERY", 2)
+    append, written = streams.append_batch, []
+
+    def stop_at_third(df, root, name, batch_id, **kwargs):
+        out = append(df, root, name, batch_id, **kwargs)
+        written.append(batch_id)
+        if len(written) == 3:
+            raise RuntimeError("stopped")
+        return out
+
+    with monkeypatch.context() as m:
+        m.setattr(streams, "append_batch", stop_at_third)
+        with pytest.raises(Exception, match="stopped"):
+            streams.stream_hourly_fraud_counts(spark, source, f"{scratch}/out")
+    got = streams.stream_hourly_fraud_counts(spark, source, f"{scratch}/out")
+    clean = streams.stream_hourly_fraud_counts(spark, source, f"{scratch}/clean")
+    assert got.exceptAll(clean).count() == 0 and got.count() == clean.count()
+    assert latest_snapshot(spark, f"{scratch}/out", "hourly_updates_compacted") is not None
