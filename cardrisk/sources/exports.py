@@ -151,8 +151,8 @@ def read_export_files(spark, path: str) -> DataFrame:
     (file_name, line_number, line) for ``parse_export_lines``.
 
     A large file is read in blocks by many tasks. A line's number is its place in its block plus
-    the lines of the blocks before it, which are counted first. Carriage returns stay for the
-    parser to drop. A final line feed does not make an extra line.
+    the lines of the blocks before it, which are counted first. A byte-order mark at the start of
+    a file is dropped; carriage returns stay for the parser to drop. A final line feed does not make an extra line.
     """
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),

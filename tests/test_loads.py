@@ -112,7 +112,8 @@ def test_csv_files_read_like_lines(spark, scratch):
             fh.write("\n".join(texts) + "\n")
     lines = read_export_files(spark, folder)
     got = sorted((os.path.basename(r.file_name), r.line_number, r.line) for r in lines.collect())
-    assert got == sorted(EDGE_LINES)
+    # The byte-order mark at the start of a file belongs to its encoding, not to its first line.
+    assert got == sorted((name, n, text.removeprefix("\ufeff") if n == 1 else text) for name, n, text in EDGE_LINES)
     rows = read_transaction_csv(spark, folder)
     want_rows, _ = parse_exports(EDGE_LINES)
     assert rows.count() == len(want_rows)
