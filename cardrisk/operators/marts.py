@@ -9,7 +9,7 @@ to even at N places.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -68,6 +68,9 @@ def _with_percentiles(stg: DataFrame, groups: DataFrame, keys: list[str], **spec
     return groups.join(amounts.groupBy("_k").agg(*aggs), "_k", "left")
 
 
+DAILY_PERCENTILES = [0.5, 0.95, 0.99]
+
+
 def daily_state_metrics(stg: DataFrame, ordered: bool = False) -> DataFrame:
     """Per transaction date and state: volume, fraud and large-amount rates,
     money totals and means, exact p50/p95/p99, distinct customers and
@@ -86,8 +89,16 @@ def daily_state_metrics(stg: DataFrame, ordered: bool = False) -> DataFrame:
         M.distinct("merchant_name").alias("um"),
         M.mean("distance_km").alias("dist"),
     )
-    g = _flatten(_with_percentiles(stg, g, keys, pcts=([0.5, 0.95, 0.99], None)), keys)
-    out = g.select(
+    out = daily_state_rows(_flatten(_with_percentiles(stg, g, keys, pcts=(DAILY_PERCENTILES, None)), keys))
+    if ordered:
+        out = out.orderBy(F.col("transaction_date").desc(), F.col("total_transactions").desc(),
+                          F.col("state").asc_nulls_last())
+    return out
+
+
+def daily_state_rows(groups: DataFrame) -> DataFrame:
+    """The daily mart's columns from the measures of its groups."""
+    return groups.select(
         "transaction_date",
         "state",
         F.col("n").alias("total_transactions"),
@@ -106,10 +117,6 @@ def daily_state_metrics(stg: DataFrame, ordered: bool = False) -> DataFrame:
         F.col("um").alias("unique_merchants"),
         rnd("dist", 2).alias("avg_distance_km"),
     )
-    if ordered:
-        out = out.orderBy(F.col("transaction_date").desc(), F.col("total_transactions").desc(),
-                          F.col("state").asc_nulls_last())
-    return out
 
 
 def fraud_by_category(stg: DataFrame) -> DataFrame:
@@ -219,6 +226,14 @@ def fraud_by_state(stg: DataFrame) -> DataFrame:
     return _sorted_small(out, F.col("fraud_rate").desc(), F.col("state").asc_nulls_last())
 
 
+def row_order() -> Column:
+    """A row's (transaction_time, transaction_id, gender, state) as a struct that sorts NULLs last."""
+    order = []
+    for c in ["transaction_time", "transaction_id", "gender", "state"]:
+        order += [F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(c)]
+    return F.struct(*order)
+
+
 def first_row_pick(stg: DataFrame, keys: list[str], keyed: bool = False) -> DataFrame:
     """Per key, gender and state of the row least by (transaction_time,
     transaction_id, gender, state), NULLs last: a deterministic ``any()``.
@@ -226,10 +241,7 @@ def first_row_pick(stg: DataFrame, keys: list[str], keyed: bool = False) -> Data
     Kept apart from the main aggregation because a minimum over text runs as
     a sort-based aggregate; here it sorts only a narrow projection.
     """
-    order = []
-    for c in ["transaction_time", "transaction_id", "gender", "state"]:
-        order += [F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(c)]
-    picked = stg.groupBy(_key(keys)).agg(F.min(F.struct(*order)).alias("_p"))
+    picked = stg.groupBy(_key(keys)).agg(F.min(row_order()).alias("_p"))
     picked = picked.select("_k", F.col("_p.gender").alias("gender"), F.col("_p.state").alias("state"))
     return picked if keyed else _flatten(picked, keys)
 
@@ -263,11 +275,22 @@ def customer_risk_profile(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS, o
         M.mean("transaction_hour", M.is_fraud()).alias("fraud_hour"),
     )
     g = _with_percentiles(stg, g, keys, p_all=([0.5], None))
-    g = _flatten(g.join(first_row_pick(stg, keys, keyed=True), "_k", "left"), keys)
+    out = customer_profile_rows(_flatten(g.join(first_row_pick(stg, keys, keyed=True), "_k", "left"), keys), params)
+    if ordered:
+        out = out.orderBy(
+            ratio(F.col("fraud_transactions"), F.col("total_transactions")).desc(), F.col("total_transactions").desc(),
+            F.col("customer_id").asc_nulls_last(), F.col("customer_full_name").asc_nulls_last(),
+        )
+    return out
+
+
+def customer_profile_rows(groups: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
+    """The customer mart's columns from the measures of its groups."""
     rate = ratio(F.col("f"), F.col("n"))
     span = F.datediff(F.col("last_d"), F.col("first_d")).cast("long")
-    out = g.select(
-        *keys,
+    return groups.select(
+        "customer_id",
+        "customer_full_name",
         "gender",
         "state",
         risk_level(rate, params.high_risk, params.medium_risk).alias("risk_level"),
@@ -296,14 +319,7 @@ def customer_risk_profile(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS, o
         span.alias("days_active"),
         rnd(ratio(F.col("n"), span), 2).alias("transactions_per_day"),
         rnd("fraud_hour", 1).alias("avg_fraud_hour"),
-        rate.alias("_rate"),
     )
-    if ordered:
-        out = out.orderBy(
-            F.col("_rate").desc(), F.col("total_transactions").desc(),
-            F.col("customer_id").asc_nulls_last(), F.col("customer_full_name").asc_nulls_last(),
-        )
-    return out.drop("_rate")
 
 
 def hourly_fraud_pattern(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:

@@ -45,6 +45,12 @@ def exact_amount_sum(where: Column | None = None) -> Column:
     return F.sum(m if where is None else F.when(where, m))
 
 
+def amount_count(where: Column | None = None) -> Column:
+    """How many amounts are numbers, so that they count in a mean."""
+    m = money("amount")
+    return F.count(m if where is None else F.when(where, m))
+
+
 def amount_mean(where: Column | None = None) -> Column:
     """Mean of the amounts that are numbers, NULL when there are none."""
     m = money("amount")

@@ -1,17 +1,22 @@
 """Incremental merges of newly loaded transactions into marts.
 
-A mart is kept as a base snapshot plus patches. Loading a batch appends its
-raw rows once, recomputes only the groups the new rows touch (over all raw
-rows of those groups, since percentiles and distinct counts cannot be added
-up from old values), and appends those rows as a patch tagged with a
-time-ordered version. Reading the mart takes, per key, the row of the newest
-patch, else the base row. Rerunning a stopped merge skips the parts already
-committed and gives the same mart.
+Beside a mart, the tallies of its groups are kept (``cardrisk.operators.tallies``):
+totals and the number of rows of each value, which add up, also to percentiles
+and distinct counts. A load appends its raw rows and their tallies; the groups it
+touches are then worked out anew from their tallies and appended to the mart as a
+patch. The raw table is read only once, when the mart is first built.
+
+Mart and tallies are stored as a snapshot with later batches on top. In the mart,
+the newest row of a group counts; tallies add up. After every ``compact_after``
+batches a new snapshot takes them in, so that reads do not grow with the number
+of loads. Each step is committed on its own, and a rerun of a stopped merge goes
+on from there. Merges into one mart must run one after the other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,83 +25,112 @@ from pyspark.sql.window import Window
 from cardrisk.operators import marts
 from cardrisk.operators.flags import null_safe_semi_join
 from cardrisk.operators.staging import stage_transactions
+from cardrisk.operators.tallies import groups_from, merge_tallies, tally
 from cardrisk.plans.loads import RAW_TABLE, load_exports
-from cardrisk.schema import RAW_COLUMNS, RAW_SCHEMA
 from cardrisk.session import new_run_id
-from cardrisk.sources.tables import (
-    append_batch,
-    latest_snapshot,
-    publish_snapshot,
-    read_appended,
-)
+from cardrisk.sources.tables import append_batch, committed_batches, latest_snapshot, publish_snapshot
 
 VERSION = "_version"
+COMPACT_AFTER = 20
 
 
-def _all_raw(spark: SparkSession, base_raw: DataFrame, root: str) -> DataFrame:
-    extra = read_appended(spark, root, RAW_TABLE)
-    if extra is None:
-        return base_raw.select(*RAW_COLUMNS)
-    extra = extra.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA.fields])
-    return base_raw.select(*RAW_COLUMNS).unionByName(extra)
+@dataclass(frozen=True)
+class MergedMart:
+    """A mart that loads can be merged into: its keys, the columns whose distinct values
+    it counts, its amount percentiles, whether it shows values of a group's first row, and
+    the function that makes its rows from the measures of its groups."""
 
+    name: str
+    keys: tuple[str, ...]
+    distinct: tuple[str, ...]
+    percentiles: dict[str, list[float]]
+    first_row: bool
+    rows: Callable[[DataFrame], DataFrame]
 
-def _merged_view(spark: SparkSession, root: str, name: str, keys: list[str]) -> DataFrame:
-    base = spark.read.parquet(latest_snapshot(spark, root, name)).withColumn(VERSION, F.lit(""))
-    patches = read_appended(spark, root, f"{name}_patches")
-    layers = base if patches is None else base.unionByName(patches)
+    def tally(self, raw: DataFrame) -> DataFrame:
+        return tally(stage_transactions(raw), list(self.keys), list(self.distinct), self.first_row)
+
+    def build(self, tallies: DataFrame) -> DataFrame:
+        return self.rows(groups_from(tallies, list(self.keys), list(self.distinct), **self.percentiles))
+
+
+DAILY_STATE = MergedMart("daily_state_metrics", ("transaction_date", "state"), ("customer_id", "merchant_name"),
+                         {"pcts": marts.DAILY_PERCENTILES}, False, marts.daily_state_rows)
+CUSTOMERS = MergedMart("customer_risk_profile", ("customer_id", "customer_full_name"), ("category", "merchant_name"),
+                       {"p_all": [0.5]}, True, marts.customer_profile_rows)
+
+
+def _run_id(folder: str) -> str:
+    return folder.rsplit("/", 1)[1]
+
+
+def _later_batches(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Folders of the batches that the newest snapshot of ``name`` does not hold yet."""
+    snapshot = _run_id(latest_snapshot(spark, root, name))
+    return [f for f in committed_batches(spark, root, f"{name}_patches").values() if _run_id(f) > snapshot]
+
+
+def _stored_tallies(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spark.read.parquet(latest_snapshot(spark, root, name), *_later_batches(spark, root, name))
+
+
+def _merged_view(spark: SparkSession, root: str, mart: MergedMart) -> DataFrame:
+    base = spark.read.parquet(latest_snapshot(spark, root, mart.name))
+    patches = _later_batches(spark, root, mart.name)
+    if not patches:
+        return base
+    layers = base.withColumn(VERSION, F.lit("")).unionByName(spark.read.parquet(*patches))
     # Per key the newest layer wins; a key has one row per layer that touched it.
-    w = Window.partitionBy(*keys).orderBy(F.col(VERSION).desc())
+    w = Window.partitionBy(*mart.keys).orderBy(F.col(VERSION).desc())
     return layers.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", VERSION)
 
 
-def touched_time_range(touched: DataFrame) -> Column | None:
-    """A raw-table filter that Parquet can push down: the time texts from the first
-    to the last touched date. Rows whose time does not parse have no date and can hold
-    any text, so there is no filter if one of them is touched."""
-    r = touched.agg(F.min("transaction_date").alias("first"), F.date_add(F.max("transaction_date"), 1).alias("end"),
-                    F.count_if(F.col("transaction_date").isNull()).alias("undated")).first()
-    if r["first"] is None or r["undated"]:
-        return None
-    return (F.col("transaction_time") >= r["first"].isoformat()) & (F.col("transaction_time") < r["end"].isoformat())
-
-
-def merge_into_mart(spark: SparkSession, base_raw: DataFrame, lines: DataFrame, root: str, name: str,
-                    keys: list[str], build: Callable[[DataFrame], DataFrame],
-                    prefilter: Callable[[DataFrame], Column | None] | None = None) -> DataFrame:
-    """Fold export ``lines`` into mart ``name`` under ``root``; return the merged mart.
-
-    ``prefilter`` turns the touched keys into a pushable raw-table filter
-    that keeps every raw row of those keys, so the recomputation reads only
-    the files that can hold them.
-    """
-    if latest_snapshot(spark, root, name) is None:
-        publish_snapshot(build(stage_transactions(base_raw)), root, name)
-    report = load_exports(lines, root)
-    new_stg = stage_transactions(spark.read.parquet(report.rows_path))
-    touched = new_stg.select(*keys).distinct()
-    raw = _all_raw(spark, base_raw, root)
-    cond = prefilter(touched) if prefilter else None
-    if cond is not None:
-        raw = raw.filter(cond)
-    affected = null_safe_semi_join(stage_transactions(raw), touched, keys)
-    version = new_run_id()
-    patch = build(affected).withColumn(VERSION, F.lit(version))
-    append_batch(patch, root, f"{name}_patches", report.batch_id, run_id=version)
-    return _merged_view(spark, root, name, keys)
+def _key_range(touched: DataFrame, key: str) -> Column:
+    """A filter for the values of ``key`` in ``touched`` that Parquet can push down to skip files."""
+    r = touched.agg(F.min(key).alias("first"), F.max(key).alias("last"), F.count_if(F.col(key).isNull()).alias("nulls")).first()
+    within = F.lit(False) if r["first"] is None else F.col(key).between(F.lit(r["first"]), F.lit(r["last"]))
+    return within | F.col(key).isNull() if r["nulls"] else within
+
+
+def merge_into_mart(spark: SparkSession, base_raw: DataFrame, lines: DataFrame, root: str, mart: MergedMart,
+                    compact_after: int = COMPACT_AFTER) -> DataFrame:
+    """Load export ``lines``, fold them into ``mart`` under ``root`` and return the merged mart.
+    Batches that were loaded but not merged yet are folded in too.
+
+    ``base_raw`` is the raw table from before the first merge; only that merge reads it."""
+    keys, tallies = list(mart.keys), f"{mart.name}_tallies"
+
+    def by_key(df: DataFrame) -> DataFrame:
+        return df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(*keys)
+
+    if latest_snapshot(spark, root, tallies) is None:
+        publish_snapshot(by_key(mart.tally(base_raw)), root, tallies)
+    if latest_snapshot(spark, root, mart.name) is None:
+        publish_snapshot(mart.build(spark.read.parquet(latest_snapshot(spark, root, tallies))), root, mart.name)
+    load_exports(lines, root)
+    merged = committed_batches(spark, root, f"{mart.name}_patches")
+    # Usually one batch; more after a stop, or if loads ran without a merge.
+    for batch_id, folder in committed_batches(spark, root, RAW_TABLE).items():
+        if batch_id in merged:
+            continue
+        new, _ = append_batch(mart.tally(spark.read.parquet(folder)), root, f"{tallies}_patches", batch_id, sort_by=keys)
+        touched = spark.read.parquet(new).select(*keys).distinct()
+        stored = _stored_tallies(spark, root, tallies).filter(_key_range(touched, keys[0]))
+        version = new_run_id()
+        patch = mart.build(merge_tallies(null_safe_semi_join(stored, touched, keys), keys)).withColumn(VERSION, F.lit(version))
+        append_batch(patch, root, f"{mart.name}_patches", batch_id, run_id=version)
+    if len(_later_batches(spark, root, tallies)) >= compact_after:
+        publish_snapshot(by_key(merge_tallies(_stored_tallies(spark, root, tallies), keys)), root, tallies)
+    if len(_later_batches(spark, root, mart.name)) >= compact_after:
+        publish_snapshot(_merged_view(spark, root, mart), root, mart.name)
+    return _merged_view(spark, root, mart)
 
 
 def merge_daily_state(spark: SparkSession, base_raw: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     """daily_state_metrics over base and newly loaded rows, rewriting only touched date-state rows."""
-    return merge_into_mart(
-        spark, base_raw, lines, root, "daily_state_metrics", ["transaction_date", "state"],
-        marts.daily_state_metrics, prefilter=touched_time_range,
-    )
+    return merge_into_mart(spark, base_raw, lines, root, DAILY_STATE)
 
 
 def merge_customer_profiles(spark: SparkSession, base_raw: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     """customer_risk_profile over base and newly loaded rows, rewriting only touched customers."""
-    return merge_into_mart(
-        spark, base_raw, lines, root, "customer_risk_profile", ["customer_id", "customer_full_name"],
-        marts.customer_risk_profile,
-    )
+    return merge_into_mart(spark, base_raw, lines, root, CUSTOMERS)

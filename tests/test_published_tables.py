@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators import marts
 from cardrisk.operators.staging import stage_transactions
-from cardrisk.plans import incremental, jobs, loads, merchant_watch
+from cardrisk.plans import jobs, loads, merchant_watch
 from cardrisk.plans.reports import publish_reports
 from cardrisk.sources.dates import read_dates, write_dates
 from cardrisk.sources.exports import LINE_SCHEMA, join_quoted_lines, read_export_files
-from cardrisk.sources.tables import latest_snapshot
+from cardrisk.sources.tables import latest_snapshot, raw_table
 from cardrisk.streaming import jobs as streams
 
 DAY = datetime.date
@@ -49,7 +49,7 @@ def test_risk_changes_equal_the_two_full_marts(spark, data_root, scratch):
     def mart(rows):
         return {(r[0], r[1]): tuple(r)[2:] for r in marts.merchant_analytics(stage_transactions(rows)).select(*columns).collect()}
 
-    before, after = mart(raw), mart(incremental._all_raw(spark, raw, scratch))
+    before, after = mart(raw), mart(raw_table(spark, [f"{d}/card_transactions.parquet"], scratch))
     expected = set()
     for key, now in after.items():
         old = before.get(key, (None, None))
