@@ -19,6 +19,7 @@ from cardrisk.operators.flags import null_safe_semi_join
 from cardrisk.operators.sql_parts import with_staged as _with_staged
 from cardrisk.operators.staging import PARSED_TIME_SQL
 from cardrisk.schema import AMOUNT_BUCKETS, RAW_COLUMNS, REGIONS, RISK_LEVELS
+from cardrisk.session import rows_with_keys
 
 CHECK_SCHEMA = "check_name string, failures bigint, status string"
 
@@ -88,6 +89,15 @@ def _repeated_keys(df: DataFrame, check: Check) -> DataFrame:
     return keyed.groupBy(*cols).count().filter(F.col("count") > 1)
 
 
+def _rows_of_repeated_hashes(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows whose hash of ``columns`` occurs more than once: all rows that are equal in them, and rare collisions.
+
+    Only the hashes are shuffled, not the rows."""
+    hashed = df.withColumn("_h", F.xxhash64(*columns))
+    repeated = hashed.groupBy("_h").count().filter(F.col("count") > 1)
+    return rows_with_keys(hashed, repeated, "_h").select(*df.columns)
+
+
 def _unique_failures(df: DataFrame, check: Check) -> DataFrame:
     """Number of distinct keys that occur more than once."""
     return _repeated_keys(df, check).agg(F.count(F.lit(1)).alias("failures")).select(
@@ -137,7 +147,9 @@ def violations(df: DataFrame, checks: list[Check]) -> DataFrame:
         out = df.select(F.explode(names).alias("check_name"), "*")
     for check in checks:
         if check.kind == "unique":
-            rows = null_safe_semi_join(df, _repeated_keys(df, check), list(check.columns))
+            keyed = df.dropna(subset=list(check.columns)) if len(check.columns) == 1 else df
+            rows = _rows_of_repeated_hashes(keyed, list(check.columns)).checkpoint()
+            rows = null_safe_semi_join(rows, _repeated_keys(rows, check), list(check.columns))
             rows = rows.select(F.lit(check.check_name).alias("check_name"), "*")
             out = rows if out is None else out.unionByName(rows)
     return df.select(F.lit("").alias("check_name"), "*").limit(0) if out is None else out

@@ -34,3 +34,18 @@ def test_staging_scan_reads_only_used_columns(spark, data_root):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     for unused in ["street", "one_city", "post_code", "population_city", "jobs"]:
         assert unused not in scan.split("]")[0]
+
+
+@pytest.fixture()
+def no_free_broadcasts(spark):
+    """Spark sends no table to all tasks on its own, as with large tables."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_staged_rows_are_not_shuffled_to_find_repeated_ids(spark, data_root, no_free_broadcasts):
+    stg = jobs.staged(spark, f"{data_root}/sf0.001")
+    plan = quality.staging_check_violations(stg)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1  # for the checks of single rows; the rest is among the few rows with repeated ids
