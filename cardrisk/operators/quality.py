@@ -342,9 +342,7 @@ def repeated_raw_rows(raw: DataFrame) -> DataFrame:
     shuffle; rows whose hash repeats (the copies, plus rare collisions) are
     then grouped exactly on all 18 columns, which settles collisions.
     """
-    hashed = raw.withColumn("_h", F.xxhash64(*RAW_COLUMNS))
-    repeated = hashed.groupBy("_h").count().filter(F.col("count") > 1).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
+    candidates = _rows_of_repeated_hashes(raw, RAW_COLUMNS)
     return candidates.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
 
 

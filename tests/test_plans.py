@@ -49,3 +49,8 @@ def test_staged_rows_are_not_shuffled_to_find_repeated_ids(spark, data_root, no_
     stg = jobs.staged(spark, f"{data_root}/sf0.001")
     plan = quality.staging_check_violations(stg)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1  # for the checks of single rows; the rest is among the few rows with repeated ids
+
+
+def test_raw_rows_are_not_shuffled_to_find_repeated_rows(spark, data_root, no_free_broadcasts):
+    plan = quality.repeated_raw_rows(jobs.raw(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
