@@ -41,6 +41,14 @@ def test_exact_copies_match_plain_grouping(spark):
     assert sorted(map(tuple, got), key=str) == plain_copies(rows)
 
 
+def test_texts_with_one_digest_are_told_apart(spark):
+    """The digests are made up: no two texts with one SHA-256 digest are known."""
+    rows = [(1, 1, "a", 0), (2, 1, "b", 1), (3, 1, "b", 2)]
+    suspects = spark.createDataFrame(rows, "doc_id long, size int, text string, row long").withColumn("text_sha256", F.lit(b"same"))
+    got = exact_copies._compare(suspects).select("doc_id", "keep_id", "group_size", "kept").collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1, True), (2, 2, 2, True), (3, 2, 2, False)]
+
+
 def test_fingerprints_are_matched_without_a_shuffle(spark):
     rows = exact_copies._bucketed(spark, spark.range(50).select((F.col("id") % 4).cast("int").alias("sender"), "id"), 4)
     plan = rows.groupBy("sender").applyInArrow(lambda t: t, "sender int, id long")._jdf.queryExecution().executedPlan().toString()
