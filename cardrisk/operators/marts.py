@@ -1,7 +1,8 @@
 """The six reporting marts, each one row per group of the staging table.
 
-Every mart is a single hash aggregation over staging (partial aggregation
-before the shuffle), followed by row-wise rounding and, where a measure
+Every mart is a hash aggregation over staging (partial aggregation before
+the shuffle) beside one that counts the single values of each group, for
+distinct counts and percentiles, followed by row-wise rounding and, where a measure
 compares a group with the whole table, a window or a one-row broadcast over
 the already aggregated groups. Money is summed exactly; ``rN`` rounds half
 to even at N places.
@@ -57,15 +58,44 @@ def _flatten(groups: DataFrame, keys: list[str]) -> DataFrame:
     return groups.select(*[F.col(f"_k.{k}").alias(k) for k in keys], *[c for c in groups.columns if c != "_k"])
 
 
-def _with_percentiles(stg: DataFrame, groups: DataFrame, keys: list[str], **specs) -> DataFrame:
-    """Join exact amount percentiles, computed in their own aggregation, to
-    groups keyed by ``_key(keys)``. Kept apart from distinct counts: combined,
-    Spark would keep a percentile buffer for every (group, distinct value) pair.
-    Equal amounts are counted first, so a large group is spread over many tasks."""
-    counts = [M.n_where(F.lit(True) if where is None else where).alias(f"_n_{name}") for name, (_, where) in specs.items()]
-    amounts = stg.groupBy(_key(keys), "amount").agg(*counts)
-    aggs = [F.percentile("amount", [float(p) for p in ps], F.col(f"_n_{name}")).alias(name) for name, (ps, _) in specs.items()]
-    return groups.join(amounts.groupBy("_k").agg(*aggs), "_k", "left")
+def _digest(*cols: Column) -> Column:
+    """128 bits that stand for values of any type, NULL apart from empty: narrower to shuffle than long names and ids."""
+    parts = [x for c in cols for x in (c.isNull(), c)]
+    return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit("second half"), *parts).alias("b"))
+
+
+def _with_values(stg: DataFrame, groups: DataFrame, keys: list[str], distinct: dict[str, tuple[str, str | None]],
+                 percentiles: dict[str, tuple[list[float], bool]] | None = None) -> DataFrame:
+    """Join what takes a group's single values to groups keyed by ``_key(keys)``.
+
+    ``distinct`` names, per column, the number of its distinct values and, if wanted, of those
+    among frauds; ``percentiles`` names exact amount percentiles, over all rows or over frauds
+    only (True). Equal values are counted first, one narrow row per group and value, so that
+    neither the other measures nor repeated values are shuffled and a large group is spread
+    over many tasks. Texts are told apart by their digests."""
+    percentiles = percentiles or {}
+    amount, nothing = F.lit(0).cast("tinyint"), F.lit(None)
+    values = [F.struct(F.lit(i).cast("tinyint").alias("what"), nothing.cast("double").alias("number"), F.when(F.col(c).isNotNull(), _digest(F.col(c))).alias("text"))
+              for i, c in enumerate(distinct, 1)]
+    if percentiles:
+        values.append(F.struct(amount.alias("what"), F.col("amount").alias("number"), nothing.cast("struct<a: bigint, b: bigint>").alias("text")))
+    group = _digest(*[F.col(k) for k in keys])
+    counted = stg.select(group.alias("_g"), M.is_fraud().alias("_fraud"), F.inline(F.array(*values)))
+    counted = counted.filter(F.col("number").isNotNull() | F.col("text").isNotNull())
+    counted = counted.groupBy("_g", "what", "number", "text").agg(M.n_rows().alias("_n"), M.n_where(F.col("_fraud")).alias("_f"))
+    aggs, counts = [], []
+    for i, (every, frauds) in enumerate(distinct.values(), 1):
+        aggs.append(F.count_if(F.col("what") == i).alias(every))
+        counts.append(every)
+        if frauds:
+            aggs.append(F.count_if((F.col("what") == i) & (F.col("_f") > 0)).alias(frauds))
+            counts.append(frauds)
+    for name, (ps, of_frauds) in percentiles.items():
+        times = F.when(F.col("what") == amount, F.col("_f" if of_frauds else "_n")).otherwise(0)
+        aggs.append(F.percentile("number", [float(p) for p in ps], times).alias(name))
+    of_group = _digest(*[F.col(f"_k.{k}") for k in keys])
+    joined = groups.withColumn("_g", of_group).join(counted.groupBy("_g").agg(*aggs), "_g", "left").drop("_g")
+    return joined.withColumns({c: F.coalesce(c, F.lit(0).cast("long")) for c in counts})
 
 
 DAILY_PERCENTILES = [0.5, 0.95, 0.99]
@@ -85,11 +115,10 @@ def daily_state_metrics(stg: DataFrame, ordered: bool = False) -> DataFrame:
         M.amount_sum(M.is_fraud()).alias("sum_f"),
         M.amount_mean().alias("avg_all"),
         M.amount_mean(M.is_fraud()).alias("avg_f"),
-        M.distinct("customer_id").alias("uc"),
-        M.distinct("merchant_name").alias("um"),
         M.mean("distance_km").alias("dist"),
     )
-    out = daily_state_rows(_flatten(_with_percentiles(stg, g, keys, pcts=(DAILY_PERCENTILES, None)), keys))
+    out = daily_state_rows(_flatten(_with_values(
+        stg, g, keys, {"customer_id": ("uc", None), "merchant_name": ("um", None)}, {"pcts": (DAILY_PERCENTILES, False)}), keys))
     if ordered:
         out = out.orderBy(F.col("transaction_date").desc(), F.col("total_transactions").desc(),
                           F.col("state").asc_nulls_last())
@@ -132,12 +161,11 @@ def fraud_by_category(stg: DataFrame) -> DataFrame:
         M.amount_mean().alias("avg_all"),
         M.amount_mean(M.is_fraud()).alias("avg_f"),
         M.amount_mean(M.is_legit()).alias("avg_l"),
-        M.distinct("customer_id").alias("uc"),
-        M.distinct("merchant_name").alias("um"),
         M.mean("distance_km").alias("dist"),
         M.mean("distance_km", M.is_fraud()).alias("dist_f"),
     )
-    g = _with_percentiles(stg, g, ["category"], p_all=([0.5], None), p_f=([0.5], M.is_fraud()))
+    g = _with_values(stg, g, ["category"], {"customer_id": ("uc", None), "merchant_name": ("um", None)},
+                     {"p_all": ([0.5], False), "p_f": ([0.5], True)})
     g = _flatten(g, ["category"])
     rate = ratio(F.col("f"), F.col("n"))
     out = g.select(
@@ -171,7 +199,7 @@ def fraud_by_state(stg: DataFrame) -> DataFrame:
     gender split."""
     male = F.col("gender") == "M"
     female = F.col("gender") == "F"
-    g = stg.groupBy("state").agg(
+    g = stg.groupBy(_key(["state"])).agg(
         M.n_rows().alias("n"),
         M.n_where(M.is_fraud()).alias("f"),
         M.n_where(M.is_legit()).alias("l"),
@@ -180,18 +208,14 @@ def fraud_by_state(stg: DataFrame) -> DataFrame:
         M.amount_sum(M.is_legit()).alias("sum_l"),
         M.amount_mean().alias("avg_all"),
         M.amount_mean(M.is_fraud()).alias("avg_f"),
-        M.distinct("customer_id").alias("uc"),
-        M.distinct("customer_id", M.is_fraud()).alias("fc"),
-        M.distinct("merchant_name").alias("um"),
-        M.distinct("merchant_name", M.is_fraud()).alias("fm"),
         M.mean("distance_km").alias("dist"),
         M.mean("distance_km", M.is_fraud()).alias("dist_f"),
-        M.distinct("category", M.is_fraud()).alias("fcat"),
         M.n_where(male).alias("mt"),
         M.n_where(female).alias("ft"),
         M.n_where(male & M.is_fraud()).alias("mf"),
         M.n_where(female & M.is_fraud()).alias("ff"),
     )
+    g = _flatten(_with_values(stg, g, ["state"], {"customer_id": ("uc", "fc"), "merchant_name": ("um", "fm"), "category": ("ucat", "fcat")}), ["state"])
     rate = ratio(F.col("f"), F.col("n"))
     out = g.select(
         "state",
@@ -264,17 +288,13 @@ def customer_risk_profile(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS, o
         M.amount_mean(M.is_fraud()).alias("avg_f"),
         F.max("amount").alias("max_amt"),
         F.min("amount").alias("min_amt"),
-        M.distinct("category").alias("ucat"),
-        M.distinct("category", M.is_fraud()).alias("fcat"),
-        M.distinct("merchant_name").alias("um"),
-        M.distinct("merchant_name", M.is_fraud()).alias("fm"),
         M.mean("distance_km").alias("dist"),
         F.max("distance_km").alias("max_dist"),
         F.min("transaction_date").alias("first_d"),
         F.max("transaction_date").alias("last_d"),
         M.mean("transaction_hour", M.is_fraud()).alias("fraud_hour"),
     )
-    g = _with_percentiles(stg, g, keys, p_all=([0.5], None))
+    g = _with_values(stg, g, keys, {"category": ("ucat", "fcat"), "merchant_name": ("um", "fm")}, {"p_all": ([0.5], False)})
     out = customer_profile_rows(_flatten(g.join(first_row_pick(stg, keys, keyed=True), "_k", "left"), keys), params)
     if ordered:
         out = out.orderBy(
@@ -326,7 +346,8 @@ def hourly_fraud_pattern(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) ->
     """Per weekday and hour: fraud rate and its lift over the global rate,
     high-risk flag, share of all fraud, amounts, customers and rank within
     the day. The global rate is summed from the 168 groups, not rescanned."""
-    g = stg.groupBy("day_of_week", "transaction_hour").agg(
+    slots = ["day_of_week", "transaction_hour"]
+    g = stg.groupBy(_key(slots)).agg(
         M.n_rows().alias("n"),
         M.n_where(M.is_fraud()).alias("f"),
         M.n_where(M.is_legit()).alias("l"),
@@ -335,10 +356,9 @@ def hourly_fraud_pattern(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) ->
         M.amount_sum(M.is_fraud()).alias("sum_f"),
         M.amount_mean().alias("avg_all"),
         M.amount_mean(M.is_fraud()).alias("avg_f"),
-        M.distinct("customer_id").alias("uc"),
-        M.distinct("customer_id", M.is_fraud()).alias("fc"),
         M.mean("distance_km", M.is_fraud()).alias("dist_f"),
     )
+    g = _flatten(_with_values(stg, g, slots, {"customer_id": ("uc", "fc")}), slots)
     rate = ratio(F.col("f"), F.col("n"))
     g = g.withColumn("_G", ratio(F.sum("f").over(_whole()), F.sum("n").over(_whole())))
     g = g.withColumn("_F", F.sum("f").over(_whole()))
@@ -385,10 +405,6 @@ def merchant_stats(stg: DataFrame) -> DataFrame:
         M.amount_mean(M.is_fraud()).alias("avg_f"),
         M.amount_mean(M.is_legit()).alias("avg_l"),
         F.max("amount").alias("max_amt"),
-        M.distinct("customer_id").alias("uc"),
-        M.distinct("customer_id", M.is_fraud()).alias("fc"),
-        M.distinct("category").alias("ucat"),
-        M.distinct("state").alias("ust"),
         M.mean("distance_km").alias("dist"),
         M.mean("distance_km", M.is_fraud()).alias("dist_f"),
         F.min("transaction_date").alias("first_d"),
@@ -411,7 +427,8 @@ def merchant_analytics(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS, orde
     """
     ensure_checkpoint_dir(stg.sparkSession)
     mkeys = ["merchant_name", "merchant_clean_name"]
-    g = _flatten(_with_percentiles(stg, merchant_stats(stg), mkeys, p_all=([0.5], None)), mkeys).checkpoint()
+    values = {"customer_id": ("uc", "fc"), "category": ("ucat", None), "state": ("ust", None)}
+    g = _flatten(_with_values(stg, merchant_stats(stg), mkeys, values, {"p_all": ([0.5], False)}), mkeys).checkpoint()
     base = g.agg(
         ratio(F.sum("f"), F.sum("n")).alias("_G"),
         ratio(F.sum("sum_dec"), F.sum("n_amt")).alias("_M"),
