@@ -4,7 +4,7 @@ row-at-a-time Python."""
 
 import pytest
 
-from cardrisk.operators import marts, quality, reports, timelines
+from cardrisk.operators import marts, models, quality, reports, timelines
 from cardrisk.plans import jobs
 
 BANNED = ["SinglePartition", "CartesianProduct", "BatchEvalPython"]
@@ -54,3 +54,16 @@ def test_staged_rows_are_not_shuffled_to_find_repeated_ids(spark, data_root, no_
 def test_raw_rows_are_not_shuffled_to_find_repeated_rows(spark, data_root, no_free_broadcasts):
     plan = quality.repeated_raw_rows(jobs.raw(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan
+
+
+def test_transactions_are_not_shuffled_by_merchant_or_hour(spark, data_root, no_free_broadcasts):
+    stg = jobs.staged(spark, f"{data_root}/sf0.001")
+    rated = models._with_rates(stg, models._fraud_counts(stg, ["merchant_name", "transaction_hour"]), 0.1, own=False)
+    plan = rated._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("mart", [marts.daily_state_metrics, marts.customer_risk_profile, marts.fraud_by_state])
+def test_marts_do_not_copy_rows_per_distinct_count(spark, data_root, mart):
+    plan = mart(jobs.staged(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan  # Spark's copies carry all measures of the mart
