@@ -63,6 +63,11 @@ def test_transactions_are_not_shuffled_by_merchant_or_hour(spark, data_root, no_
     assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
 
 
+def test_segments_add_up_customers_once(spark, data_root):
+    plan = models.customer_spend_segments(jobs.staged(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan and "Exchange" not in plan
+
+
 @pytest.mark.parametrize("mart", [marts.daily_state_metrics, marts.customer_risk_profile, marts.fraud_by_state])
 def test_marts_do_not_copy_rows_per_distinct_count(spark, data_root, mart):
     plan = mart(jobs.staged(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
