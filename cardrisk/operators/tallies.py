@@ -2,18 +2,21 @@
 
 Percentiles and distinct counts of two sets of rows cannot be worked out from
 those of each set, but how often each value occurs can. A group's tallies are
-its totals, one row per value with its number of rows, and its first row. The
-tallies of more rows are simply put beside them.
+its totals, one row per value with its number of rows, and its first row. Texts
+are kept as digests. The tallies of more rows are simply put beside them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions import ratio
 from cardrisk.operators import measures as M
 from cardrisk.operators.marts import row_order
+from cardrisk.session import tasks_for
 
 #: Columns whose distinct values are counted, with the names of the counts over all rows and over frauds.
 DISTINCT = {"customer_id": ("uc", "fc"), "merchant_name": ("um", "fm"), "category": ("ucat", "fcat")}
@@ -23,7 +26,7 @@ _MOST, _LEAST = ["max_amt", "max_dist", "last_d"], ["min_amt", "first_d"]
 
 def tally(stg: DataFrame, keys: list[str], distinct: list[str], first_row: bool = False) -> DataFrame:
     """The tallies of staged rows by ``keys``, with the values of the ``distinct`` columns and of the amount,
-    and each group's first row if asked for."""
+    and each group's first row if asked for. They come in the order of ``keys``, each kind of rows in tasks of its own."""
     fraud, distance, hour = M.is_fraud(), F.col("distance_km"), F.col("transaction_hour")
     totals = stg.groupBy(*keys).agg(
         M.n_rows().alias("n"),
@@ -46,17 +49,20 @@ def tally(stg: DataFrame, keys: list[str], distinct: list[str], first_row: bool
         F.count(F.when(fraud, hour)).alias("hour_n"),
     ).withColumn("what", F.lit("totals"))
     values = F.array(
-        F.struct(F.lit("amount").alias("what"), F.col("amount").alias("number"), F.lit(None).cast("string").alias("text")),
-        *[F.struct(F.lit(c).alias("what"), F.lit(None).cast("double").alias("number"), F.col(c).alias("text")) for c in distinct])
+        F.struct(F.lit("amount").alias("what"), F.col("amount").alias("number"), F.lit(None).cast("binary").alias("text")),
+        *[F.struct(F.lit(c).alias("what"), F.lit(None).cast("double").alias("number"), F.unhex(F.md5(c)).alias("text")) for c in distinct])
     counted = stg.select(*[F.col(k).alias(f"_{k}") for k in keys], "is_fraud", F.inline(values))
     counted = counted.filter(F.col("number").isNotNull() | F.col("text").isNotNull())
+    # Few rows of a group are equal, so they move to their place in the table first and are counted there.
+    # The values are part of the order, so that a large group takes many tasks.
+    counted = counted.repartitionByRange(tasks_for(stg), *[F.col(f"_{k}") for k in keys], "what", "number", "text")
     counted = counted.groupBy(*[F.col(f"_{k}").alias(k) for k in keys], "what", "number", "text").agg(
         M.n_rows().alias("n"), M.n_where(fraud).alias("f"))
-    tallies = totals.unionByName(counted, allowMissingColumns=True)
-    if not first_row:
-        return tallies
-    first = stg.groupBy(*keys).agg(F.min(row_order()).alias("first_row")).withColumn("what", F.lit("first row"))
-    return tallies.unionByName(first, allowMissingColumns=True)
+    tallies = totals.repartitionByRange(*keys).unionByName(counted, allowMissingColumns=True)
+    if first_row:
+        first = stg.groupBy(*keys).agg(F.min(row_order()).alias("first_row")).withColumn("what", F.lit("first row"))
+        tallies = tallies.unionByName(first.repartitionByRange(*keys), allowMissingColumns=True)
+    return tallies.sortWithinPartitions(*keys)
 
 
 def merge_tallies(tallies: DataFrame, keys: list[str]) -> DataFrame:
@@ -67,8 +73,16 @@ def merge_tallies(tallies: DataFrame, keys: list[str]) -> DataFrame:
         *[F.max(c).alias(c) for c in _MOST], *[F.min(c).alias(c) for c in _LEAST])
 
 
+def merge_values(tallies: DataFrame, keys: list[str], distinct: list[str], tasks: int) -> DataFrame:
+    """Tallies that ``groups_from`` can take: one row per group and value of a ``distinct`` column. The others add up as they are.
+    The values are dealt to ``tasks`` tasks, which bounds what one holds."""
+    counted = F.col("what").isin(distinct)
+    values = tallies.filter(counted).repartition(tasks, *keys, "what", "text").groupBy(*keys, "what", "text").agg(F.sum("n").alias("n"), F.sum("f").alias("f"))
+    return tallies.filter(~counted).unionByName(values, allowMissingColumns=True)
+
+
 def groups_from(tallies: DataFrame, keys: list[str], distinct: list[str], **percentiles: list[float]) -> DataFrame:
-    """The measures of each group, as the marts name them, from merged tallies.
+    """The measures of each group, as the marts name them, from tallies with merged values.
     ``percentiles`` names lists of amount percentiles."""
     totals, amount = F.col("what") == "totals", F.col("what") == "amount"
 
@@ -86,9 +100,11 @@ def groups_from(tallies: DataFrame, keys: list[str], distinct: list[str], **perc
     for c in distinct:
         every, frauds = DISTINCT[c]
         aggs += [F.count_if(F.col("what") == c).alias(every), F.count_if((F.col("what") == c) & (F.col("f") > 0)).alias(frauds)]
-    aggs += [F.percentile(F.when(amount, F.col("number")), ps, F.when(amount, F.col("n")).otherwise(0)).alias(name)
-             for name, ps in percentiles.items()]
-    if "first_row" not in tallies.columns:
-        return tallies.groupBy(*keys).agg(*aggs)
-    groups = tallies.groupBy(*keys).agg(*aggs, F.min("first_row").alias("_first"))
-    return groups.select("*", "_first.gender", "_first.state").drop("_first")
+    # Spark sorts all rows that go into a percentile or a least row, so these are worked out apart, over their own rows.
+    parts = [tallies.filter(~F.col("what").isin("amount", "first row")).groupBy(*keys).agg(*aggs),
+             tallies.filter(amount).groupBy(*keys).agg(*[F.percentile("number", ps, F.col("n")).alias(name) for name, ps in percentiles.items()])]
+    if "first_row" in tallies.columns:
+        first = tallies.filter(F.col("what") == "first row").groupBy(*keys).agg(F.min("first_row").alias("_first"))
+        parts.append(first.select(*keys, "_first.gender", "_first.state"))
+    groups = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return groups.groupBy(*keys).agg(*[F.any_value(c, F.lit(True)).alias(c) for c in groups.columns if c not in keys])

@@ -25,9 +25,9 @@ from pyspark.sql.window import Window
 from cardrisk.operators import marts
 from cardrisk.operators.flags import null_safe_semi_join
 from cardrisk.operators.staging import stage_transactions
-from cardrisk.operators.tallies import groups_from, merge_tallies, tally
+from cardrisk.operators.tallies import groups_from, merge_tallies, merge_values, tally
 from cardrisk.plans.loads import RAW_TABLE, load_exports
-from cardrisk.session import new_run_id
+from cardrisk.session import new_run_id, tasks_for
 from cardrisk.sources.tables import append_batch, committed_batches, latest_snapshot, publish_snapshot
 
 VERSION = "_version"
@@ -51,6 +51,7 @@ class MergedMart:
         return tally(stage_transactions(raw), list(self.keys), list(self.distinct), self.first_row)
 
     def build(self, tallies: DataFrame) -> DataFrame:
+        """The mart's rows from tallies that hold each value of a group once."""
         return self.rows(groups_from(tallies, list(self.keys), list(self.distinct), **self.percentiles))
 
 
@@ -104,7 +105,7 @@ def merge_into_mart(spark: SparkSession, base_raw: DataFrame, lines: DataFrame,
         return df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(*keys)
 
     if latest_snapshot(spark, root, tallies) is None:
-        publish_snapshot(by_key(mart.tally(base_raw)), root, tallies)
+        publish_snapshot(mart.tally(base_raw), root, tallies)
     if latest_snapshot(spark, root, mart.name) is None:
         publish_snapshot(mart.build(spark.read.parquet(latest_snapshot(spark, root, tallies))), root, mart.name)
     load_exports(lines, root)
@@ -113,11 +114,13 @@ def merge_into_mart(spark: SparkSession, base_raw: DataFrame, lines: DataFrame,
     for batch_id, folder in committed_batches(spark, root, RAW_TABLE).items():
         if batch_id in merged:
             continue
-        new, _ = append_batch(mart.tally(spark.read.parquet(folder)), root, f"{tallies}_patches", batch_id, sort_by=keys)
+        new, _ = append_batch(mart.tally(spark.read.parquet(folder)), root, f"{tallies}_patches", batch_id)
         touched = spark.read.parquet(new).select(*keys).distinct()
-        stored = _stored_tallies(spark, root, tallies).filter(_key_range(touched, keys[0]))
+        stored = _stored_tallies(spark, root, tallies)
+        tasks = tasks_for(stored)
+        stored = stored.filter(_key_range(touched, keys[0]))
         version = new_run_id()
-        patch = mart.build(merge_tallies(null_safe_semi_join(stored, touched, keys), keys)).withColumn(VERSION, F.lit(version))
+        patch = mart.build(merge_values(null_safe_semi_join(stored, touched, keys), keys, list(mart.distinct), tasks)).withColumn(VERSION, F.lit(version))
         append_batch(patch, root, f"{mart.name}_patches", batch_id, run_id=version)
     if len(_later_batches(spark, root, tallies)) >= compact_after:
         publish_snapshot(by_key(merge_tallies(_stored_tallies(spark, root, tallies), keys)), root, tallies)

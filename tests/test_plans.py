@@ -4,7 +4,7 @@ row-at-a-time Python."""
 
 import pytest
 
-from cardrisk.operators import marts, models, quality, reports, timelines
+from cardrisk.operators import marts, models, quality, reports, tallies, timelines
 from cardrisk.plans import jobs
 
 BANNED = ["SinglePartition", "CartesianProduct", "BatchEvalPython"]
@@ -72,3 +72,10 @@ def test_segments_add_up_customers_once(spark, data_root):
 def test_marts_do_not_copy_rows_per_distinct_count(spark, data_root, mart):
     plan = mart(jobs.staged(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan  # Spark's copies carry all measures of the mart
+
+
+def test_values_are_counted_where_their_tallies_are_stored(spark, data_root):
+    stg = jobs.staged(spark, f"{data_root}/sf0.001")
+    plan = tallies.tally(stg, ["transaction_date", "state"], ["customer_id"])._jdf.queryExecution().executedPlan().toString()
+    moved = plan.index("REPARTITION_BY_NUM")
+    assert "HashAggregate" not in plan[moved:] and "rangepartitioning" in plan[moved - 400 : moved]
