@@ -32,7 +32,7 @@ from cardrisk.operators.sql_parts import (
     sorted_amounts as _amts,
     with_staged as _with_staged,
 )
-from cardrisk.session import ensure_checkpoint_dir
+from cardrisk.session import ensure_checkpoint_dir, tasks_for
 
 
 def _whole():
@@ -58,31 +58,36 @@ def _flatten(groups: DataFrame, keys: list[str]) -> DataFrame:
     return groups.select(*[F.col(f"_k.{k}").alias(k) for k in keys], *[c for c in groups.columns if c != "_k"])
 
 
-def _digest(*cols: Column) -> Column:
-    """128 bits that stand for values of any type, NULL apart from empty: narrower to shuffle than long names and ids."""
+def _digest(name: str, *cols: Column) -> list[Column]:
+    """128 bits, as two numbers, that stand for values of any type, NULL apart from empty: narrower to shuffle than long names and ids."""
     parts = [x for c in cols for x in (c.isNull(), c)]
-    return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit("second half"), *parts).alias("b"))
+    return [F.xxhash64(*parts).alias(f"{name}_a"), F.xxhash64(F.lit("second half"), *parts).alias(f"{name}_b")]
+
+
+#: Groups with at least this share of all rows are spread over many tasks.
+LARGE_GROUP = 0.01
 
 
 def _with_values(stg: DataFrame, groups: DataFrame, keys: list[str], distinct: dict[str, tuple[str, str | None]],
-                 percentiles: dict[str, tuple[list[float], bool]] | None = None) -> DataFrame:
+                 percentiles: dict[str, tuple[list[float], bool]] | None = None, few_groups: bool = False) -> DataFrame:
     """Join what takes a group's single values to groups keyed by ``_key(keys)``.
 
     ``distinct`` names, per column, the number of its distinct values and, if wanted, of those
     among frauds; ``percentiles`` names exact amount percentiles, over all rows or over frauds
-    only (True). Equal values are counted first, one narrow row per group and value, so that
-    neither the other measures nor repeated values are shuffled and a large group is spread
-    over many tasks. Texts are told apart by their digests."""
+    only (True). Texts are told apart by their digests.
+
+    One narrow row per transaction moves to the task of its group, which does the rest. Large
+    groups, and all if there are only a ``few_groups``, are spread over many tasks instead: their
+    equal values are counted first, by group and value."""
     percentiles = percentiles or {}
-    amount, nothing = F.lit(0).cast("tinyint"), F.lit(None)
-    values = [F.struct(F.lit(i).cast("tinyint").alias("what"), nothing.cast("double").alias("number"), F.when(F.col(c).isNotNull(), _digest(F.col(c))).alias("text"))
-              for i, c in enumerate(distinct, 1)]
+    amount, group = F.lit(0).cast("tinyint"), ["_g_a", "_g_b"]
+    rows = stg.select(*_digest("_g", *[F.col(k) for k in keys]), M.is_fraud().alias("_fraud"), F.col("amount").alias("_amount"), *[
+        F.when(F.col(c).isNotNull(), half).alias(f"_{i}_{ab}") for i, c in enumerate(distinct, 1) for ab, half in zip("ab", _digest("_", F.col(c)))])
+    none = F.lit(None)
+    values = [F.struct(F.lit(i).cast("tinyint").alias("what"), none.cast("double").alias("number"), F.col(f"_{i}_a").alias("a"), F.col(f"_{i}_b").alias("b"))
+              for i in range(1, len(distinct) + 1)]
     if percentiles:
-        values.append(F.struct(amount.alias("what"), F.col("amount").alias("number"), nothing.cast("struct<a: bigint, b: bigint>").alias("text")))
-    group = _digest(*[F.col(k) for k in keys])
-    counted = stg.select(group.alias("_g"), M.is_fraud().alias("_fraud"), F.inline(F.array(*values)))
-    counted = counted.filter(F.col("number").isNotNull() | F.col("text").isNotNull())
-    counted = counted.groupBy("_g", "what", "number", "text").agg(M.n_rows().alias("_n"), M.n_where(F.col("_fraud")).alias("_f"))
+        values.append(F.struct(amount.alias("what"), F.col("_amount").alias("number"), none.cast("long").alias("a"), none.cast("long").alias("b")))
     aggs, counts = [], []
     for i, (every, frauds) in enumerate(distinct.values(), 1):
         aggs.append(F.count_if(F.col("what") == i).alias(every))
@@ -93,8 +98,22 @@ def _with_values(stg: DataFrame, groups: DataFrame, keys: list[str], distinct: d
     for name, (ps, of_frauds) in percentiles.items():
         times = F.when(F.col("what") == amount, F.col("_f" if of_frauds else "_n")).otherwise(0)
         aggs.append(F.percentile("number", [float(p) for p in ps], times).alias(name))
-    of_group = _digest(*[F.col(f"_k.{k}") for k in keys])
-    joined = groups.withColumn("_g", of_group).join(counted.groupBy("_g").agg(*aggs), "_g", "left").drop("_g")
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        counted = rows.select(*group, "_fraud", F.inline(F.array(*values))).filter(F.col("number").isNotNull() | F.col("a").isNotNull())
+        counted = counted.groupBy(*group, "what", "number", "a", "b").agg(M.n_rows().alias("_n"), M.n_where(F.col("_fraud")).alias("_f"))
+        return counted.groupBy(*group).agg(*aggs)
+
+    if few_groups:
+        found = add_up(rows)
+    else:
+        large = rows.stat.freqItems(["_g_a"], LARGE_GROUP).first()[0]
+        is_large = F.col("_g_a").isin(large)
+        found = add_up((rows.filter(~is_large) if large else rows).repartition(tasks_for(stg), *group))
+        if large:
+            found = found.union(add_up(rows.filter(is_large)))
+    of_group = dict(zip(group, _digest("_g", *[F.col(f"_k.{k}") for k in keys])))
+    joined = groups.withColumns(of_group).join(found, group, "left").drop(*group)
     return joined.withColumns({c: F.coalesce(c, F.lit(0).cast("long")) for c in counts})
 
 
@@ -165,7 +184,7 @@ def fraud_by_category(stg: DataFrame) -> DataFrame:
         M.mean("distance_km", M.is_fraud()).alias("dist_f"),
     )
     g = _with_values(stg, g, ["category"], {"customer_id": ("uc", None), "merchant_name": ("um", None)},
-                     {"p_all": ([0.5], False), "p_f": ([0.5], True)})
+                     {"p_all": ([0.5], False), "p_f": ([0.5], True)}, few_groups=True)
     g = _flatten(g, ["category"])
     rate = ratio(F.col("f"), F.col("n"))
     out = g.select(
@@ -215,7 +234,7 @@ def fraud_by_state(stg: DataFrame) -> DataFrame:
         M.n_where(male & M.is_fraud()).alias("mf"),
         M.n_where(female & M.is_fraud()).alias("ff"),
     )
-    g = _flatten(_with_values(stg, g, ["state"], {"customer_id": ("uc", "fc"), "merchant_name": ("um", "fm"), "category": ("ucat", "fcat")}), ["state"])
+    g = _flatten(_with_values(stg, g, ["state"], {"customer_id": ("uc", "fc"), "merchant_name": ("um", "fm"), "category": ("ucat", "fcat")}, few_groups=True), ["state"])
     rate = ratio(F.col("f"), F.col("n"))
     out = g.select(
         "state",
@@ -358,7 +377,7 @@ def hourly_fraud_pattern(stg: DataFrame, params: RiskParams = DEFAULT_PARAMS) ->
         M.amount_mean(M.is_fraud()).alias("avg_f"),
         M.mean("distance_km", M.is_fraud()).alias("dist_f"),
     )
-    g = _flatten(_with_values(stg, g, slots, {"customer_id": ("uc", "fc")}), slots)
+    g = _flatten(_with_values(stg, g, slots, {"customer_id": ("uc", "fc")}, few_groups=True), slots)
     rate = ratio(F.col("f"), F.col("n"))
     g = g.withColumn("_G", ratio(F.sum("f").over(_whole()), F.sum("n").over(_whole())))
     g = g.withColumn("_F", F.sum("f").over(_whole()))

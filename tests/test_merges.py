@@ -50,3 +50,16 @@ def test_a_stopped_merge_goes_on(spark, data_root, scratch, monkeypatch, stopped
     # The next merge, though of other files, folds in what the stopped one had loaded.
     merged = incremental.merge_customer_profiles(spark, raw, rest, scratch)
     assert not diff_frames(merged.toPandas(), _rebuilt(spark, d, scratch, marts.customer_risk_profile))
+
+
+def test_large_and_small_groups_count_alike(spark):
+    # A customer with half of all rows beside many with two; every second row repeats a merchant.
+    rows = [("big" if i < 400 else f"c{i // 2}", f"m{i // 2}", "food", float(i), int(i % 4 == 0)) for i in range(800)]
+    stg = stage_transactions(spark.createDataFrame(rows, "name_1 string, merch string, cat_id string, amount double, target int").selectExpr(
+        "*", "'2025-01-01 10:00' AS transaction_time", "'x' AS name_2", "'F' AS gender", "'NY' AS us_state",
+        "1D AS lat", "1D AS lon", "1D AS merchant_lat", "1D AS merchant_lon"))
+    got = {r.customer_full_name: r for r in marts.customer_risk_profile(stg).collect()}
+    assert len(got) == 201
+    big, small = got["big x"], got["c300 x"]
+    assert (big.unique_merchants, big.fraud_merchants, big.unique_categories, big.median_check) == (200, 100, 1, 199.5)
+    assert (small.unique_merchants, small.fraud_merchants, small.unique_categories, small.median_check) == (1, 1, 1, 600.5)

@@ -74,6 +74,13 @@ def test_marts_do_not_copy_rows_per_distinct_count(spark, data_root, mart):
     assert "Expand" not in plan  # Spark's copies carry all measures of the mart
 
 
+@pytest.mark.parametrize("mart", [marts.daily_state_metrics, marts.customer_risk_profile])
+def test_transactions_move_once_to_count_their_values(spark, data_root, mart):
+    plan = mart(jobs.staged(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    # The plan starts with the last step: values are taken apart and counted where their group is.
+    assert plan.index("Generate inline") < plan.index("REPARTITION_BY_NUM")
+
+
 def test_values_are_counted_where_their_tallies_are_stored(spark, data_root):
     stg = jobs.staged(spark, f"{data_root}/sf0.001")
     plan = tallies.tally(stg, ["transaction_date", "state"], ["customer_id"])._jdf.queryExecution().executedPlan().toString()
