@@ -20,6 +20,8 @@ from cardrisk.schema import RAW_COLUMNS, RAW_SCHEMA, STATES_SCHEMA
 from cardrisk.session import new_run_id
 
 SUCCESS = "_SUCCESS"
+#: Ids in hex take about half the space that Spark's default gives them.
+COMPRESSION = "zstd"
 
 
 def read_raw_transactions(spark: SparkSession, *paths: str) -> DataFrame:
@@ -81,7 +83,7 @@ def publish_snapshot(df: DataFrame, root: str, name: str, run_id: str | None = N
     run_id = run_id or new_run_id()
     path = f"{root}/{name}/{run_id}"
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
-    out.write.mode("errorifexists").parquet(path)
+    out.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
     return path
 
 
@@ -135,7 +137,7 @@ def append_batch(df: DataFrame, root: str, name: str, batch_id: str,
     out = df
     if sort_by:
         out = out.repartitionByRange(*[F.col(c).asc_nulls_last() for c in sort_by]).sortWithinPartitions(*sort_by)
-    out.write.mode("errorifexists").parquet(path)
+    out.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
     return path, True
 
 
