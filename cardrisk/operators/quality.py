@@ -99,8 +99,9 @@ def _rows_of_repeated_hashes(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _unique_failures(df: DataFrame, check: Check) -> DataFrame:
-    """Number of distinct keys that occur more than once."""
-    return _repeated_keys(df, check).agg(F.count(F.lit(1)).alias("failures")).select(
+    """Number of distinct keys that occur more than once. Long keys are not shuffled, but for the few whose hash repeats."""
+    columns = list(check.columns)
+    return _repeated_keys(_rows_of_repeated_hashes(df.select(*columns), columns), check).agg(F.count(F.lit(1)).alias("failures")).select(
         F.lit(check.check_name).alias("check_name"), "failures"
     )
 

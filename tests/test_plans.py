@@ -86,3 +86,9 @@ def test_values_are_counted_where_their_tallies_are_stored(spark, data_root):
     plan = tallies.tally(stg, ["transaction_date", "state"], ["customer_id"])._jdf.queryExecution().executedPlan().toString()
     moved = plan.index("REPARTITION_BY_NUM")
     assert "HashAggregate" not in plan[moved:] and "rangepartitioning" in plan[moved - 400 : moved]
+
+
+def test_long_keys_are_not_shuffled_to_check_that_they_are_unique(spark, data_root, no_free_broadcasts):
+    stg = jobs.staged(spark, f"{data_root}/sf0.001")
+    plan = quality.run_checks(stg, [quality.unique("transaction_id")])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
