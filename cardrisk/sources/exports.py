@@ -24,6 +24,9 @@ from pyspark.sql.window import Window
 
 from cardrisk.schema import RAW_COLUMNS, RAW_SCHEMA
 
+#: Headers of up to this many files are sent to every task, about 50 MB.
+_MOST_SENT_HEADERS = 100_000
+
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _UNQUOTED = r'(?:[^",][^,]*+)?'
 _FIELD = rf"(?:{_QUOTED}|{_UNQUOTED})"
@@ -93,6 +96,9 @@ def parse_export_lines(lines: DataFrame) -> ParsedExports:
         F.col("_text").rlike(LINE_PATTERN).alias("_well"),
         _fields(F.col("_text")).alias("_vals"),
     )
+    # Lines stay where they are, unless there are very many files.
+    if headers.count() <= _MOST_SENT_HEADERS:
+        headers = F.broadcast(headers)
     body = body.join(headers, body["file_name"] == headers["_hfile"], "left").drop("_hfile")
     body = body.filter(F.col("_header").isNull() | (F.col("_text") != F.col("_header")))
 

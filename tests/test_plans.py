@@ -6,6 +6,7 @@ import pytest
 
 from cardrisk.operators import marts, models, quality, reports, tallies, timelines
 from cardrisk.plans import jobs
+from cardrisk.sources.exports import parse_export_lines
 
 BANNED = ["SinglePartition", "CartesianProduct", "BatchEvalPython"]
 
@@ -56,6 +57,11 @@ def test_raw_rows_are_not_shuffled_to_find_repeated_rows(spark, data_root, no_fr
     assert "SortMergeJoin" not in plan
 
 
+def test_export_lines_are_not_shuffled_to_meet_their_header(spark, data_root, no_free_broadcasts):
+    plan = parse_export_lines(jobs.export_lines(spark, f"{data_root}/sf0.001")).rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_transactions_are_not_shuffled_by_merchant_or_hour(spark, data_root, no_free_broadcasts):
     stg = jobs.staged(spark, f"{data_root}/sf0.001")
     rated = models._with_rates(stg, models._fraud_counts(stg, ["merchant_name", "transaction_hour"]), 0.1, own=False)
