@@ -27,11 +27,13 @@ from cardrisk.operators.flags import null_safe_semi_join
 from cardrisk.operators.staging import stage_transactions
 from cardrisk.operators.tallies import groups_from, merge_tallies, merge_values, tally
 from cardrisk.plans.loads import RAW_TABLE, load_exports
-from cardrisk.session import new_run_id, tasks_for
+from cardrisk.session import new_run_id, sent_if_small, tasks_for
 from cardrisk.sources.tables import append_batch, committed_batches, latest_snapshot, publish_snapshot
 
 VERSION = "_version"
 COMPACT_AFTER = 20
+#: Up to this number, the groups that a load touches are sent to every task: about 50 MB of names and ids.
+MOST_SENT_GROUPS = 500_000
 
 
 @dataclass(frozen=True)
@@ -93,6 +95,12 @@ def _key_range(touched: DataFrame, key: str) -> Column:
     return within | F.col(key).isNull() if r["nulls"] else within
 
 
+def _touched_groups(stored: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """Stored tallies of the groups that occur in ``new``. Unless these are very many, the tallies stay where they are."""
+    touched = sent_if_small(new.select(*keys).distinct(), MOST_SENT_GROUPS)
+    return null_safe_semi_join(stored.filter(_key_range(touched, keys[0])), touched, keys)
+
+
 def merge_into_mart(spark: SparkSession, base_raw: DataFrame, lines: DataFrame, root: str, mart: MergedMart,
                     compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Load export ``lines``, fold them into ``mart`` under ``root`` and return the merged mart.
@@ -115,12 +123,10 @@ def merge_into_mart(spark: SparkSession, base_raw: DataFrame, lines: DataFrame,
         if batch_id in merged:
             continue
         new, _ = append_batch(mart.tally(spark.read.parquet(folder)), root, f"{tallies}_patches", batch_id)
-        touched = spark.read.parquet(new).select(*keys).distinct()
         stored = _stored_tallies(spark, root, tallies)
-        tasks = tasks_for(stored)
-        stored = stored.filter(_key_range(touched, keys[0]))
+        touched = _touched_groups(stored, spark.read.parquet(new), keys)
         version = new_run_id()
-        patch = mart.build(merge_values(null_safe_semi_join(stored, touched, keys), keys, list(mart.distinct), tasks)).withColumn(VERSION, F.lit(version))
+        patch = mart.build(merge_values(touched, keys, list(mart.distinct), tasks_for(stored))).withColumn(VERSION, F.lit(version))
         append_batch(patch, root, f"{mart.name}_patches", batch_id, run_id=version)
     if len(_later_batches(spark, root, tallies)) >= compact_after:
         publish_snapshot(by_key(merge_tallies(_stored_tallies(spark, root, tallies), keys)), root, tallies)

@@ -5,7 +5,7 @@ row-at-a-time Python."""
 import pytest
 
 from cardrisk.operators import marts, models, quality, reports, tallies, timelines
-from cardrisk.plans import jobs
+from cardrisk.plans import incremental, jobs
 from cardrisk.sources.exports import parse_export_lines
 
 BANNED = ["SinglePartition", "CartesianProduct", "BatchEvalPython"]
@@ -98,3 +98,9 @@ def test_long_keys_are_not_shuffled_to_check_that_they_are_unique(spark, data_ro
     stg = jobs.staged(spark, f"{data_root}/sf0.001")
     plan = quality.run_checks(stg, [quality.unique("transaction_id")])._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_stored_tallies_are_not_shuffled_to_find_touched_groups(spark, data_root, no_free_broadcasts):
+    stg = jobs.staged(spark, f"{data_root}/sf0.001")
+    plan = incremental._touched_groups(stg, stg, ["transaction_date", "state"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
